@@ -36,19 +36,24 @@ def exact_mean(c) -> Column:
     return F.try_divide(F.sum(_col(c)).cast("double"), F.count(_col(c)))
 
 
+# Decimal places kept in a correlation: far below any meaningful digit, and
+# enough to turn floating noise around an exact 0 (e.g. -4e-18) into 0.
+CORRELATION_DIGITS = 12
+
+
 def pearson(x, y, min_pairs: int = 2) -> Column:
     """Pearson correlation of paired values as an aggregate.
 
     Only pairs with both values present count.  NULL when there are fewer
     than ``min_pairs`` pairs or either side is constant, so a flat series
-    never divides by zero.
+    never divides by zero.  Rounded to ``CORRELATION_DIGITS`` places.
     """
     x0, y0 = _col(x).cast("double"), _col(y).cast("double")
     both = x0.isNotNull() & y0.isNotNull()
     xc, yc = F.when(both, x0), F.when(both, y0)
     varying = (F.min(xc) < F.max(xc)) & (F.min(yc) < F.max(yc))
     corr = F.try_divide(F.covar_pop(xc, yc), F.sqrt(F.var_pop(xc) * F.var_pop(yc)))
-    return F.when((F.count(xc) >= min_pairs) & varying, corr)
+    return F.when((F.count(xc) >= min_pairs) & varying, nonneg_zero(F.round(corr, CORRELATION_DIGITS)))
 
 
 def slope_and_r2(x, y, window: WindowSpec | None = None) -> tuple[Column, Column]:
