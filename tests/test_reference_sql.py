@@ -1,0 +1,34 @@
+"""Every analytic job equals its reference SQL, run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from caskflow import jobs
+from caskflow.operators import audits_sql, cleaning_sql, insights_sql, questions_sql, summaries_sql
+from tests.compare import diff, duck_connection
+
+PAIRS = sorted(
+    (name[:-4].lower(), getattr(mod, name))
+    for mod in (cleaning_sql, summaries_sql, questions_sql, insights_sql, audits_sql)
+    for name in dir(mod)
+    if name.endswith("_SQL") and hasattr(jobs, name[:-4].lower())
+)
+
+
+def test_every_analytic_job_has_reference_sql():
+    assert len(PAIRS) >= 60
+
+
+@pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_job_matches_reference_sql(spark, sf001, name, sql):
+    got = getattr(jobs, name)(spark, sf001).collect()
+    want = duck_connection(sf001).execute(sql).fetchall()
+    assert diff(got, want) == ""
+
+
+@pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
+    got = getattr(jobs, name)(spark, odd).collect()
+    want = duck_connection(odd).execute(sql).fetchall()
+    assert diff(got, want) == ""
