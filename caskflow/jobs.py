@@ -15,8 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caskflow.operators import audits, cleaning, insights, questions, summaries
-from caskflow.schema import FEED_RECORD_KEY
+from caskflow.plans import batch, narrative
+from caskflow.schema import FEED_RECORD_KEY, UPLOAD_SCHEMA
+from caskflow.session import work_dir
+from caskflow.sources import csv_io
 from caskflow.sources.feed import raw_records, read_table
+from caskflow.sources.uploads import stage_uploads
+from caskflow.streaming import ingest
+from caskflow.streaming.ingest import feed_record_stream
 
 
 def _path(tables_dir: str, name: str) -> str:
@@ -318,3 +324,115 @@ def feed_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.duplicate_feed_records(feed(spark, tables_dir))
 
+
+
+# ---- sources, sinks and loads ------------------------------------------------
+
+
+def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, _path(tables_dir, "csv_uploads"))
+
+
+def _staged_raw_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The raw CSV folder: the latest upload of each file name, written out."""
+    return stage_uploads(_uploads(spark, tables_dir), work_dir(spark, "raw"))
+
+
+def csv_scan_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_io.csv_scan_quoted(spark, _staged_raw_dir(spark, tables_dir))
+
+
+def preprocess_raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _staged_raw_dir(spark, tables_dir)
+    return batch.preprocess_raw_feed(spark, raw, work_dir(spark, "processed"))
+
+
+def load_processed_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _staged_raw_dir(spark, tables_dir)
+    processed = work_dir(spark, "processed")
+    batch.preprocess_raw_feed(spark, raw, processed)
+    return batch.load_processed_to_table(
+        spark, processed, work_dir(spark, "staged"), work_dir(spark, "loaded_table")
+    )
+
+
+def load_skip_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_io.load_skip_bad_rows(spark, _staged_raw_dir(spark, tables_dir), UPLOAD_SCHEMA)
+
+
+def csv_sink_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "quoted")
+    csv_io.csv_sink_quoted(sales(spark, tables_dir), out)
+    return csv_io.csv_scan_glob(spark, f"{out}/*.csv")
+
+
+def csv_sink_compacted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "compacted")
+    csv_io.csv_sink_compacted(sales(spark, tables_dir), out, num_files=1)
+    return csv_io.csv_scan_glob(spark, f"{out}/*.csv")
+
+
+def csv_scan_glob(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "parts")
+    csv_io.csv_sink_compacted(sales(spark, tables_dir), out, num_files=4)
+    return csv_io.csv_scan_glob(spark, f"{out}/*.csv")
+
+
+def csv_sink_gzip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "gzip")
+    csv_io.csv_sink_gzip(sales(spark, tables_dir), out)
+    return csv_io.csv_scan_glob(spark, f"{out}/*.csv.gz")
+
+
+def bulk_load_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = work_dir(spark, "gzip")
+    csv_io.csv_sink_gzip(sales(spark, tables_dir), staged)
+    return csv_io.bulk_load_csv(spark, staged, work_dir(spark, "bulk_table"))
+
+
+def refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batch.refresh_snapshot(spark, feed(spark, tables_dir), work_dir(spark, "sales_table"))
+
+
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = work_dir(spark, "sales_table")
+    batch.refresh_snapshot(spark, feed(spark, tables_dir), table)
+    return csv_io.table_scan(spark, table)
+
+
+def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = feed_record_stream(spark, _path(tables_dir, "sales_feed"))
+    return ingest.ingest_new_files(
+        spark, records, work_dir(spark, "ingested_table"), work_dir(spark, "ingest_checkpoint")
+    )
+
+
+# ---- prompts, answers and reports ---------------------------------------------
+
+
+def _questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, _path(tables_dir, "question_bank"))
+
+
+def _reply_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, _path(tables_dir, "reply_log"))
+
+
+def summary_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return narrative.summary_as_json(sales(spark, tables_dir))
+
+
+def sample_as_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return narrative.sample_as_csv(sales(spark, tables_dir))
+
+
+def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return narrative.build_prompts(sales(spark, tables_dir), _questions(spark, tables_dir))
+
+
+def answer_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return narrative.answer_failures(_reply_log(spark, tables_dir))
+
+
+def report_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return narrative.report_text_sink(spark, _reply_log(spark, tables_dir), work_dir(spark, "reports"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caskflow.functions.stats import exact_mean, total
 from caskflow.operators._common import top_k, with_keys
-from caskflow.schema import CLEAN_COLUMNS, TOTAL_TYPE
+from caskflow.schema import TOTAL_TYPE
 
 SECTIONS = [
     "total_retail_sales_by_item_type",
@@ -130,18 +130,28 @@ def _set_flag(name: str):
     return cond
 
 
-def _entry(section: str, key, measure: str, value):
+def _entry(section: str, key, measure: str, value, exact: bool = True):
     return F.struct(
         F.lit(section).alias("section"),
         key.cast("string").alias("key"),
         F.lit(measure).alias("measure"),
         value.cast("double").alias("value"),
+        (value if exact else F.lit(None)).cast(TOTAL_TYPE).alias("amount"),
     )
 
 
 def summary_bundle(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All nine summaries as long rows ``(section, key, measure, value, rank)``.
 
+    ``by`` adds segment columns, giving one bundle per segment.  See
+    :func:`bundle_with_amounts` for how the bundle is computed.
+    """
+    return bundle_with_amounts(df, by).drop("amount")
+
+
+def bundle_with_amounts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The summary bundle plus ``amount``, each sum as an exact decimal.
+
     One scan feeds six grouping sets (type, year, description, year-month,
     supplier, month) through a single Expand and one shuffle of partial
     aggregates.  ``by`` adds segment columns to every set, giving one
@@ -190,12 +200,13 @@ def summary_bundle(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         ),
         F.when(
             F.col("is_month") & F.col("month").isNotNull(),
-            F.array(_entry(SECTIONS[7], F.col("month"), "avg_retail_sales", F.col("avg_r"))),
+            F.array(_entry(SECTIONS[7], F.col("month"), "avg_retail_sales", F.col("avg_r"), exact=False)),
         ),
     )
     plain = grouped.select(
         *by, F.explode(F.flatten(F.filter(entries, lambda e: e.isNotNull()))).alias("e")
     ).select(*by, "e.*", F.lit(None).cast("bigint").alias("rank"))
+    plain = plain.select(*by, "section", "key", "measure", "value", "amount", "rank")
 
     w = Window.partitionBy(*by).orderBy(F.col("r").desc(), F.col("item_description").asc())
     top = (
@@ -208,12 +219,9 @@ def summary_bundle(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.col("item_description").alias("key"),
             F.lit("retail_sales").alias("measure"),
             F.col("r").cast("double").alias("value"),
+            F.col("r").alias("amount"),
             "rank",
         )
     )
     return plain.unionByName(top)
 
-
-def clean_table_columns() -> list[str]:
-    """Column names of the cleaned sales table, in order."""
-    return list(CLEAN_COLUMNS)

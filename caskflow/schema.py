@@ -102,3 +102,7 @@ def clean_schema(measure_type: str = MEASURE_TYPE) -> T.StructType:
 
 
 CLEAN_SCHEMA = clean_schema()
+
+
+# Typed columns of an uploaded feed file loaded by position (no date column).
+UPLOAD_SCHEMA = T.StructType(CLEAN_SCHEMA.fields[:9])
