@@ -186,6 +186,10 @@ def bundle_with_amounts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.col("is_year") & F.col("year").isNotNull(),
             F.array(_entry(SECTIONS[1], F.col("year"), "retail_sales", F.col("r"))),
         ),
+        F.when(
+            F.col("is_description") & F.col("item_description").isNotNull(),
+            F.array(_entry(SECTIONS[2], F.col("item_description"), "retail_sales", F.col("r"))),
+        ),
         F.when(
             F.col("is_year_month") & F.col("year").isNotNull() & F.col("month").isNotNull(),
             F.array(_entry(SECTIONS[3], month_key, "retail_sales", F.col("r"))),
@@ -203,25 +207,14 @@ def bundle_with_amounts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.array(_entry(SECTIONS[7], F.col("month"), "avg_retail_sales", F.col("avg_r"), exact=False)),
         ),
     )
-    plain = grouped.select(
+    long = grouped.select(
         *by, F.explode(F.flatten(F.filter(entries, lambda e: e.isNotNull()))).alias("e")
-    ).select(*by, "e.*", F.lit(None).cast("bigint").alias("rank"))
-    plain = plain.select(*by, "section", "key", "measure", "value", "amount", "rank")
-
-    w = Window.partitionBy(*by).orderBy(F.col("r").desc(), F.col("item_description").asc())
-    top = (
-        grouped.filter(F.col("is_description") & F.col("item_description").isNotNull())
-        .withColumn("rank", F.row_number().over(w).cast("bigint"))
-        .filter(F.col("rank") <= 5)
-        .select(
-            *by,
-            F.lit(SECTIONS[2]).alias("section"),
-            F.col("item_description").alias("key"),
-            F.lit("retail_sales").alias("measure"),
-            F.col("r").cast("double").alias("value"),
-            F.col("r").alias("amount"),
-            "rank",
-        )
+    ).select(*by, "e.*")
+    # Rank within each section of the long rows (a few rows per key, already
+    # aggregated), and keep only the top five descriptions.
+    w = Window.partitionBy(*by, "section").orderBy(F.col("amount").desc(), F.col("key").asc())
+    is_top = F.col("section") == SECTIONS[2]
+    ranked = long.withColumn("rank", F.when(is_top, F.row_number().over(w).cast("bigint")))
+    return ranked.filter(~is_top | (F.col("rank") <= 5)).select(
+        *by, "section", "key", "measure", "value", "amount", "rank"
     )
-    return plain.unionByName(top)
-
