@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -54,6 +54,7 @@ ANSWER_SCHEMA = T.StructType(
         T.StructField("error_message", T.StringType()),
         T.StructField("http_status", T.IntegerType()),
         T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("attempt", T.IntegerType()),
     ]
 )
 
@@ -231,14 +232,15 @@ def _answer_batches(client_factory: Callable[[], object], model: str | None):
         client = client_factory()
         for batch in batches:
             out = []
-            for prompt_id, segment, prompt in zip(batch["prompt_id"], batch["segment"], batch["prompt"]):
-                at = datetime.utcnow()
+            rows = zip(batch["prompt_id"], batch["segment"], batch["prompt"], batch["attempt"])
+            for prompt_id, segment, prompt, attempt in rows:
+                at = datetime.now(timezone.utc).replace(tzinfo=None)
                 try:
                     text = _call(client, prompt, model)
-                    out.append((prompt_id, segment, text, None, None, None, at))
+                    out.append((prompt_id, segment, text, None, None, None, at, int(attempt)))
                 except Exception as exc:
                     kind, status = _classify(exc)
-                    out.append((prompt_id, segment, None, kind, str(exc), status, at))
+                    out.append((prompt_id, segment, None, kind, str(exc), status, at, int(attempt)))
             yield pd.DataFrame(out, columns=ANSWER_SCHEMA.fieldNames())
 
     return run
@@ -264,28 +266,52 @@ def answer_prompts(
     model: str | None = None,
     concurrency: int | None = None,
 ) -> DataFrame:
-    """Send each prompt to the caller's chat model once and keep the first choice's text.
+    """Send each prompt to the caller's chat model and keep the first choice's text.
 
     ``client_factory`` builds a client in each task; it is either
     OpenAI-compatible (``client.chat.completions.create``) or a callable
     taking the message list and returning text.  A failed call is recorded
     with ``error_kind`` (``http_status``, ``json_decode`` or ``other``) and
-    its message, and does not stop the job.  Answers are appended to
-    ``answers_path`` keyed by ``prompt_id``; prompts already there are not
-    sent again, so re-running or re-reading never repeats a call.
-    ``concurrency`` bounds the number of parallel calls.
+    its message, and does not stop the job.
+
+    Every call is appended once to ``answers_path`` with its attempt number,
+    and the result is read back from there, so re-reading the result never
+    calls the model again.  A prompt that already has a successful answer is
+    not sent again; one whose calls all failed is sent again as its next
+    attempt.  Returns the latest attempt of each prompt.  ``concurrency``
+    bounds the number of parallel calls.
     """
-    done = _existing_answers(spark, answers_path)
     todo = prompts.select("prompt_id", "segment", "prompt")
+    done = _existing_answers(spark, answers_path)
     if done is not None:
-        todo = todo.join(done.select("prompt_id").distinct(), "prompt_id", "left_anti")
+        answered = done.filter(F.col("error_kind").isNull()).select("prompt_id")
+        tried = done.groupBy("prompt_id").agg(F.max("attempt").alias("_tried"))
+        todo = (
+            todo.join(answered, "prompt_id", "left_anti")
+            .join(tried, "prompt_id", "left")
+            .withColumn("attempt", (F.coalesce("_tried", F.lit(0)) + 1).cast("int"))
+            .drop("_tried")
+        )
+    else:
+        todo = todo.withColumn("attempt", F.lit(1))
     if concurrency:
         todo = todo.repartition(concurrency)
     _ship_with_tasks(client_factory, _answer_batches)
     todo.mapInPandas(_answer_batches(client_factory, model), ANSWER_SCHEMA).write.mode("append").parquet(answers_path)
-    answers = spark.read.schema(ANSWER_SCHEMA).parquet(answers_path)
-    return answers.join(prompts.select("prompt_id"), "prompt_id", "left_semi").select(
-        "prompt_id", "segment", "answer", "error_kind", "error_message"
+    return latest_answers(spark.read.schema(ANSWER_SCHEMA).parquet(answers_path), prompts)
+
+
+def latest_answers(answers: DataFrame, prompts: DataFrame | None = None) -> DataFrame:
+    """The latest attempt of each prompt (restricted to ``prompts`` when given)."""
+    if prompts is not None:
+        answers = answers.join(prompts.select("prompt_id"), "prompt_id", "left_semi")
+    last = F.max(F.struct("attempt", "requested_at", "segment", "answer", "error_kind", "error_message"))
+    return answers.groupBy("prompt_id").agg(last.alias("_l")).select(
+        "prompt_id",
+        F.col("_l.segment").alias("segment"),
+        F.col("_l.answer").alias("answer"),
+        F.col("_l.error_kind").alias("error_kind"),
+        F.col("_l.error_message").alias("error_message"),
     )
 
 
@@ -303,16 +329,16 @@ STATUS_OF_KIND = {"http_status": "http_error", "json_decode": "json_error", "oth
 
 
 def answers_as_call_log(answers: DataFrame) -> DataFrame:
-    """Answers in the call-log layout (one call per prompt, attempt 1)."""
+    """Stored answers in the call-log layout, one row per call."""
     status = F.coalesce(
         F.when(F.col("error_kind").isNull(), F.lit("ok")),
         F.create_map(*[F.lit(x) for kv in STATUS_OF_KIND.items() for x in kv])[F.col("error_kind")],
     )
     return answers.select(
-        F.xxhash64("prompt_id", "requested_at").alias("call_id"),
+        F.xxhash64("prompt_id", "attempt", "requested_at").alias("call_id"),
         "prompt_id",
         "segment",
-        F.lit(1).alias("attempt"),
+        "attempt",
         "requested_at",
         status.alias("status"),
         "http_status",
