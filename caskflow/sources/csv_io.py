@@ -114,8 +114,9 @@ def table_scan(spark: SparkSession, table_path: str, schema: T.StructType = CLEA
 # A text that no real field starts with: it keeps every record failing
 # to parse, so Spark hands back each record's original text.
 _NEVER_DATE = "'\u0001\u0002'yyyy"
-# A quoted field, with doubled quotes inside it.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A quoted field, with doubled quotes inside it.  Written unrolled with
+# possessive quantifiers so that long fields do not recurse per character.
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _records_with_text(spark: SparkSession, path: str, with_source: str | None = None) -> DataFrame:

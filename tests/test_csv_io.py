@@ -205,3 +205,14 @@ def test_staged_load_keeps_rejected_lines(spark, scratch_dir):
     assert len(ok) == 1 and ok[0]["month"] == 3
     bad = sorted(r["bad_record"] for r in batch.rejected_rows(spark, table).collect())
     assert bad == ["2019,3,a", "2019,x3,a,1,d,wine,1,2,3,"]
+
+
+def test_load_handles_very_long_quoted_fields(spark, scratch_dir):
+    long_text = ('word ""quoted"", ' * 12000) + "\nend"
+    _write(f"{scratch_dir}/long/x.csv", f'k,v,n\n1,"{long_text}",2\n3,"short",x\n')
+    from pyspark.sql.types import _parse_datatype_string
+
+    rows = csv_io.load_skip_bad_rows(spark, f"{scratch_dir}/long", _parse_datatype_string("k INT, v STRING, n INT")).collect()
+    good = [r for r in rows if r["bad_record"] is None]
+    assert len(good) == 1 and good[0]["v"] == long_text.replace('""', '"')
+    assert [r["bad_record"] for r in rows if r["bad_record"] is not None] == ['3,"short",x']
