@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed audits over a ``sales_feed`` view."""
+"""SQL statements (DuckDB dialect) for the feed audits over a ``sales_feed`` view."""
 
 from __future__ import annotations
 

@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the cleaning steps.
+"""SQL statements (DuckDB dialect) for the cleaning steps.
 
 These state, independently of the DataFrame code, what the cleaning
 operators compute over a ``sales_feed`` view; the tests compare the two.
 ``SALES_CTES`` defines ``c`` (the cleaned table) and ``v`` (its dated rows
-with the month index ``p``) for the other reference queries to build on.
+with the month index ``p``) for the other SQL statements to build on.
 """
 
 from __future__ import annotations

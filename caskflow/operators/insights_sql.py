@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the insight operators, default parameters."""
+"""SQL statements (DuckDB dialect) for the insight operators, default parameters."""
 
 from __future__ import annotations
 

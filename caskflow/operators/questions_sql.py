@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the business-question operators.
+"""SQL statements (DuckDB dialect) for the business-question operators.
 
 Each constant answers one question with the operator's default
 parameters over a ``sales_feed`` view.  Correlations, slopes and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the tables the batch and streaming jobs store.
+"""SQL statements (DuckDB dialect) for the tables the batch and streaming jobs store.
 
 A snapshot refresh stores the cleaned latest delivery of each file name;
 incremental ingestion stores the cleaned first delivery; a CSV export read

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the call-log jobs over a ``reply_log`` view."""
+"""SQL statements (DuckDB dialect) for the call-log jobs over a ``reply_log`` view."""
 
 from __future__ import annotations
 

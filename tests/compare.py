@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with reference SQL rows."""
+"""Order-insensitive comparison of a Spark result with SQL statement rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every analytic job equals its reference SQL, run by DuckDB on the same tables."""
+"""Every analytic job equals its SQL statement, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -16,19 +16,19 @@ PAIRS = sorted(
 )
 
 
-def test_every_analytic_job_has_reference_sql():
+def test_every_analytic_job_has_sql_statement():
     assert len(PAIRS) >= 60
 
 
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_job_matches_reference_sql(spark, sf001, name, sql):
+def test_job_matches_sql_statement(spark, sf001, name, sql):
     got = getattr(jobs, name)(spark, sf001).collect()
     want = duck_connection(sf001).execute(sql).fetchall()
     assert diff(got, want) == ""
 
 
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
+def test_job_matches_sql_statement_on_odd_rows(spark, odd, name, sql):
     got = getattr(jobs, name)(spark, odd).collect()
     want = duck_connection(odd).execute(sql).fetchall()
     assert diff(got, want) == ""
