@@ -241,16 +241,25 @@ def supplier_abc_tiers(df: DataFrame, cuts: Sequence[float] = (0.80, 0.95)) -> D
 
 
 def item_fragmentation(df: DataFrame, k: int = 5) -> DataFrame:
-    """Per item type: number of item codes and the share held by its top ``k`` codes."""
+    """Per item type: number of item codes and the share held by its top ``k`` codes.
+
+    The top ``k`` codes come from a ``row_number() <= k`` filter, which each
+    task applies before the shuffle (a window group limit), so only ``k``
+    rows per type and task move; counts and totals are a plain aggregate.
+    """
     per_code = with_keys(df, ["item_type"]).groupBy("item_type", "item_code").agg(_tot("retail_sales", "r"))
-    w = Window.partitionBy("item_type").orderBy(F.col("r").desc(), F.col("item_code").asc())
-    ranked = per_code.withColumn("_rn", F.row_number().over(w))
-    per_type = ranked.groupBy("item_type").agg(
+    per_type = per_code.groupBy("item_type").agg(
         F.count("item_code").alias("n_item_codes"),
         F.sum("r").cast(TOTAL_TYPE).alias("total_retail_sales"),
-        F.coalesce(F.sum(F.when(F.col("_rn") <= k, F.col("r"))), F.lit(0)).alias("_top"),
     )
-    return per_type.select(
+    w = Window.partitionBy("item_type").orderBy(F.col("r").desc(), F.col("item_code").asc())
+    top = (
+        per_code.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") <= k)
+        .groupBy("item_type")
+        .agg(F.sum("r").alias("_top"))
+    )
+    return per_type.join(top, "item_type").select(
         "item_type",
         "n_item_codes",
         "total_retail_sales",

@@ -80,3 +80,22 @@ def test_ingest_skips_a_resend_under_a_known_name(spark, scratch_dir):
             .write.parquet(f"{landing}/day{i}")
         out = ingest.ingest_new_files(spark, ingest.feed_record_stream(spark, f"{landing}/*"), table, ck)
     assert sorted(str(r["retail_sales"]) for r in out.collect()) == ["1.00", "2.00"]
+
+
+def test_ingest_raw_csv_files_as_they_land(spark, scratch_dir):
+    header = "YEAR,MONTH,SUPPLIER,ITEM CODE,ITEM DESCRIPTION,ITEM TYPE,RETAIL SALES,RETAIL TRANSFERS,WAREHOUSE SALES\n"
+    landing, table, ck = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ck"
+    import os
+
+    os.makedirs(landing)
+    # Made-up feed files for the test.
+    with open(f"{landing}/retail_sales_2019_01.csv", "w") as fh:
+        fh.write(header + '2019,1,Acme,1,"RED, DRY",WINE,1.5,1,1\n2019,1,Acme,1,"RED, DRY",WINE,1.5,1,1\n')
+    first = ingest.ingest_new_files(spark, ingest.raw_csv_stream(spark, landing), table, ck)
+    assert first.count() == 2
+    with open(f"{landing}/retail_sales_2019_02.csv", "w") as fh:
+        fh.write(header + "2019,2,Acme,2,BEER,BEER,3,0,0\n,2,NoYear,3,X,WINE,1,1,1\n")
+    second = ingest.ingest_new_files(spark, ingest.raw_csv_stream(spark, landing), table, ck).collect()
+    assert sorted((r["month"], r["item_code"], str(r["retail_sales"])) for r in second) == [
+        (1, "1", "1.50"), (1, "1", "1.50"), (2, "2", "3.00")]
+    assert ingest.ingest_new_files(spark, ingest.raw_csv_stream(spark, landing), table, ck).count() == 3
