@@ -314,6 +314,10 @@ def item_fragmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.item_fragmentation(sales(spark, tables_dir))
 
 
+def item_supplier_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.item_supplier_shares(sales(spark, tables_dir))
+
+
 # ---- feed audits ---------------------------------------------------------------
 
 
@@ -436,3 +440,8 @@ def answer_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return narrative.report_text_sink(spark, _reply_log(spark, tables_dir), work_dir(spark, "reports"))
+
+
+def supplier_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One prompt per supplier: that supplier's summaries, sample and the questions."""
+    return narrative.build_prompts(sales(spark, tables_dir), _questions(spark, tables_dir), by=("supplier",))

@@ -265,3 +265,29 @@ def item_fragmentation(df: DataFrame, k: int = 5) -> DataFrame:
         "total_retail_sales",
         safe_ratio("_top", "total_retail_sales").alias("top_k_share"),
     )
+
+
+def item_supplier_shares(df: DataFrame, min_suppliers: int = 2) -> DataFrame:
+    """Item codes sold by at least ``min_suppliers`` suppliers, with each one's share.
+
+    One row per such item and supplier: the supplier's retail sales of the
+    item, its share of the item's total (NULL when that is 0) and the
+    item's number of suppliers.  The window runs over one row per item and
+    supplier.
+    """
+    per_pair = with_keys(df, ["item_code", "supplier"]).groupBy("item_code", "supplier").agg(
+        _tot("retail_sales")
+    )
+    w = Window.partitionBy("item_code")
+    return (
+        per_pair.withColumn("n_suppliers", F.count(F.lit(1)).over(w))
+        .withColumn("_item_total", F.sum("retail_sales").over(w))
+        .filter(F.col("n_suppliers") >= min_suppliers)
+        .select(
+            "item_code",
+            "supplier",
+            "retail_sales",
+            safe_ratio("retail_sales", "_item_total").alias("share_of_item"),
+            "n_suppliers",
+        )
+    )

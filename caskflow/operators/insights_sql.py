@@ -119,3 +119,10 @@ FROM (SELECT item_type, item_code, r, row_number() OVER (PARTITION BY item_type
       FROM (SELECT item_type, item_code, {_sum('retail_sales')} AS r FROM c
             WHERE item_type IS NOT NULL GROUP BY item_type, item_code))
 GROUP BY item_type"""
+
+ITEM_SUPPLIER_SHARES_SQL = SALES_CTES + f"""
+SELECT item_code, supplier, r AS retail_sales, {_ratio('r', 'sum(r) OVER (PARTITION BY item_code)')} AS share_of_item,
+       CAST(count(*) OVER (PARTITION BY item_code) AS BIGINT) AS n_suppliers
+FROM (SELECT item_code, supplier, {_sum('retail_sales')} AS r FROM c
+      WHERE item_code IS NOT NULL AND supplier IS NOT NULL GROUP BY item_code, supplier)
+QUALIFY count(*) OVER (PARTITION BY item_code) >= 2"""

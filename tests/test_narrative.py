@@ -199,3 +199,15 @@ def test_daily_run_stops_and_raises_after_its_retry(spark, sf0001, scratch_dir):
     import os
 
     assert not os.path.exists(paths[1]) and not os.path.exists(paths[2])
+
+
+def test_one_prompt_per_supplier_with_its_own_summaries(spark, sf0001):
+    rows = jobs.supplier_prompts(spark, sf0001).collect()
+    suppliers = [r["supplier"] for r in jobs.retail_sales_by_supplier(spark, sf0001).collect()]
+    assert sorted(r["segment"] for r in rows) == sorted(f"supplier={s}" for s in suppliers)
+    for r in rows:
+        assert r["prompt_id"] == hashlib.sha256(r["prompt"].encode("utf-8")).hexdigest()
+        own = r["segment"].split("=", 1)[1]
+        line = [x for x in r["prompt"].splitlines() if x.startswith("- Retail sales by supplier: ")][0]
+        by_supplier = json.loads(line.split(": ", 1)[1])["retail_sales_by_supplier"]
+        assert list(by_supplier) == [own]
