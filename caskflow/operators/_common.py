@@ -55,6 +55,12 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
 
 
-def text_key(c) -> Column:
-    """A group key rendered as text."""
-    return (F.col(c) if isinstance(c, str) else c).cast("string")
+def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:
+    """Join ``big`` with a side expected to be small, broadcasting it only if it is.
+
+    The small side is counted first; up to ``max_rows`` rows it is
+    broadcast, so ``big`` is not shuffled.  Beyond that the join falls back
+    to a shuffled join.
+    """
+    side = F.broadcast(small) if small.count() <= max_rows else small
+    return big.join(side, on, how)

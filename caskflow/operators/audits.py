@@ -1,4 +1,4 @@
-"""Data-quality audits of the raw feed, one grouped pass each."""
+"""Data-quality audits of the raw feed: per-file counts and repeated records."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions.casts import int_part, lower_trim_spaces, measure_value
+from caskflow.operators._common import join_small
 from caskflow.schema import FEED_FILE_KEY, MEASURE_TYPE, RAW_FIELDS
 
 
@@ -38,15 +39,27 @@ def feed_quality_audit(feed: DataFrame, measure_type: str = MEASURE_TYPE) -> Dat
     )
 
 
+# Largest number of candidate record hashes joined by broadcast.
+MAX_BROADCAST_CANDIDATES = 5_000_000
+
+
 def duplicate_feed_records(feed: DataFrame) -> DataFrame:
     """Raw records whose nine fields repeat exactly, with copy and file counts.
 
     Fields compare as stored (case and spaces count, NULL equals NULL).
-    Counting per (record, file) first and then per record combines copies
-    map-side, so even a record copied into a third of the feed shuffles
-    one partial count per task.
+    Most records are unique, so the job first finds candidate repeats by a
+    64-bit hash of the nine fields, shuffling only the hash with map-side
+    combining (a record copied into a third of the feed still moves one
+    partial count per task).  Only candidate records are then
+    grouped exactly by their fields; a hash collision merely adds a
+    candidate, so the result is exact.
     """
-    per_file = feed.groupBy(*RAW_FIELDS, *FEED_FILE_KEY).agg(F.count(F.lit(1)).alias("c"))
+    hashed = feed.withColumn("_h", F.xxhash64(*RAW_FIELDS))
+    candidates = (
+        hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= 2).select("_h")
+    )
+    records = join_small(hashed, candidates, "_h", "left_semi", MAX_BROADCAST_CANDIDATES)
+    per_file = records.groupBy(*RAW_FIELDS, *FEED_FILE_KEY).agg(F.count(F.lit(1)).alias("c"))
     return (
         per_file.groupBy(*RAW_FIELDS)
         .agg(F.sum("c").cast("bigint").alias("n_copies"), F.count(F.lit(1)).alias("n_files"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskflow.operators._common import join_small
 from caskflow.schema import FEED_FILE_KEY, RAW_FIELDS
 
 # Largest number of distinct feed files joined by broadcast; beyond it the
@@ -40,9 +41,7 @@ def _keep_files(feed: DataFrame, files: DataFrame) -> DataFrame:
     The file list is broadcast only after its size is checked; a larger
     list falls back to a shuffled join.
     """
-    n = files.count()
-    side = F.broadcast(files) if n <= MAX_BROADCAST_FILES else files
-    return feed.join(side, FEED_FILE_KEY, "left_semi")
+    return join_small(feed, files, FEED_FILE_KEY, "left_semi", MAX_BROADCAST_FILES)
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
