@@ -482,8 +482,11 @@ def yearly_totals(df: DataFrame) -> DataFrame:
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def sales_distribution(df: DataFrame) -> DataFrame:
-    """Exact distribution of retail sales per (item type, supplier).
+def sales_distribution(df: DataFrame, exact: bool = True) -> DataFrame:
+    """Distribution of retail sales per (item type, supplier).
+
+    With ``exact=False`` the quartiles come from a fixed-size sketch
+    (:func:`sales_distribution_approx`).
 
     Count, min, max, mean and sample deviation are plain aggregates.  The
     quartiles interpolate linearly between the sorted values at position
@@ -492,6 +495,8 @@ def sales_distribution(df: DataFrame) -> DataFrame:
     combine, so a group's size is bounded by its distinct values), then a
     running count over the sorted distinct values locates each position.
     """
+    if not exact:
+        return sales_distribution_approx(df)
     keys = ["item_type", "supplier"]
     rows = with_keys(df, keys + ["retail_sales"])
     stats = rows.groupBy(*keys).agg(

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from caskflow.operators.cleaning import clean_sales
 from caskflow.schema import CLEAN_COLUMNS, MEASURE_TYPE, clean_schema
 from caskflow.sources import csv_io
-from caskflow.sources.feed import latest_deliveries, raw_records
+from caskflow.sources.feed import as_feed, latest_deliveries, raw_records
 
 SOURCE_COL = "_source_file"
 BAD_COL = "bad_record"
@@ -100,16 +100,18 @@ def load_processed_to_table(
 
 
 def refresh_snapshot(
-    spark: SparkSession, feed: DataFrame, table_path: str, measure_type: str = MEASURE_TYPE
+    spark: SparkSession, feed: DataFrame | str, table_path: str, measure_type: str = MEASURE_TYPE
 ) -> DataFrame:
     """Replace the stored sales table with the cleaned latest snapshot of the feed.
 
+    ``feed`` is a DataFrame of feed records or the path of a raw CSV folder.
+
     For each file name only its latest delivery counts, so a resend replaces
     the file it repeats; repeats inside a file are kept.  The table is
     stored partitioned by year (NULL years in their own partition), and
     running the job twice gives the same table.  Returns the table read back.
     """
-    table = clean_sales(raw_records(latest_deliveries(feed)), measure_type)
+    table = clean_sales(raw_records(latest_deliveries(as_feed(spark, feed))), measure_type)
     (
         table.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -54,3 +54,23 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     """Records of the first delivery of each file name (later resends ignored)."""
     files = feed_files(feed).groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
     return _keep_files(feed, files)
+
+
+def raw_csv_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Feed records of a folder of raw CSV files, in the feed-table layout.
+
+    A file's path names it and its modification time is its delivery time.
+    """
+    from caskflow.sources.csv_io import csv_scan_quoted
+
+    rows = csv_scan_quoted(spark, raw_dir)
+    return rows.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+        *RAW_FIELDS,
+    )
+
+
+def as_feed(spark: SparkSession, feed) -> DataFrame:
+    """A feed DataFrame as given, or the records of a raw CSV folder path."""
+    return raw_csv_records(spark, feed) if isinstance(feed, str) else feed

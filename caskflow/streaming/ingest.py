@@ -112,7 +112,7 @@ def ingested_table(spark: SparkSession, table_path: str, measure_type: str = MEA
 
 def ingest_new_files(
     spark: SparkSession,
-    records: DataFrame,
+    records: DataFrame | str,
     table_path: str,
     checkpoint_path: str,
     measure_type: str = MEASURE_TYPE,
@@ -121,11 +121,14 @@ def ingest_new_files(
     """Clean and append the feed files that arrived since the last run.
 
     ``records`` is a streaming DataFrame of feed records (see
-    :func:`feed_record_stream` and :func:`raw_csv_stream`).  Processes
+    :func:`feed_record_stream` and :func:`raw_csv_stream`) or the path of
+    a folder that raw CSV files land in.  Processes
     everything available now, then stops; run it again (same
     ``checkpoint_path``) to pick up later files.  Returns the table.
     """
     ledger_path = ledger_path or f"{table_path.rstrip('/')}__ingested_files"
+    if isinstance(records, str):
+        records = raw_csv_stream(spark, records)
     query = (
         records.writeStream.foreachBatch(_ingest_batch(table_path, ledger_path, measure_type))
         .option("checkpointLocation", checkpoint_path)

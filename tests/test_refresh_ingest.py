@@ -99,3 +99,20 @@ def test_ingest_raw_csv_files_as_they_land(spark, scratch_dir):
     assert sorted((r["month"], r["item_code"], str(r["retail_sales"])) for r in second) == [
         (1, "1", "1.50"), (1, "1", "1.50"), (2, "2", "3.00")]
     assert ingest.ingest_new_files(spark, ingest.raw_csv_stream(spark, landing), table, ck).count() == 3
+
+
+def test_refresh_from_a_raw_csv_folder(spark, scratch_dir):
+    import os
+    import time
+
+    header = "YEAR,MONTH,SUPPLIER,ITEM CODE,ITEM DESCRIPTION,ITEM TYPE,RETAIL SALES,RETAIL TRANSFERS,WAREHOUSE SALES\n"
+    raw = f"{scratch_dir}/raw"
+    os.makedirs(raw)
+    # Made-up feed files for the test.
+    for name, body in (("a.csv", "2019,1,S,1,D,WINE,1,1,1\n2019,1,S,1,D,WINE,1,1,1\n"), ("b.csv", "2020,2,T,2,E,BEER,2,0,0\n")):
+        with open(f"{raw}/{name}", "w") as fh:
+            fh.write(header + body)
+        time.sleep(0.01)
+    rows = batch.refresh_snapshot(spark, raw, f"{scratch_dir}/table").collect()
+    assert sorted((r["year"], r["supplier"]) for r in rows) == [(2019, "s"), (2019, "s"), (2020, "t")]
+    assert ingest.ingest_new_files(spark, raw, f"{scratch_dir}/t2", f"{scratch_dir}/ck").count() == 3
