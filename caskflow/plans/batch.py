@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caskflow.operators._common import join_small
 from caskflow.operators.cleaning import clean_sales
 from caskflow.schema import CLEAN_COLUMNS, MEASURE_TYPE, clean_schema
 from caskflow.sources import csv_io
-from caskflow.sources.feed import as_feed, latest_deliveries, raw_records
+from caskflow.sources.feed import MAX_BROADCAST_FILES, as_feed, latest_deliveries, raw_records
 
 SOURCE_COL = "_source_file"
 BAD_COL = "bad_record"
@@ -74,7 +75,7 @@ def load_staged(
     rows = csv_io.load_skip_bad_rows(spark, staging_dir, schema, with_source=SOURCE_COL)
     done = _loaded_files(spark, table_path)
     if done is not None:
-        rows = rows.join(done, SOURCE_COL, "left_anti")
+        rows = join_small(rows, done, SOURCE_COL, "left_anti", MAX_BROADCAST_FILES)
     rows.write.mode("append").parquet(table_path)
     return accepted_rows(spark, table_path, schema)
 

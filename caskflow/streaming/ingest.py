@@ -19,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskflow.operators._common import join_small
 from caskflow.operators.cleaning import clean_sales
 from caskflow.schema import FEED_FILE_KEY, FEED_SCHEMA, MEASURE_TYPE, RAW_FIELDS, RAW_SCHEMA, clean_schema
 from caskflow.sources.csv_io import READ_OPTIONS
+from caskflow.sources.feed import MAX_BROADCAST_FILES
 
 BATCH_COL = "_batch_id"
 
@@ -78,8 +80,10 @@ def _ingest_batch(table_path: str, ledger_path: str, measure_type: str):
         if ledger is not None:
             earlier = ledger.filter(F.col(BATCH_COL) < batch_id).select("file_name")
             first = first.join(earlier, "file_name", "left_anti")
-        # The new-file list is small (files, not records) and written first,
-        # so the records are kept with a semi-join against the stored list.
+        # The new-file list is small (files, not records) and written first;
+        # the records are kept with a semi-join against the stored list,
+        # broadcast after a size check so a large file is never shuffled
+        # into one task.
         (
             first.withColumn(BATCH_COL, F.lit(batch_id))
             .write.mode("overwrite")
@@ -88,7 +92,7 @@ def _ingest_batch(table_path: str, ledger_path: str, measure_type: str):
             .parquet(ledger_path)
         )
         new_files = spark.read.parquet(ledger_path).filter(F.col(BATCH_COL) == batch_id).select(*FEED_FILE_KEY)
-        rows = batch.join(new_files, FEED_FILE_KEY, "left_semi").select(*RAW_FIELDS)
+        rows = join_small(batch, new_files, FEED_FILE_KEY, "left_semi", MAX_BROADCAST_FILES).select(*RAW_FIELDS)
         (
             clean_sales(rows, measure_type)
             .withColumn(BATCH_COL, F.lit(batch_id))
