@@ -278,8 +278,12 @@ def answer_prompts(
     and the result is read back from there, so re-reading the result never
     calls the model again.  A prompt that already has a successful answer is
     not sent again; one whose calls all failed is sent again as its next
-    attempt.  Returns the latest attempt of each prompt.  ``concurrency``
-    bounds the number of parallel calls.
+    attempt.  Returns the latest attempt of each prompt.
+
+    Calls wait on the network, so prompts are spread over ``concurrency``
+    tasks (default: the cluster's default parallelism) rather than left in
+    however few partitions the prompt plan ended with; set it to bound the
+    number of parallel calls.
     """
     todo = prompts.select("prompt_id", "segment", "prompt")
     done = _existing_answers(spark, answers_path)
@@ -294,8 +298,7 @@ def answer_prompts(
         )
     else:
         todo = todo.withColumn("attempt", F.lit(1))
-    if concurrency:
-        todo = todo.repartition(concurrency)
+    todo = todo.repartition(concurrency or spark.sparkContext.defaultParallelism)
     _ship_with_tasks(client_factory, _answer_batches)
     todo.mapInPandas(_answer_batches(client_factory, model), ANSWER_SCHEMA).write.mode("append").parquet(answers_path)
     return latest_answers(spark.read.schema(ANSWER_SCHEMA).parquet(answers_path), prompts)
