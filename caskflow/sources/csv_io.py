@@ -112,8 +112,11 @@ def table_scan(spark: SparkSession, table_path: str, schema: T.StructType = CLEA
 
 
 # A text that no real field starts with: it keeps every record failing
-# to parse, so Spark hands back each record's original text.
+# to parse, so Spark hands back each record's original text.  The NULL
+# marker is one no field equals, so even a lone empty field is parsed (and
+# fails) instead of being taken as NULL.
 _NEVER_DATE = "'\u0001\u0002'yyyy"
+_NEVER_NULL = "\u0001\u0002null"
 # A quoted field, with doubled quotes inside it.  Written unrolled with
 # possessive quantifiers so that long fields do not recurse per character.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -134,6 +137,7 @@ def _records_with_text(spark: SparkSession, path: str, with_source: str | None =
             multiLine="true",
             columnNameOfCorruptRecord="_record",
             dateFormat=_NEVER_DATE,
+            nullValue=_NEVER_NULL,
             recursiveFileLookup="true",
         )
     )

@@ -216,3 +216,13 @@ def test_load_handles_very_long_quoted_fields(spark, scratch_dir):
     good = [r for r in rows if r["bad_record"] is None]
     assert len(good) == 1 and good[0]["v"] == long_text.replace('""', '"')
     assert [r["bad_record"] for r in rows if r["bad_record"] is not None] == ['3,"short",x']
+
+
+def test_lone_empty_quoted_record_is_rejected_with_its_text(spark, scratch_dir):
+    _write(f"{scratch_dir}/load/x.csv", 'k,v,n\n1,a,1\n""\n\n2,"",\n')
+    from pyspark.sql.types import _parse_datatype_string
+
+    rows = csv_io.load_skip_bad_rows(spark, f"{scratch_dir}/load", _parse_datatype_string("k INT, v STRING, n INT")).collect()
+    assert sorted((r["k"], r["v"], r["n"], r["bad_record"]) for r in rows if r["bad_record"] is None) == [
+        (1, "a", 1, None), (2, None, None, None)]
+    assert [r["bad_record"] for r in rows if r["bad_record"] is not None] == ['""']
