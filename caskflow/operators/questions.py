@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions.stats import exact_mean, nonneg_zero, pearson, safe_ratio, slope_and_r2, total
-from caskflow.operators._common import attach_totals, dated, top_k, with_keys
+from caskflow.operators._common import attach_totals, dated, join_small, top_k, with_keys
 from caskflow.schema import GAP_TYPE, TOTAL_TYPE
 
 
@@ -480,44 +480,69 @@ def yearly_totals(df: DataFrame) -> DataFrame:
 
 
 QUARTILES = (0.25, 0.5, 0.75)
+# Largest number of (item type, supplier) groups whose bucket bounds are
+# broadcast; beyond it they are joined with a shuffle (AQE splits a skewed
+# group's partition).
+MAX_BROADCAST_GROUPS = 200_000
 
 
-def sales_distribution(df: DataFrame, exact: bool = True) -> DataFrame:
+def sales_distribution(df: DataFrame, exact: bool = True, buckets: int = 128) -> DataFrame:
     """Distribution of retail sales per (item type, supplier).
 
-    With ``exact=False`` the quartiles come from a fixed-size sketch
-    (:func:`sales_distribution_approx`).
-
     Count, min, max, mean and sample deviation are plain aggregates.  The
     quartiles interpolate linearly between the sorted values at position
-    ``(n-1)*q``.  To find those values without gathering a group's rows,
-    the rows are first reduced to ``(group, value, count)`` (a map-side
-    combine, so a group's size is bounded by its distinct values), then a
-    running count over the sorted distinct values locates each position.
+    ``(n-1)*q``.  With ``exact=False`` they come from a fixed-size sketch
+    instead (:func:`sales_distribution_approx`).
+
+    Exact positions are found without sorting a whole group in one task:
+    rows are reduced to ``(group, value, count)``; a quantile sketch per
+    group cuts its values into ``buckets`` ranges of about equal row count;
+    per-bucket counts (at most ``buckets`` rows per group) give each
+    bucket's starting position; and the running count inside each
+    (group, bucket) slice gives every value's exact positions.  A group
+    holding a third of the rows is thus sorted in ``buckets`` separate
+    tasks.
     """
     if not exact:
         return sales_distribution_approx(df)
     keys = ["item_type", "supplier"]
-    rows = with_keys(df, keys + ["retail_sales"])
+    rows = with_keys(df, keys + ["retail_sales"]).select(*keys, F.col("retail_sales").alias("v"))
+    cuts = [i / buckets for i in range(1, buckets)]
     stats = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.min("retail_sales").alias("min"),
-        F.max("retail_sales").alias("max"),
-        exact_mean("retail_sales").alias("mean"),
-        F.stddev_samp(F.col("retail_sales").cast("double")).alias("stddev"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+        exact_mean("v").alias("mean"),
+        F.stddev_samp(F.col("v").cast("double")).alias("stddev"),
+        F.percentile_approx(F.col("v").cast("double"), cuts, 10 * buckets).alias("_bounds"),
+    )
+    counts = rows.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
+    bounded = join_small(counts, stats.select(*keys, "_bounds"), keys, "inner", MAX_BROADCAST_GROUPS)
+    in_bucket = bounded.withColumn(
+        "b", F.size(F.filter("_bounds", lambda x: x < F.col("v").cast("double")))
+    ).drop("_bounds")
+    per_bucket = in_bucket.groupBy(*keys, "b").agg(F.sum("c").alias("bn"))
+    earlier = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *keys,
+        "b",
+        F.coalesce(F.sum("bn").over(earlier), F.lit(0)).alias("base"),
+        F.sum("bn").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    running = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        in_bucket.join(offsets, keys + ["b"])
+        .withColumn("hi_idx", F.col("base") + F.sum("c").over(running))
+        .withColumn("lo_idx", F.col("hi_idx") - F.col("c"))
     )
-    values = rows.groupBy(*keys, "retail_sales").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys).orderBy("retail_sales").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = values.withColumn("hi_idx", F.sum("c").over(w)).withColumn("lo_idx", F.col("hi_idx") - F.col("c"))
-    with_n = ranked.join(stats.select(*keys, "n"), keys)
     picks = []
     for i, q in enumerate(QUARTILES):
         pos = (F.col("n") - 1) * F.lit(q)
         for side, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             hit = (F.col("lo_idx") <= idx) & (idx < F.col("hi_idx"))
-            picks.append(F.max(F.when(hit, F.col("retail_sales").cast("double"))).alias(f"q{i}_{side}"))
-    found = with_n.groupBy(*keys).agg(*picks)
-    out = stats.join(found, keys)
+            picks.append(F.max(F.when(hit, F.col("v").cast("double"))).alias(f"q{i}_{side}"))
+    found = ranked.groupBy(*keys).agg(*picks)
+    out = stats.drop("_bounds").join(found, keys)
     quart = []
     for i, (q, name) in enumerate(zip(QUARTILES, ("q1", "median", "q3"))):
         pos = (F.col("n") - 1) * F.lit(q)

@@ -136,3 +136,21 @@ def test_bundle_equals_its_parts(spark, sf001):
         assert bundle[("total_retail_sales_by_item_type", r["item_type"], "retail_sales")] == float(r["total_retail_sales"])
     years = jobs.total_retail_sales_by_year(spark, sf001).collect()
     assert sum(float(r["total_retail_sales"]) for r in years) == pytest.approx(sum(float(r["total_retail_sales"]) for r in by_type))
+
+
+@pytest.mark.parametrize("buckets", [2, 3, 7, 128])
+def test_bucketed_exact_quartiles_on_a_hot_group(spark, buckets):
+    import random
+
+    import numpy as np
+
+    rnd = random.Random(buckets)
+    hot = [rnd.choice([1, 2, 2, 3, 5, 8, 8, 8, 13, 21]) + rnd.randint(0, 3) for _ in range(700)]
+    small = [4, 4, 9]
+    rows = [(2019, 1, "hot", str(i), "d", "wine", v, 0, 0) for i, v in enumerate(hot)]
+    rows += [(2019, 1, "small", str(i), "d", "wine", v, 0, 0) for i, v in enumerate(small)]
+    got = {r["supplier"]: r for r in questions.sales_distribution(_sales(spark, rows), buckets=buckets).collect()}
+    for name, values in (("hot", hot), ("small", small)):
+        want = np.percentile(values, [25, 50, 75])
+        assert (got[name]["q1"], got[name]["median"], got[name]["q3"]) == pytest.approx(tuple(want))
+        assert got[name]["n"] == len(values)
