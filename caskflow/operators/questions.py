@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions.stats import exact_mean, nonneg_zero, pearson, safe_ratio, slope_and_r2, total
-from caskflow.operators._common import attach_totals, dated, join_small, top_k, with_keys
+from caskflow.operators._common import attach_totals, dated, top_k, with_keys
 from caskflow.schema import GAP_TYPE, TOTAL_TYPE
 
 
@@ -480,13 +480,11 @@ def yearly_totals(df: DataFrame) -> DataFrame:
 
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Largest number of (item type, supplier) groups whose bucket bounds are
-# broadcast; beyond it they are joined with a shuffle (AQE splits a skewed
-# group's partition).
-MAX_BROADCAST_GROUPS = 200_000
 
 
-def sales_distribution(df: DataFrame, exact: bool = True, buckets: int = 128) -> DataFrame:
+def sales_distribution(
+    df: DataFrame, exact: bool = True, max_values_per_task: int = 1_000_000, buckets: int = 256
+) -> DataFrame:
     """Distribution of retail sales per (item type, supplier).
 
     Count, min, max, mean and sample deviation are plain aggregates.  The
@@ -494,33 +492,43 @@ def sales_distribution(df: DataFrame, exact: bool = True, buckets: int = 128) ->
     ``(n-1)*q``.  With ``exact=False`` they come from a fixed-size sketch
     instead (:func:`sales_distribution_approx`).
 
-    Exact positions are found without sorting a whole group in one task:
-    rows are reduced to ``(group, value, count)``; a quantile sketch per
-    group cuts its values into ``buckets`` ranges of about equal row count;
-    per-bucket counts (at most ``buckets`` rows per group) give each
-    bucket's starting position; and the running count inside each
-    (group, bucket) slice gives every value's exact positions.  A group
-    holding a third of the rows is thus sorted in ``buckets`` separate
-    tasks.
+    Exact positions are found without sorting a large group in one task.
+    Rows are reduced to ``(group, value, count)``.  A group with more than
+    ``max_values_per_task`` distinct values is cut into ``buckets`` ranges
+    of about equal numbers of distinct values, using a quantile sketch of
+    that group only; other groups are one range.  Counts per range (at most
+    ``buckets`` rows per group) give each range's starting position, and the
+    running count inside each (group, range) slice gives every value's exact
+    positions.
     """
     if not exact:
         return sales_distribution_approx(df)
     keys = ["item_type", "supplier"]
     rows = with_keys(df, keys + ["retail_sales"]).select(*keys, F.col("retail_sales").alias("v"))
-    cuts = [i / buckets for i in range(1, buckets)]
     stats = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
         exact_mean("v").alias("mean"),
         F.stddev_samp(F.col("v").cast("double")).alias("stddev"),
-        F.percentile_approx(F.col("v").cast("double"), cuts, 10 * buckets).alias("_bounds"),
     )
     counts = rows.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
-    bounded = join_small(counts, stats.select(*keys, "_bounds"), keys, "inner", MAX_BROADCAST_GROUPS)
-    in_bucket = bounded.withColumn(
-        "b", F.size(F.filter("_bounds", lambda x: x < F.col("v").cast("double")))
-    ).drop("_bounds")
+    cuts = [i / buckets for i in range(1, buckets)]
+    # One row per group; bounds only for groups too large for one task.  The
+    # join strategy is left to Spark's size checks (broadcast below its
+    # threshold, and AQE splits a skewed group's partition otherwise).
+    bounds = counts.groupBy(*keys).agg(
+        F.when(
+            F.count(F.lit(1)) > max_values_per_task,
+            F.percentile_approx(F.col("v").cast("double"), cuts, 10 * buckets),
+        ).alias("_bounds")
+    )
+    below = F.filter("_bounds", lambda x: x < F.col("v").cast("double"))
+    in_bucket = (
+        counts.join(bounds, keys)
+        .withColumn("b", F.coalesce(F.size(below), F.lit(0)))
+        .drop("_bounds")
+    )
     per_bucket = in_bucket.groupBy(*keys, "b").agg(F.sum("c").alias("bn"))
     earlier = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
@@ -542,7 +550,7 @@ def sales_distribution(df: DataFrame, exact: bool = True, buckets: int = 128) ->
             hit = (F.col("lo_idx") <= idx) & (idx < F.col("hi_idx"))
             picks.append(F.max(F.when(hit, F.col("v").cast("double"))).alias(f"q{i}_{side}"))
     found = ranked.groupBy(*keys).agg(*picks)
-    out = stats.drop("_bounds").join(found, keys)
+    out = stats.join(found, keys)
     quart = []
     for i, (q, name) in enumerate(zip(QUARTILES, ("q1", "median", "q3"))):
         pos = (F.col("n") - 1) * F.lit(q)

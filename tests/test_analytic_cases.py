@@ -140,6 +140,7 @@ def test_bundle_equals_its_parts(spark, sf001):
 
 @pytest.mark.parametrize("buckets", [2, 3, 7, 128])
 def test_bucketed_exact_quartiles_on_a_hot_group(spark, buckets):
+    """The hot group has more distinct values than one task may sort, so it is cut into ranges."""
     import random
 
     import numpy as np
@@ -149,7 +150,7 @@ def test_bucketed_exact_quartiles_on_a_hot_group(spark, buckets):
     small = [4, 4, 9]
     rows = [(2019, 1, "hot", str(i), "d", "wine", v, 0, 0) for i, v in enumerate(hot)]
     rows += [(2019, 1, "small", str(i), "d", "wine", v, 0, 0) for i, v in enumerate(small)]
-    got = {r["supplier"]: r for r in questions.sales_distribution(_sales(spark, rows), buckets=buckets).collect()}
+    got = {r["supplier"]: r for r in questions.sales_distribution(_sales(spark, rows), max_values_per_task=5, buckets=buckets).collect()}
     for name, values in (("hot", hot), ("small", small)):
         want = np.percentile(values, [25, 50, 75])
         assert (got[name]["q1"], got[name]["median"], got[name]["q3"]) == pytest.approx(tuple(want))
