@@ -3,7 +3,7 @@
 The raw directory that the cleaning job reads holds, for each file name,
 the text of its latest upload.  Staging writes those texts with Spark's
 text writer, one folder per file name, so uploads are never pulled
-through the driver.
+through the Spark driver.
 """
 
 from __future__ import annotations

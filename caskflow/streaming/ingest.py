@@ -121,23 +121,28 @@ def ingest_new_files(
     checkpoint_path: str,
     measure_type: str = MEASURE_TYPE,
     ledger_path: str | None = None,
-) -> DataFrame:
+    every: str | None = None,
+):
     """Clean and append the feed files that arrived since the last run.
 
     ``records`` is a streaming DataFrame of feed records (see
     :func:`feed_record_stream` and :func:`raw_csv_stream`) or the path of
-    a folder that raw CSV files land in.  Processes
-    everything available now, then stops; run it again (same
-    ``checkpoint_path``) to pick up later files.  Returns the table.
+    a folder that raw CSV files land in.
+
+    By default it processes everything available now, then stops and
+    returns the table; run it again (same ``checkpoint_path``) to pick up
+    later files.  With ``every`` (e.g. ``"10 minutes"``) it keeps running,
+    checking for new files at that interval, and returns the running
+    :class:`~pyspark.sql.streaming.StreamingQuery`.
     """
     ledger_path = ledger_path or f"{table_path.rstrip('/')}__ingested_files"
     if isinstance(records, str):
         records = raw_csv_stream(spark, records)
-    query = (
-        records.writeStream.foreachBatch(_ingest_batch(table_path, ledger_path, measure_type))
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
+    writer = records.writeStream.foreachBatch(_ingest_batch(table_path, ledger_path, measure_type)).option(
+        "checkpointLocation", checkpoint_path
     )
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return ingested_table(spark, table_path, measure_type)

@@ -116,3 +116,26 @@ def test_refresh_from_a_raw_csv_folder(spark, scratch_dir):
     rows = batch.refresh_snapshot(spark, raw, f"{scratch_dir}/table").collect()
     assert sorted((r["year"], r["supplier"]) for r in rows) == [(2019, "s"), (2019, "s"), (2020, "t")]
     assert ingest.ingest_new_files(spark, raw, f"{scratch_dir}/t2", f"{scratch_dir}/ck").count() == 3
+
+
+def test_continuous_ingest_picks_up_files(spark, scratch_dir):
+    import os
+    import time
+
+    header = "YEAR,MONTH,SUPPLIER,ITEM CODE,ITEM DESCRIPTION,ITEM TYPE,RETAIL SALES,RETAIL TRANSFERS,WAREHOUSE SALES\n"
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+    os.makedirs(landing)
+    # Made-up feed file for the test.
+    with open(f"{landing}/a.csv", "w") as fh:
+        fh.write(header + "2019,1,S,1,D,WINE,1,1,1\n")
+    query = ingest.ingest_new_files(spark, landing, table, f"{scratch_dir}/ck", every="1 second")
+    try:
+        query.processAllAvailable()
+        assert ingest.ingested_table(spark, table).count() == 1
+        with open(f"{landing}/b.csv", "w") as fh:
+            fh.write(header + "2019,2,S,2,E,BEER,2,0,0\n")
+        time.sleep(1.5)
+        query.processAllAvailable()
+        assert ingest.ingested_table(spark, table).count() == 2
+    finally:
+        query.stop()
