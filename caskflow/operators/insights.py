@@ -66,10 +66,11 @@ def missing_months(df: DataFrame) -> DataFrame:
     The calendar is generated from the one-row date range, and observed
     months (one row each) are removed with an anti-join.
     """
-    v = dated(df)
-    observed = v.select("date").distinct()
-    span = v.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    calendar = span.filter(F.col("lo").isNotNull()).select(
+    observed = dated(df).select("date").distinct()
+    # Counting the observed months keeps the span on the same distinct dates
+    # (and shuffle) as the anti-join, instead of a second scan.
+    span = observed.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("n"))
+    calendar = span.filter(F.col("n") > 0).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("date")
     )
     return calendar.join(observed, "date", "left_anti").select(
@@ -157,15 +158,24 @@ def channel_mix(df: DataFrame) -> DataFrame:
 
 
 def top_suppliers_by_channel(df: DataFrame, k: int = 3) -> DataFrame:
-    """The top ``k`` suppliers by retail sales and the top ``k`` by warehouse sales."""
+    """The top ``k`` suppliers by retail sales and the top ``k`` by warehouse sales.
+
+    Both totals are unpivoted to (channel, supplier, total) and ranked per
+    channel with ``row_number() <= k``, which each task applies before the
+    shuffle.
+    """
     t = _supplier_totals(df, ("retail_sales", "warehouse_sales"))
-    out = None
-    for channel, col in (("retail", "total_retail_sales"), ("warehouse", "total_warehouse_sales")):
-        part = top_k(t, k, [F.col(col).desc(), F.col("supplier").asc()]).select(
-            F.lit(channel).alias("channel"), "rank", "supplier", F.col(col).alias("total")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    both = F.array(
+        F.struct(F.lit("retail").alias("channel"), F.col("total_retail_sales").alias("total")),
+        F.struct(F.lit("warehouse").alias("channel"), F.col("total_warehouse_sales").alias("total")),
+    )
+    long = t.select("supplier", F.explode(both).alias("e")).select("e.channel", "supplier", "e.total")
+    w = Window.partitionBy("channel").orderBy(F.col("total").desc(), F.col("supplier").asc())
+    return (
+        long.withColumn("rank", F.row_number().over(w).cast("bigint"))
+        .filter(F.col("rank") <= k)
+        .select("channel", "rank", "supplier", "total")
+    )
 
 
 def warehouse_heavy_suppliers(df: DataFrame, ratio: float = 10) -> DataFrame:

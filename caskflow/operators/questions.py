@@ -162,23 +162,39 @@ def volume_by_month_and_year(df: DataFrame) -> DataFrame:
 def warehouse_retail_lag_correlation(df: DataFrame, max_lag: int = 3) -> DataFrame:
     """Per item type and lag ``k``: correlation of W(p) with R(p+k), and pair count.
 
-    Positive ``k`` means warehouse sales lead.  Pairs come from an equi-join
-    of the monthly series on ``(item_type, p + k)``, so missing months pair
-    with nothing instead of with a neighbour.
+    Positive ``k`` means warehouse sales lead.  Each monthly row is exploded
+    into, for every lag, a warehouse entry at month ``p + k`` and a retail
+    entry at month ``p``; grouping on (type, lag, month) pairs W(p) with
+    R(p+k) where both months are present, so missing months pair with
+    nothing.  One scan, no self-join.
     """
     monthly = _monthly(df, ["item_type"], ["retail_sales", "warehouse_sales"])
-    left = monthly.select(
-        "item_type",
-        "warehouse_sales",
-        F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag"),
-        "p",
-    ).withColumn("target", F.col("p") + F.col("lag"))
-    right = monthly.select("item_type", F.col("p").alias("target"), "retail_sales")
-    pairs = left.join(right, ["item_type", "target"], "left")
-    matched = F.col("retail_sales").isNotNull()
+    lags = F.sequence(F.lit(-max_lag), F.lit(max_lag))
+    entries = F.flatten(
+        F.transform(
+            lags,
+            lambda k: F.array(
+                F.struct(
+                    k.alias("lag"),
+                    (F.col("p") + k).alias("t"),
+                    F.col("warehouse_sales").alias("w"),
+                    F.lit(None).cast(TOTAL_TYPE).alias("r"),
+                ),
+                F.struct(
+                    k.alias("lag"),
+                    F.col("p").alias("t"),
+                    F.lit(None).cast(TOTAL_TYPE).alias("w"),
+                    F.col("retail_sales").alias("r"),
+                ),
+            ),
+        )
+    )
+    sides = monthly.select("item_type", F.explode(entries).alias("e")).select("item_type", "e.*")
+    pairs = sides.groupBy("item_type", "lag", "t").agg(F.max("w").alias("w"), F.max("r").alias("r"))
+    matched = F.col("w").isNotNull() & F.col("r").isNotNull()
     return pairs.groupBy("item_type", "lag").agg(
         F.count(F.when(matched, 1)).alias("n_pairs"),
-        pearson(F.when(matched, F.col("warehouse_sales")), "retail_sales").alias("correlation"),
+        pearson("w", "r").alias("correlation"),
     ).select("item_type", F.col("lag").cast("int"), "n_pairs", "correlation")
 
 
@@ -232,13 +248,19 @@ def peak_month_for_most_items(df: DataFrame) -> DataFrame:
     An item's score in month ``m`` is its sales in ``m`` over the number of
     years the table covers ``m``; the peak is the best score (ties to the
     smaller month) and items whose best score is not positive are left out.
-    The coverage table has at most twelve rows, so it is broadcast.
+    Both the scores and the coverage come from one (item, month, year)
+    aggregate; the coverage table has at most twelve rows and is broadcast.
     """
-    v = with_keys(dated(df), ["item_code"])
+    base = with_keys(dated(df), ["item_code"]).groupBy("item_code", "month", "year").agg(_tot("retail_sales", "r"))
+    # Years per month, counted over the month-year sums of the same aggregate
+    # as the scores, so both branches share one scan and shuffle.
     coverage = (
-        dated(df).select("month", "year").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("coverage"))
+        base.groupBy("month", "year")
+        .agg(F.sum("r").alias("_r"))
+        .groupBy("month")
+        .agg(F.count(F.when(F.col("_r").isNotNull(), 1)).alias("coverage"))
     )
-    item_month = v.groupBy("item_code", "month").agg(_tot("retail_sales", "r"))
+    item_month = base.groupBy("item_code", "month").agg(F.sum("r").alias("r"))
     scored = item_month.join(F.broadcast(coverage), "month").withColumn(
         "score", F.try_divide(F.col("r").cast("double"), F.col("coverage"))
     )
@@ -358,7 +380,12 @@ def steady_transfer_low_retail(
     retail is at most ``max_ratio`` times total transfers.
     """
     monthly = _monthly(df, ["supplier"], ["retail_transfers", "retail_sales"])
-    n_months = dated(df).select("p").distinct().agg(F.count(F.lit(1)).alias("n_months"))
+    # Months present, counted over per-month sums of the same aggregate as
+    # the suppliers, so both branches share one scan and shuffle.
+    per_month = monthly.groupBy("p").agg(F.sum("retail_transfers").alias("_t"), F.sum("retail_sales").alias("_r"))
+    n_months = per_month.agg(
+        F.count(F.when(F.col("_t").isNotNull() | F.col("_r").isNotNull(), 1)).alias("n_months")
+    )
     per_supplier = monthly.groupBy("supplier").agg(
         F.count_if(F.col("retail_transfers") > 0).alias("active_months"),
         F.sum("retail_transfers").cast(TOTAL_TYPE).alias("total_retail_transfers"),

@@ -55,3 +55,26 @@ def test_year_filter_prunes_partitions_of_the_stored_table(spark, sf0001, scratc
 def test_top_k_does_not_sort_everything_in_one_task(spark, sf0001):
     plan = _final_plan(jobs.top_5_items_by_sales(spark, sf0001))
     assert "TakeOrderedAndProject" in plan
+
+
+# Jobs that read the feed more than once by design: the repeat finder hashes
+# first and then groups only candidates; exact quartiles combine per-group
+# statistics with per-value counts; prompts join summaries with raw samples.
+MULTI_PASS = {"duplicate_feed_records", "sales_distribution", "build_prompts", "supplier_prompts"}
+WRITING = {
+    "csv_scan_quoted", "preprocess_raw_feed", "load_processed_to_table", "load_skip_bad_rows", "csv_sink_quoted",
+    "csv_sink_compacted", "csv_scan_glob", "csv_sink_gzip", "bulk_load_csv", "refresh_snapshot", "table_scan",
+    "ingest_new_files", "report_text_sink",
+}
+
+
+def _analytic_jobs():
+    from caskflow.__main__ import available_jobs
+
+    return sorted(set(available_jobs()) - MULTI_PASS - WRITING)
+
+
+@pytest.mark.parametrize("name", _analytic_jobs())
+def test_analytic_job_scans_the_feed_once(spark, sf0001, name):
+    plan = _final_plan(getattr(jobs, name)(spark, sf0001))
+    assert plan.count("FileScan parquet") == 1
