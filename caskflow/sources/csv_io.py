@@ -68,13 +68,17 @@ def csv_sink_quoted(df: DataFrame, path: str, pad_month: bool = True) -> None:
 
 
 def csv_sink_compacted(df: DataFrame, path: str, num_files: int = 1, pad_month: bool = True) -> None:
-    """As :func:`csv_sink_quoted`, in exactly ``num_files`` files.
-
-    ``repartition(num_files)`` spreads rows round-robin, so the files are of
-    even size; on large tables choose ``num_files`` so that each file stays
-    a sensible size (one file means one writing task).
+    """As :func:`csv_sink_quoted`, in exactly ``num_files`` files (fewer only
+    when there are fewer rows).
+
+    Rows are range-partitioned on an increasing row id, which gives
+    ``num_files`` non-empty slices of about equal size even when the input
+    partitions are small (round-robin could leave some empty).  On large
+    tables choose ``num_files`` so that each file stays a sensible size (one
+    file means one writing task).
     """
-    csv_sink_quoted(df.repartition(num_files), path, pad_month=pad_month)
+    slices = df.repartitionByRange(num_files, F.monotonically_increasing_id())
+    csv_sink_quoted(slices, path, pad_month=pad_month)
 
 
 def csv_scan_glob(spark: SparkSession, pattern: str, schema: T.StructType = CLEAN_SCHEMA) -> DataFrame:

@@ -226,3 +226,12 @@ def test_lone_empty_quoted_record_is_rejected_with_its_text(spark, scratch_dir):
     assert sorted((r["k"], r["v"], r["n"], r["bad_record"]) for r in rows if r["bad_record"] is None) == [
         (1, "a", 1, None), (2, None, None, None)]
     assert [r["bad_record"] for r in rows if r["bad_record"] is not None] == ['""']
+
+
+def test_compacted_sink_fills_every_file_from_small_partitions(spark, scratch_dir):
+    df = spark.range(0, 5, 1, 5).select(F.col("id").cast("string").alias("x"))
+    for n, want in ((4, 4), (5, 5), (9, 5)):
+        out = f"{scratch_dir}/c{n}"
+        csv_io.csv_sink_compacted(df, out, num_files=n, pad_month=False)
+        assert len(glob.glob(f"{out}/*.csv")) == want
+        assert sorted(r["x"] for r in spark.read.option("header", True).csv(out).collect()) == ["0", "1", "2", "3", "4"]
