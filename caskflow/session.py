@@ -28,22 +28,36 @@ DEFAULT_CONF = {
 }
 
 
+# Shuffle bytes aimed at per partition when sizing from the input.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200, maximum: int = 100_000) -> int:
+    """Shuffle partitions for an input of ``input_bytes``: about 128 MB each."""
+    return max(minimum, min(maximum, -(-input_bytes // TARGET_PARTITION_BYTES)))
+
+
 def build_session(
     app_name: str = "caskflow",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    input_bytes: int | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
-    On a cluster leave ``master`` unset and size ``shuffle_partitions`` to
-    the data (about 128-256 MB of shuffle per partition); AQE coalesces
-    small partitions and splits skewed ones at run time.
+    On a cluster leave ``master`` unset and pass ``input_bytes`` (the size of
+    the feed read by a job) or ``shuffle_partitions``: shuffles then start
+    with about one partition per 128 MB of input, and AQE coalesces small
+    partitions and splits skewed ones at run time.  Spark's default of 200
+    partitions would put hundreds of gigabytes in each one at 100 TB.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if input_bytes and not shuffle_partitions:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
