@@ -48,9 +48,10 @@ def build_session(
 
     On a cluster leave ``master`` unset and pass ``input_bytes`` (the size of
     the feed read by a job) or ``shuffle_partitions``: shuffles then start
-    with about one partition per 128 MB of input, and AQE coalesces small
-    partitions and splits skewed ones at run time.  Spark's default of 200
-    partitions would put hundreds of gigabytes in each one at 100 TB.
+    with about one partition per 128 MB of input (at most 100,000), and AQE
+    coalesces small partitions and splits skewed ones at run time.  Spark's
+    default of 200 partitions would put hundreds of gigabytes in each one at
+    100 TB.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
