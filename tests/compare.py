@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with SQL statement rows."""
+"""Order-insensitive comparison of a Spark result with the rows of a SQL statement."""
 
 from __future__ import annotations
 
