@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions.casts import month_index
+from caskflow.session import materialize
 
 
 def with_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,9 +59,10 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
 def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:
     """Join ``big`` with a side expected to be small, broadcasting it only if it is.
 
-    The small side is counted first; up to ``max_rows`` rows it is
-    broadcast, so ``big`` is not shuffled.  Beyond that the join falls back
-    to a shuffled join.
+    The small side is computed once into the shared checkpoint folder and
+    counted; up to ``max_rows`` rows it is broadcast, so ``big`` is not
+    shuffled.  Beyond that the join falls back to a shuffled join.
     """
+    small = materialize(small)
     side = F.broadcast(small) if small.count() <= max_rows else small
     return big.join(side, on, how)
