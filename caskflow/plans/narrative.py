@@ -70,20 +70,32 @@ def _map(entries: Column, value_field: str) -> Column:
     return F.map_from_entries(F.transform(entries, lambda e: F.struct(e["key"], e[value_field])))
 
 
+def _by_key(a, b):
+    return F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0)
+
+
+def _largest_first(a, b):
+    va, vb = F.coalesce(a["value"], F.lit(float("-inf"))), F.coalesce(b["value"], F.lit(float("-inf")))
+    return F.when(va > vb, -1).when(va < vb, 1).otherwise(_by_key(a, b))
+
+
 def _summary_struct(max_entries: int | None) -> Column:
     def section(name: str, measure: str | None = None):
         picked = F.filter(
             F.col("_e"),
             lambda e: (e["section"] == name) & (F.lit(True) if measure is None else e["measure"] == measure),
         )
+        if max_entries is not None and name != "top_5_items_by_sales":
+            # Keep the largest entries (the latest months for the trend).
+            if name == "monthly_sales_trend":
+                keep = F.array_sort(picked, lambda a, b: _by_key(b, a))
+            else:
+                keep = F.array_sort(picked, _largest_first)
+            picked = F.slice(keep, 1, max_entries)
         if name == "top_5_items_by_sales":
             picked = F.array_sort(picked, lambda a, b: (a["rank"] - b["rank"]).cast("int"))
         else:
-            picked = F.array_sort(
-                picked, lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0)
-            )
-        if max_entries is not None:
-            picked = F.slice(picked, 1, max_entries)
+            picked = F.array_sort(picked, _by_key)
         return picked
 
     def amounts(name, measure=None):
@@ -121,8 +133,9 @@ def summary_structs(df: DataFrame, by: Sequence[str] = (), max_entries: int | No
 
     The summaries come from one grouping-sets pass; each segment's entries
     are gathered into one row (their number is bounded by the distinct
-    types, years, months and suppliers of the segment, and ``max_entries``
-    caps each map).
+    types, years, months and suppliers of the segment).  ``max_entries``
+    caps each summary to its largest values (the latest months for the
+    monthly trend), listed in key order.
     """
     by = list(by)
     bundle = bundle_with_amounts(df, by)

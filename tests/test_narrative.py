@@ -211,3 +211,18 @@ def test_one_prompt_per_supplier_with_its_own_summaries(spark, sf0001):
         line = [x for x in r["prompt"].splitlines() if x.startswith("- Retail sales by supplier: ")][0]
         by_supplier = json.loads(line.split(": ", 1)[1])["retail_sales_by_supplier"]
         assert list(by_supplier) == [own]
+
+
+def test_summary_json_per_segment_and_capped(spark, sf0001):
+    sales = jobs.sales(spark, sf0001)
+    per_year = {r["segment"]: json.loads(r["summary_json"]) for r in narrative.summary_as_json(sales, by=("year",)).collect()}
+    years = sorted(r["year"] for r in jobs.total_retail_sales_by_year(spark, sf0001).collect())
+    assert sorted(per_year) == sorted(f"year={y}" for y in years)
+    for segment, doc in per_year.items():
+        assert list(doc["total_retail_sales_by_year"]) == [segment.split("=")[1]]
+    capped = json.loads(narrative.summary_as_json(sales, max_entries=2).collect()[0]["summary_json"])
+    best = sorted(jobs.retail_sales_by_supplier(spark, sf0001).collect(), key=lambda r: (-r["total_retail_sales"], r["supplier"]))
+    assert list(capped["retail_sales_by_supplier"]) == sorted(r["supplier"] for r in best[:2])
+    assert all(len(v) <= 2 for v in capped["supplier_performance"].values())
+    months = sorted((r["year"], r["month"]) for r in jobs.monthly_sales_trend(spark, sf0001).collect())
+    assert [(m["year"], m["month"]) for m in capped["monthly_sales_trend"]] == months[-2:]
