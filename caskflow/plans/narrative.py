@@ -416,6 +416,15 @@ def report_text_sink(spark: SparkSession, log: DataFrame, path: str) -> DataFram
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """Reports saved by :func:`report_text_sink`, one row per segment."""
+    empty = spark.createDataFrame([], "segment STRING, report STRING")
+    try:
+        # Partition discovery lists the segment folders; none means no report.
+        if "segment" not in spark.read.format("text").load(path).columns:
+            return empty
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return empty
     text = spark.read.format("text").schema("value STRING, segment STRING").option("wholetext", "true").load(path)
     # The text writer ends each report with one line end; drop exactly that one.
     return text.select("segment", F.expr("substring(value, 1, length(value) - 1)").alias("report"))

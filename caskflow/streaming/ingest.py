@@ -91,7 +91,10 @@ def _ingest_batch(table_path: str, ledger_path: str, measure_type: str):
             .partitionBy(BATCH_COL)
             .parquet(ledger_path)
         )
-        new_files = spark.read.parquet(ledger_path).filter(F.col(BATCH_COL) == batch_id).select(*FEED_FILE_KEY)
+        stored = _read_or_none(spark, ledger_path)
+        if stored is None:
+            return  # no file has arrived yet
+        new_files = stored.filter(F.col(BATCH_COL) == batch_id).select(*FEED_FILE_KEY)
         rows = join_small(batch, new_files, FEED_FILE_KEY, "left_semi", MAX_BROADCAST_FILES).select(*RAW_FIELDS)
         (
             clean_sales(rows, measure_type)
