@@ -38,7 +38,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     known = available_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(known)))
+        width = max(map(len, known))
+        for name in sorted(known):
+            doc = (known[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:<{width}}  {doc}")
         return 0
     if args.job not in known or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing TABLES_DIR; see --list")

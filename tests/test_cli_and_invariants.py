@@ -14,7 +14,7 @@ from caskflow.sources.uploads import stage_uploads
 
 def test_cli_lists_and_writes(spark, sf0001, scratch_dir, capsys):
     assert main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert "top_items_per_year" in listed and listed == sorted(available_jobs())
     out = f"{scratch_dir}/out"
     assert main(["yearly_totals", sf0001, "--out", out]) == 0
