@@ -82,3 +82,15 @@ def test_double_measures_for_parity(spark):
     )
     got = [r["retail_sales"] for r in cleaning.cast_measures(df, "double").collect()]
     assert got == [12.345, None]
+
+
+def test_operators_accept_double_measures(spark, sf0001):
+    from caskflow.operators import insights, questions, summaries
+    from caskflow.sources.feed import raw_records
+
+    feed = spark.read.parquet(f"{sf0001}/sales_feed.parquet")
+    df = cleaning.clean_sales(raw_records(feed), "double")
+    assert dict(df.dtypes)["retail_sales"] == "double"
+    for op in (summaries.summary_bundle, questions.sales_distribution, questions.warehouse_retail_lag_correlation,
+               insights.supplier_abc_tiers, insights.negative_value_audit):
+        assert op(df).count() > 0
