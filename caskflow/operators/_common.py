@@ -66,3 +66,39 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) ->
     small = materialize(small)
     side = F.broadcast(small) if small.count() <= max_rows else small
     return big.join(side, on, how)
+
+
+def global_positions(df: DataFrame, value: str, tie: str, ranges: int = 64) -> DataFrame:
+    """Rank and running total in the order (``value`` desc, ``tie`` asc), spread over tasks.
+
+    Adds ``_rank`` (``rank()``: equal values share a rank, gaps follow) and
+    ``_before`` (the sum of ``value`` over the rows strictly earlier in the
+    order).  Rather than moving every row to one task, a quantile sketch of
+    ``value`` cuts the rows into about ``ranges`` value ranges (equal values
+    always share one); each range is ordered in its own task, and the counts
+    and sums of the earlier ranges (one row per range) are added.  The range
+    assignment is written once to the checkpoint folder, so every step sees
+    the same ranges.
+    """
+    cuts = [i / ranges for i in range(1, ranges)]
+    bounds = df.agg(F.percentile_approx(F.col(value).cast("double"), cuts, 10 * ranges).alias("_bounds"))
+    higher = F.filter("_bounds", lambda x: x > F.col(value).cast("double"))
+    assigned = materialize(
+        attach_totals(df, bounds).withColumn("_b", F.coalesce(F.size(higher), F.lit(0))).drop("_bounds")
+    )
+    per_range = assigned.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        "_b",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n0"),
+        F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_s0"),
+    )
+    in_range = Window.partitionBy("_b").orderBy(F.col(value).desc(), F.col(tie).asc())
+    local_before = F.coalesce(F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    local_rank = F.rank().over(Window.partitionBy("_b").orderBy(F.col(value).desc()))
+    return (
+        assigned.join(F.broadcast(offsets), "_b")
+        .withColumn("_rank", (F.col("_n0") + local_rank).cast("bigint"))
+        .withColumn("_before", F.col("_s0") + local_before)
+        .drop("_b", "_n0", "_s0")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions.stats import safe_ratio, total
-from caskflow.operators._common import attach_totals, dated, top_k, with_keys
+from caskflow.operators._common import attach_totals, dated, global_positions, top_k, with_keys
 from caskflow.schema import MEASURES, TOTAL_TYPE
 
 
@@ -230,20 +230,17 @@ def supplier_concentration(df: DataFrame, k: int = 10) -> DataFrame:
 def supplier_abc_tiers(df: DataFrame, cuts: Sequence[float] = (0.80, 0.95)) -> DataFrame:
     """ABC tiers by the cumulative share of the suppliers ranked before each one.
 
-    The running sum needs one global order, so it runs over one row per
-    supplier.
+    The running total is computed over value ranges of the supplier totals
+    in separate tasks (:func:`caskflow.operators._common.global_positions`).
     """
-    t = _supplier_totals(df)
-    grand = t.agg(F.sum("total_retail_sales").alias("_all"))
-    order = Window.orderBy(F.col("total_retail_sales").desc(), F.col("supplier").asc())
-    before = F.coalesce(
-        F.sum("total_retail_sales").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    share = F.when(F.col("_all") > 0, safe_ratio(before, F.col("_all")))
+    placed = global_positions(_supplier_totals(df), "total_retail_sales", "supplier")
+    # The grand total comes from the placed rows (stored once), not the feed.
+    grand = placed.agg(F.sum("total_retail_sales").alias("_all"))
+    share = F.when(F.col("_all") > 0, safe_ratio(F.col("_before"), F.col("_all")))
     a_cut, b_cut = cuts
     tier = F.when(share < a_cut, "A").when(share < b_cut, "B").when(share.isNotNull(), "C")
     return (
-        attach_totals(t, grand)
+        attach_totals(placed, grand)
         .withColumn("share_before", share)
         .withColumn("tier", tier)
         .select("supplier", "total_retail_sales", "share_before", "tier")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions.stats import exact_mean, nonneg_zero, pearson, safe_ratio, slope_and_r2, total
-from caskflow.operators._common import attach_totals, dated, top_k, with_keys
+from caskflow.operators._common import attach_totals, dated, global_positions, top_k, with_keys
 from caskflow.schema import GAP_TYPE, TOTAL_TYPE
 
 
@@ -114,20 +114,22 @@ def seasonal_trend_by_type(df: DataFrame) -> DataFrame:
 def supplier_comparison(df: DataFrame) -> DataFrame:
     """Per supplier: total, rank (ties share, gaps follow), gaps to leader and mean.
 
-    The rank needs one global order, so it runs over one row per supplier.
+    The rank is computed over value ranges of the supplier totals in
+    separate tasks (:func:`caskflow.operators._common.global_positions`).
     """
     totals = (
         with_keys(df, ["supplier"]).groupBy("supplier").agg(_tot("retail_sales", "total_retail_sales"))
     )
-    stats = totals.agg(
+    ranked = global_positions(totals, "total_retail_sales", "supplier")
+    # Leader and mean come from the ranked rows (stored once), not the feed.
+    stats = ranked.agg(
         F.max("total_retail_sales").alias("_leader"),
         F.try_divide(F.sum("total_retail_sales").cast("double"), F.count(F.lit(1))).alias("_mean"),
     )
-    w = Window.orderBy(F.col("total_retail_sales").desc())
-    return attach_totals(totals, stats).select(
+    return attach_totals(ranked, stats).select(
         "supplier",
         "total_retail_sales",
-        F.rank().over(w).cast("bigint").alias("sales_rank"),
+        F.col("_rank").alias("sales_rank"),
         (F.col("_leader") - F.col("total_retail_sales")).cast(GAP_TYPE).alias("gap_to_leader"),
         (F.col("total_retail_sales").cast("double") - F.col("_mean")).alias("gap_to_mean"),
     )

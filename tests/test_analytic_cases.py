@@ -155,3 +155,22 @@ def test_bucketed_exact_quartiles_on_a_hot_group(spark, buckets):
         want = np.percentile(values, [25, 50, 75])
         assert (got[name]["q1"], got[name]["median"], got[name]["q3"]) == pytest.approx(tuple(want))
         assert got[name]["n"] == len(values)
+
+
+@pytest.mark.parametrize("ranges", [2, 3, 64])
+def test_global_positions_match_a_single_sort(spark, ranges):
+    import random
+
+    from caskflow.operators._common import global_positions
+
+    rnd = random.Random(ranges)
+    rows = [(f"s{i:03d}", Decimal(rnd.choice([-5, 0, 0, 3, 3, 3, 7, 10, 10, 250])).quantize(Decimal("0.01")))
+            for i in range(120)]
+    df = spark.createDataFrame(rows, "supplier string, total decimal(28,2)")
+    got = {r["supplier"]: (r["_rank"], r["_before"]) for r in global_positions(df, "total", "supplier", ranges).collect()}
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    before = Decimal(0)
+    for supplier, total in ordered:
+        rank = 1 + sum(1 for _, t in rows if t > total)
+        assert got[supplier] == (rank, before)
+        before += total

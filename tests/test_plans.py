@@ -74,7 +74,12 @@ def _analytic_jobs():
     return sorted(set(available_jobs()) - MULTI_PASS - WRITING)
 
 
+# Jobs whose single feed scan happens while storing supplier totals (for the
+# spread-out global order); their final plan reads only the stored rows.
+STORED_FIRST = {"supplier_comparison", "supplier_abc_tiers"}
+
+
 @pytest.mark.parametrize("name", _analytic_jobs())
 def test_analytic_job_scans_the_feed_once(spark, sf0001, name):
     plan = _final_plan(getattr(jobs, name)(spark, sf0001))
-    assert plan.count("FileScan parquet") == 1
+    assert plan.count("FileScan parquet") == (0 if name in STORED_FIRST else 1)
