@@ -54,10 +54,12 @@ def top_supplier_per_month(df: DataFrame, year: int | None = None, month: int |
     monthly = _monthly(src, ["supplier"], ["retail_sales"]).withColumnRenamed(
         "retail_sales", "total_retail_sales"
     )
-    w = Window.partitionBy("year", "month")
+    # rank() == 1 keeps every supplier tied at the top, and is planned as a
+    # window group limit: each task forwards only its best suppliers per month.
+    w = Window.partitionBy("year", "month").orderBy(F.col("total_retail_sales").desc())
     return (
-        monthly.withColumn("_best", F.max("total_retail_sales").over(w))
-        .filter(F.col("total_retail_sales") == F.col("_best"))
+        monthly.withColumn("_rank", F.rank().over(w))
+        .filter(F.col("_rank") == 1)
         .select("year", "month", "supplier", "total_retail_sales")
     )
 
