@@ -94,3 +94,46 @@ def test_operators_accept_double_measures(spark, sf0001):
     for op in (summaries.summary_bundle, questions.sales_distribution, questions.warehouse_retail_lag_correlation,
                insights.supplier_abc_tiers, insights.negative_value_audit):
         assert op(df).count() > 0
+
+
+def _python_int_part(s):
+    """Brute-force reading of the year/month rule."""
+    import re
+
+    if s is None:
+        return None
+    m = re.fullmatch(r"([+-]?[0-9]+)(\.[0-9]*)?", s.strip(" "))
+    if not m:
+        return None
+    v = int(m.group(1))
+    return v if -(2**31) <= v < 2**31 else None
+
+
+def _python_measure(s):
+    """Brute-force reading of the measure rule: decimal numeral, half-up to cents."""
+    import re
+    from decimal import ROUND_HALF_UP
+
+    if s is None:
+        return None
+    t = s.strip(" \t\n\r\f\v")
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t):
+        return None
+    v = Decimal(t).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    return v if abs(v) < Decimal(10) ** 16 else None
+
+
+def test_casts_match_a_brute_force_reading(spark):
+    import random
+
+    from caskflow.functions.casts import int_part, measure_value
+
+    rnd = random.Random(7)
+    alphabet = "0123456789" * 3 + "+-.. \t,ae"
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 9))) for _ in range(3000)]
+    texts += ["2019.0", " 2019", "2019\t", "13", "0.335", "-0.335", "99999999999999999.99", "1,204.50", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", int_part("t").alias("i"), measure_value("t").alias("m")).collect()
+    for r in got:
+        assert r["i"] == _python_int_part(r["t"]), r["t"]
+        assert r["m"] == _python_measure(r["t"]), r["t"]
