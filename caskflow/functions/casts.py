@@ -15,8 +15,9 @@ from caskflow.schema import MEASURE_TYPE
 INT_PART_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
 # A plain decimal numeral: sign, digits, optional dot and digits.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
-# White space at either end of a measure.
-END_SPACE_PATTERN = r"^\s+|\s+$"
+# White space stripped from either end of a measure: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+END_SPACE_CHARS = " \t\n\x0b\f\r"
 
 
 def _col(c) -> Column:
@@ -39,7 +40,7 @@ def measure_value(c, measure_type: str = MEASURE_TYPE) -> Column:
     End white space is removed first; words, thousand separators and
     values too large for the type give NULL.
     """
-    text = F.regexp_replace(_col(c), END_SPACE_PATTERN, "")
+    text = F.btrim(_col(c), F.lit(END_SPACE_CHARS))
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(measure_type))
 
 
