@@ -275,6 +275,11 @@ def supplier_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return questions.supplier_monthly_trend(sales(spark, tables_dir))
 
 
+def supplier_yearly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier and year: retail sales and growth over exactly the year before."""
+    return questions.supplier_yearly_growth(sales(spark, tables_dir))
+
+
 def item_seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item code and calendar month: retail sales and share of the item's total."""
     return questions.item_seasonal_profile(sales(spark, tables_dir))

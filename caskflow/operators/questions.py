@@ -434,6 +434,25 @@ def supplier_monthly_trend(df: DataFrame) -> DataFrame:
     )
 
 
+def supplier_yearly_growth(df: DataFrame) -> DataFrame:
+    """Per supplier and year: retail sales and growth over exactly the year before.
+
+    Growth is ``(sales - prior) / abs(prior)`` with the prior taken from the
+    previous calendar year only (a one-year range frame), NULL when that
+    year has no rows or sums to 0.  Windows run over one row per supplier
+    and year.
+    """
+    per_year = with_keys(dated(df), ["supplier"]).groupBy("supplier", "year").agg(_tot("retail_sales"))
+    prior = F.max("retail_sales").over(Window.partitionBy("supplier").orderBy("year").rangeBetween(-1, -1))
+    return per_year.select(
+        "supplier",
+        "year",
+        "retail_sales",
+        prior.alias("prior_year_retail_sales"),
+        _growth(F.col("retail_sales"), prior).alias("yoy_growth"),
+    )
+
+
 def item_seasonal_profile(df: DataFrame) -> DataFrame:
     """Per item code and calendar month: retail sales and share of the item's total."""
     per_month = (

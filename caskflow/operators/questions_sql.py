@@ -248,3 +248,9 @@ FROM (SELECT item_type, supplier, CAST(count(*) AS BIGINT) AS n, min(retail_sale
              list_sort(list(CAST(retail_sales AS DOUBLE))) AS l
       FROM c WHERE item_type IS NOT NULL AND supplier IS NOT NULL AND retail_sales IS NOT NULL
       GROUP BY item_type, supplier)"""
+
+SUPPLIER_YEARLY_GROWTH_SQL = SALES_CTES + f"""
+, y AS (SELECT supplier, year, {_sum('retail_sales')} AS r FROM v WHERE supplier IS NOT NULL GROUP BY supplier, year)
+SELECT y.supplier, y.year, y.r AS retail_sales, b.r AS prior_year_retail_sales,
+       CASE WHEN b.r <> 0 THEN CAST(y.r - b.r AS DOUBLE) / CAST(abs(b.r) AS DOUBLE) + 0.0 END AS yoy_growth
+FROM y LEFT JOIN y b ON b.supplier = y.supplier AND b.year = y.year - 1"""

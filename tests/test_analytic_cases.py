@@ -174,3 +174,11 @@ def test_global_positions_match_a_single_sort(spark, ranges):
         rank = 1 + sum(1 for _, t in rows if t > total)
         assert got[supplier] == (rank, before)
         before += total
+
+
+def test_supplier_yearly_growth_skips_missing_years(spark):
+    rows = [(2017, 1, "s", "a", "d", "wine", 10, 0, 0), (2018, 5, "s", "a", "d", "wine", 15, 0, 0),
+            (2020, 2, "s", "a", "d", "wine", 30, 0, 0), (2019, 3, "z", "a", "d", "wine", 0, 0, 0),
+            (2020, 3, "z", "a", "d", "wine", 4, 0, 0)]
+    got = {(r["supplier"], r["year"]): r["yoy_growth"] for r in questions.supplier_yearly_growth(_sales(spark, rows)).collect()}
+    assert got == {("s", 2017): None, ("s", 2018): 0.5, ("s", 2020): None, ("z", 2019): None, ("z", 2020): None}
