@@ -17,6 +17,7 @@ Layout:
 * ``caskflow.plans``       -- batch jobs and the prompt/report flow.
 * ``caskflow.streaming``   -- incremental ingestion of new feed files.
 * ``caskflow.jobs``        -- ready-to-run jobs over a folder of tables.
+* ``python -m caskflow``   -- run any job from the command line.
 """
 
 __version__ = "0.1.0"
