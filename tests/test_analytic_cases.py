@@ -182,3 +182,11 @@ def test_supplier_yearly_growth_skips_missing_years(spark):
             (2020, 3, "z", "a", "d", "wine", 4, 0, 0)]
     got = {(r["supplier"], r["year"]): r["yoy_growth"] for r in questions.supplier_yearly_growth(_sales(spark, rows)).collect()}
     assert got == {("s", 2017): None, ("s", 2018): 0.5, ("s", 2020): None, ("z", 2019): None, ("z", 2020): None}
+
+
+def test_trailing_mean_does_not_reach_past_a_gap(spark):
+    rows = [(2019, 1, "s", "a", "d", "wine", 10, 0, 0), (2019, 2, "s", "a", "d", "wine", 20, 0, 0),
+            (2019, 4, "s", "a", "d", "wine", 30, 0, 0), (2020, 1, "s", "a", "d", "wine", 5, 0, 0)]
+    got = {(r["year"], r["month"]): (float(r["ytd_retail_sales"]), r["trailing_avg"])
+           for r in questions.retail_trend(_sales(spark, rows)).collect()}
+    assert got == {(2019, 1): (10.0, 10.0), (2019, 2): (30.0, 15.0), (2019, 4): (60.0, 25.0), (2020, 1): (5.0, 5.0)}
