@@ -59,3 +59,21 @@ def test_accepted_plus_rejected_equals_records(spark, sf001, scratch_dir):
     rejected = loaded.filter(F.col("bad_record").isNotNull()).count()
     assert accepted + rejected == csv_io.csv_scan_quoted(spark, raw).count()
     assert rejected > 0
+
+
+def test_seasonal_indexes_average_one(spark, sf001):
+    idx = jobs.seasonal_index_by_type(spark, sf001).groupBy("item_type").agg(F.avg("seasonal_index").alias("m"))
+    means = [r["m"] for r in idx.collect() if r["m"] is not None]
+    assert means and all(m == pytest.approx(1.0) for m in means)
+
+
+def test_rollup_subtotals_equal_their_months(spark, sf001):
+    rows = jobs.volume_by_month_and_year(spark, sf001).collect()
+    months = [r for r in rows if r["level"] == 0]
+    years = {r["year"]: r for r in rows if r["level"] == 1}
+    total = [r for r in rows if r["level"] == 3]
+    assert len(total) == 1
+    for y, sub in years.items():
+        assert sub["retail_sales"] == sum(r["retail_sales"] for r in months if r["year"] == y)
+        assert sub["warehouse_sales"] == sum(r["warehouse_sales"] for r in months if r["year"] == y)
+    assert total[0]["retail_sales"] == sum(r["retail_sales"] for r in months)
