@@ -196,9 +196,9 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     spread = located.groupBy("key").agg(F.collect_set("block").alias("blocks")).where("size(blocks) > 1")
     across = (
         located.join(spread, "key")
-        .select("doc_id", "copies", "block", F.explode("blocks").alias("other"))
-        .where("block <> other")
-        .distinct()
+        .groupBy("doc_id", "copies", "block")
+        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+        .select("doc_id", "copies", "block", F.explode(F.array_remove("blocks", F.col("block"))).alias("other"))
     )
     tasks = placed.withColumn("other", F.col("block")).union(across).select(
         "doc_id", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
