@@ -4,7 +4,7 @@ Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 They miss forms such as a number repeated later without its country code.  A
 conditional random field therefore labels every token that holds a digit or an
 ``@``.  Neighbouring tokens share a potential, and so do distant tokens with
-the same digits or address; loopy message passing makes their labels agree
+the same last digits or address; loopy message passing makes their labels agree
 within a document.  Tokens inside pattern matches are fixed to their kind.
 """
 
@@ -38,6 +38,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 ROUNDS = 6
 CERTAIN = 0.9
 FEWEST_DIGITS = 5
+# Numbers that end alike are similar: one can lack the country or area code.
+ENDING = 7
 SMOOTHING = 0.5
 FIXED = 20.0
 
@@ -91,7 +93,7 @@ def read_tokens(text: str, known: list[Span]) -> Tokens:
     A token's shape is its number of digits (in steps) and its marks, without
     the plus sign that the phone pattern asks for.  ``near`` links tokens with
     nothing but white space between them, ``far`` each token to the last one
-    with the same content.
+    with the same address or the same last digits.
     """
     spans, shapes, labels, near, far = [], [], [], [], []
     last: dict[str, int] = {}
@@ -113,7 +115,7 @@ def read_tokens(text: str, known: list[Span]) -> Tokens:
         here = len(spans) - 1
         if here and not text[previous : match.start()].strip():
             near.append((here - 1, here))
-        key = word.lower() if "@" in word else digits if len(digits) >= FEWEST_DIGITS else ""
+        key = word.lower() if "@" in word else digits[-ENDING:] if len(digits) >= FEWEST_DIGITS else ""
         if key:
             if key in last:
                 far.append((last[key], here))
