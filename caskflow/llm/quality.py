@@ -29,7 +29,8 @@ ROUNDS = 4
 SURE = 0.95
 ACCEPT = 0.5
 
-MARKS = ".,;:!?|*#$%&@/\\<>{}[]()=_+-'\"~^`"
+# Marks that are told apart from other punctuation, in groups that count as one class each.
+MARKS = (".", ",", ":;", "!", "?", "|", "*#$%&@^~`", "+=<>/\\_", "-", "'\"", "()[]{}")
 CLASSES = 7 + len(MARKS)
 TEXT_FEATURES = CLASSES * CLASSES + 3
 SOURCES, LANGUAGES, LENGTHS = 64, 32, 24
@@ -38,13 +39,14 @@ PAGE_FEATURES = SOURCES + LANGUAGES + LENGTHS
 
 @lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
-    """For every code point its class: lower or upper case, digit, space, line end, other mark, other, or one of MARKS."""
+    """For every code point its class: lower or upper case, digit, space, line end, other mark, other, or a group of MARKS."""
     table = np.full(0x110000, 6, dtype=np.int16)
     for c in range(0x110000):
         kind = unicodedata.category(chr(c))
         table[c] = 0 if kind in ("Ll", "Lo", "Lm") else 1 if kind in ("Lu", "Lt") else 2 if kind[0] == "N" else 3 if kind == "Zs" else 5 if kind[0] in "PS" else 6
     table[ord("\n")] = table[ord("\r")] = 4
-    table[[ord(mark) for mark in MARKS]] = np.arange(7, CLASSES)
+    for group, marks in enumerate(MARKS, 7):
+        table[[ord(mark) for mark in marks]] = group
     table[[ord(c) for c in string.whitespace if c not in "\r\n"]] = 3
     return table
 
