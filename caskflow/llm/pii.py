@@ -41,6 +41,8 @@ FEWEST_DIGITS = 5
 # Numbers that end alike are similar: one can lack the country or area code.
 ENDING = 7
 SMOOTHING = 0.5
+# Least log potential for equal labels of distant similar tokens, which are rare in small corpora.
+AGREEMENT = 7.0
 FIXED = 20.0
 
 
@@ -145,10 +147,12 @@ def learn_potentials(docs: DataFrame) -> Potentials:
             for text in batch["text"]:
                 if text and ANY.search(text):
                     tokens = read_tokens(text, find_by_pattern(text))
+                    # Whether a token without a pattern is personal data is open if a similar one has a pattern.
+                    unsure = {k for pair in tokens.far for k in pair if tokens.labels[k] < 0 <= max(tokens.labels[i] for i in pair)}
                     labels = [NONE if label < 0 else label for label in tokens.labels]
-                    found.update(("shape", shape, label, 0) for shape, label in zip(tokens.shapes, labels, strict=True))
-                    found.update(("near", "", labels[i], labels[j]) for i, j in tokens.near)
-                    found.update(("far", "", labels[i], labels[j]) for i, j in tokens.far)
+                    found.update(("shape", shape, labels[k], 0) for k, shape in enumerate(tokens.shapes) if k not in unsure)
+                    found.update(("near", "", labels[i], labels[j]) for i, j in tokens.near if not unsure & {i, j})
+                    found.update(("far", "", labels[i], labels[j]) for i, j in tokens.far if not unsure & {i, j})
         yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["factor", "shape", "a", "b", "n"])
 
     schema = "factor string, shape string, a int, b int, n bigint"
@@ -166,8 +170,7 @@ def learn_potentials(docs: DataFrame) -> Potentials:
         share = table / table.sum()
         return np.log(share / (share.sum(axis=1, keepdims=True) * share.sum(axis=0)))
 
-    # Equal content is the stronger evidence: at least as strong as the patterns' own agreement.
-    far = np.maximum(ratio(pairs["far"]), np.where(np.eye(NONE + 1, dtype=bool), 3.0, -np.inf))
+    far = np.maximum(ratio(pairs["far"]), np.where(np.eye(NONE + 1, dtype=bool), AGREEMENT, -np.inf))
     return Potentials({s: np.log(n / n.sum()) for s, n in shapes.items()}, ratio(pairs["near"]), far)
 
 
