@@ -2,10 +2,10 @@
 
 The feed is read as a Structured Streaming source of records (feed-table
 Parquet files, or raw CSV files landing in a folder).  Each micro-batch
-finds the feed files ``(file_name, delivered_at)`` it contains, drops file
-names that were ingested before (a resend under a known name is skipped,
-even if its content changed), keeps the first delivery of each new name,
-cleans those records and appends them.
+finds the feed files ``(file_name, delivered_at)`` it contains, keeps the first
+delivery of each name, cleans those records and appends them.  Further parts
+of that delivery are appended when they arrive; a resend under a known name
+has another delivery time and is skipped, even if its content changed.
 
 Exactly-once: the stream's checkpoint records which source files each
 batch covered, and every batch writes its rows and its ledger of ingested
@@ -19,11 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskflow.operators._common import join_small
 from caskflow.operators.cleaning import clean_sales
 from caskflow.schema import FEED_FILE_KEY, FEED_SCHEMA, MEASURE_TYPE, RAW_FIELDS, RAW_SCHEMA, clean_schema
 from caskflow.sources.csv_io import READ_OPTIONS
-from caskflow.sources.feed import MAX_BROADCAST_FILES
 
 BATCH_COL = "_batch_id"
 
@@ -75,17 +73,25 @@ def _ingest_batch(table_path: str, ledger_path: str, measure_type: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         files = batch.select(*FEED_FILE_KEY).distinct()
-        first = files.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
         ledger = _read_or_none(spark, ledger_path)
-        if ledger is not None:
-            earlier = ledger.filter(F.col(BATCH_COL) < batch_id).select("file_name")
-            first = first.join(earlier, "file_name", "left_anti")
+        if ledger is None:
+            known = files.select("file_name", F.col("delivered_at").alias("_first")).limit(0)
+        else:
+            known = ledger.filter(F.col(BATCH_COL) < batch_id).groupBy("file_name").agg(F.min("delivered_at").alias("_first"))
+        # A delivery can be spread over several batches: its later parts carry
+        # the delivery time that the ledger has for the name, a resend another.
+        first = files.groupBy("file_name").agg(F.min("delivered_at").alias("_earliest"))
+        new = (
+            files.join(first, "file_name")
+            .join(known, "file_name", "left")
+            .filter(F.col("delivered_at") == F.coalesce("_first", "_earliest"))
+            .select(*FEED_FILE_KEY)
+        )
         # The new-file list is small (files, not records) and written first;
-        # the records are kept with a semi-join against the stored list,
-        # broadcast after a size check so a large file is never shuffled
-        # into one task.
+        # the records are kept with a semi-join against the stored list, whose
+        # size Spark knows from its files.
         (
-            first.withColumn(BATCH_COL, F.lit(batch_id))
+            new.withColumn(BATCH_COL, F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COL)
@@ -95,7 +101,7 @@ def _ingest_batch(table_path: str, ledger_path: str, measure_type: str):
         if stored is None:
             return  # no file has arrived yet
         new_files = stored.filter(F.col(BATCH_COL) == batch_id).select(*FEED_FILE_KEY)
-        rows = join_small(batch, new_files, FEED_FILE_KEY, "left_semi", MAX_BROADCAST_FILES).select(*RAW_FIELDS)
+        rows = batch.join(new_files, FEED_FILE_KEY, "left_semi").select(*RAW_FIELDS)
         (
             clean_sales(rows, measure_type)
             .withColumn(BATCH_COL, F.lit(batch_id))

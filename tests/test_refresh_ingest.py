@@ -139,3 +139,15 @@ def test_continuous_ingest_picks_up_files(spark, scratch_dir):
         assert ingest.ingested_table(spark, table).count() == 2
     finally:
         query.stop()
+
+
+def test_a_delivery_spread_over_batches_arrives_whole_and_a_resend_is_skipped(spark, sf0001, scratch_dir):
+    feed = spark.read.parquet(f"{sf0001}/sales_feed.parquet")
+    name = feed.groupBy("file_name").count().orderBy(F.desc("count")).first()["file_name"]
+    one = first_deliveries(feed.filter(F.col("file_name") == name)).cache()
+    landing, table, checkpoint = (f"{scratch_dir}/{n}" for n in ("parts", "parts_table", "parts_checkpoint"))
+    resend = one.withColumn("delivered_at", F.expr("delivered_at + interval 1 day"))
+    for part in (one.filter("line_no % 2 = 0"), one.filter("line_no % 2 = 1"), resend):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        got = ingest.ingest_new_files(spark, ingest.feed_record_stream(spark, landing), table, checkpoint)
+    assert normalise(got.collect()) == normalise(clean_sales(raw_records(one)).collect())
