@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from caskflow.schema import MEASURE_TYPE
 
 # An integer, optionally followed by a dot and a fraction that is dropped.
-INT_PART_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INT_PART_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # A plain decimal numeral: sign, digits, optional dot and digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # White space stripped from either end of a measure: space, tab, line feed,
 # vertical tab, form feed, carriage return.
 END_SPACE_CHARS = " \t\n\x0b\f\r"

@@ -90,10 +90,10 @@ def csv_sink_gzip(df: DataFrame, path: str, pad_month: bool = True) -> None:
     """Replace ``path`` with load-ready gzip CSV: header, quotes only where needed.
 
     Fields holding the separator, a quote or a line break are quoted, with
-    quotes doubled; no row-number column is added.
+    quotes doubled; blank text is written as nothing; no row-number column is added.
     """
     out = _padded_month(df) if pad_month else df
-    out.write.options(**WRITE_OPTIONS).option("compression", "gzip").mode("overwrite").csv(path)
+    out.write.options(**WRITE_OPTIONS).option("compression", "gzip").option("emptyValue", "").mode("overwrite").csv(path)
 
 
 def bulk_load_csv(
@@ -121,9 +121,10 @@ def table_scan(spark: SparkSession, table_path: str, schema: T.StructType = CLEA
 # fails) instead of being taken as NULL.
 _NEVER_DATE = "'\u0001\u0002'yyyy"
 _NEVER_NULL = "\u0001\u0002null"
-# A quoted field, with doubled quotes inside it.  Written unrolled with
+# A quoted field, with doubled quotes inside it; a quote later in a field is
+# an ordinary character.  Written unrolled with
 # possessive quantifiers so that long fields do not recurse per character.
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _records_with_text(spark: SparkSession, path: str, with_source: str | None = None) -> DataFrame:
@@ -161,7 +162,7 @@ def _records_with_text(spark: SparkSession, path: str, with_source: str | None =
 
 
 def _field_count(record: Column) -> Column:
-    unquoted = F.regexp_replace(record, _QUOTED_FIELD, "")
+    unquoted = F.regexp_replace(record, _QUOTED_FIELD, "$1")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
@@ -170,11 +171,11 @@ def _typed(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
     text = F.trim(field)
     empty = field.isNull() | (field == "")
     if isinstance(dtype, T.IntegerType):
-        value = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+        value = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
     elif isinstance(dtype, T.DecimalType):
         value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(dtype.simpleString()))
     elif isinstance(dtype, T.DateType):
-        value = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+        value = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
     else:
         return F.when(~empty, field), F.lit(True)
     return F.when(~empty, value), empty | value.isNotNull()

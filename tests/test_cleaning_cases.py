@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from caskflow.functions import casts
 from caskflow.operators import cleaning
 from caskflow.schema import RAW_FIELDS
 
@@ -137,3 +138,8 @@ def test_casts_match_a_brute_force_reading(spark):
     for r in got:
         assert r["i"] == _python_int_part(r["t"]), r["t"]
         assert r["m"] == _python_measure(r["t"]), r["t"]
+
+
+def test_a_trailing_line_break_is_not_part_of_a_period(spark):
+    row = spark.sql("select '2019\n' as a, '2019.0\n' as b, '2019.0' as c").select(*[casts.int_part(c).alias(c) for c in "abc"]).first()
+    assert tuple(row) == (None, None, 2019)

@@ -10,6 +10,7 @@ import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caskflow.operators import cleaning
 from caskflow.plans import batch
@@ -235,3 +236,25 @@ def test_compacted_sink_fills_every_file_from_small_partitions(spark, scratch_di
         csv_io.csv_sink_compacted(df, out, num_files=n, pad_month=False)
         assert len(glob.glob(f"{out}/*.csv")) == want
         assert sorted(r["x"] for r in spark.read.option("header", True).csv(out).collect()) == ["0", "1", "2", "3", "4"]
+
+
+def test_quotes_inside_a_field_do_not_hide_its_commas(spark, scratch_dir):
+    line = '2019,1,acme 12" co,1,pipe 9" x,wine,1,2,3'
+    _write(f"{scratch_dir}/inches/x.csv", f"a,b,c,d,e,f,g,h,i\n{line}\n")
+    schema = T._parse_datatype_string("a INT, b INT, c STRING, d STRING, e STRING, f STRING, g INT, h INT, i INT")
+    row = csv_io.load_skip_bad_rows(spark, f"{scratch_dir}/inches", schema).first()
+    assert row["bad_record"] is None and (row["c"], row["e"], row["i"]) == ('acme 12" co', 'pipe 9" x', 3)
+
+
+def test_gzip_sink_writes_blank_text_as_nothing(spark, scratch_dir):
+    csv_io.csv_sink_gzip(spark.createDataFrame([("a", "", None, " b")], "w string, x string, y string, z string"), f"{scratch_dir}/blank")
+    text = gzip.open(glob.glob(f"{scratch_dir}/blank/*.csv.gz")[0], "rt").read()
+    assert text == "w,x,y,z\na,,, b\n"
+
+
+def test_repeated_load_of_the_same_records_adds_nothing(spark, scratch_dir):
+    _write(f"{scratch_dir}/raw2/a.csv", DIRTY_CSV)
+    batch.preprocess_raw_feed(spark, f"{scratch_dir}/raw2", f"{scratch_dir}/done")
+    paths = (f"{scratch_dir}/done", f"{scratch_dir}/stage2", f"{scratch_dir}/table2")
+    first = normalise(batch.load_processed_to_table(spark, *paths).collect())
+    assert normalise(batch.load_processed_to_table(spark, *paths).collect()) == first != []
