@@ -31,6 +31,11 @@ def safe_ratio(num, den) -> Column:
     return nonneg_zero(F.try_divide(_col(num).cast("double"), _col(den).cast("double")))
 
 
+def exact(number: float, dtype: str = "decimal(9,6)") -> Column:
+    """A limit such as 0.001 as the decimal that it is written as, for comparing with exact sums."""
+    return F.lit(str(number)).cast(dtype)
+
+
 def exact_mean(c) -> Column:
     """Mean of the non-NULL values: exact sum over count, as DOUBLE."""
     return F.try_divide(F.sum(_col(c)).cast("double"), F.count(_col(c)))

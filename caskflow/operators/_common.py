@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions.casts import month_index
-from caskflow.session import materialize
+from caskflow.session import materialize, work_dir
 
 
 def with_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,16 +56,16 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:
-    """Join ``big`` with a side expected to be small, broadcasting it only if it is.
+def join_small(big: DataFrame, small: DataFrame, on, how: str) -> DataFrame:
+    """Join ``big`` with a side expected to be small.
 
     The small side is computed once into the shared checkpoint folder and
-    counted; up to ``max_rows`` rows it is broadcast, so ``big`` is not
-    shuffled.  Beyond that the join falls back to a shuffled join.
+    read back, so Spark knows its size in bytes: below the session's
+    broadcast limit ``big`` stays where it is, beyond it both are shuffled.
     """
-    small = materialize(small)
-    side = F.broadcast(small) if small.count() <= max_rows else small
-    return big.join(side, on, how)
+    path = f"{work_dir(big.sparkSession, 'join')}/side"
+    small.write.parquet(path)
+    return big.join(big.sparkSession.read.schema(small.schema).parquet(path), on, how)
 
 
 def global_positions(df: DataFrame, value: str, tie: str, ranges: int = 64) -> DataFrame:
@@ -73,19 +73,18 @@ def global_positions(df: DataFrame, value: str, tie: str, ranges: int = 64) -> D
 
     Adds ``_rank`` (``rank()``: equal values share a rank, gaps follow) and
     ``_before`` (the sum of ``value`` over the rows strictly earlier in the
-    order).  Rather than moving every row to one task, a quantile sketch of
-    ``value`` cuts the rows into about ``ranges`` value ranges (equal values
-    always share one); each range is ordered in its own task, and the counts
-    and sums of the earlier ranges (one row per range) are added.  The range
-    assignment is written once to the checkpoint folder, so every step sees
-    the same ranges.
+    order).  ``tie`` must be unique.  A sample of at most 16 rows per range
+    gives the cuts, on value and tie together, so that many rows of equal
+    value are spread as well.  Each range is ordered in its own task, and the
+    counts and sums of the earlier ranges (one row per range) are added.
     """
-    cuts = [i / ranges for i in range(1, ranges)]
-    bounds = df.agg(F.percentile_approx(F.col(value).cast("double"), cuts, 10 * ranges).alias("_bounds"))
-    higher = F.filter("_bounds", lambda x: x > F.col(value).cast("double"))
-    assigned = materialize(
-        attach_totals(df, bounds).withColumn("_b", F.coalesce(F.size(higher), F.lit(0))).drop("_bounds")
+    place = F.struct((-F.col(value)).alias("v"), F.col(tie).alias("t"))
+    sample = df.select(place.alias("s")).orderBy(F.xxhash64("s")).limit(16 * ranges)
+    cuts = sample.agg(F.array_sort(F.collect_list("s")).alias("_cuts")).select(
+        F.filter("_cuts", lambda x, i: i % 16 == 15).alias("_cuts")
     )
+    earlier_cuts = F.filter("_cuts", lambda x: x < place)
+    assigned = materialize(attach_totals(df, cuts).withColumn("_b", F.size(earlier_cuts)).drop("_cuts"))
     per_range = assigned.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
@@ -95,10 +94,12 @@ def global_positions(df: DataFrame, value: str, tie: str, ranges: int = 64) -> D
     )
     in_range = Window.partitionBy("_b").orderBy(F.col(value).desc(), F.col(tie).asc())
     local_before = F.coalesce(F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    local_rank = F.rank().over(Window.partitionBy("_b").orderBy(F.col(value).desc()))
-    return (
+    placed = materialize(
         assigned.join(F.broadcast(offsets), "_b")
-        .withColumn("_rank", (F.col("_n0") + local_rank).cast("bigint"))
+        .withColumn("_place", (F.col("_n0") + F.row_number().over(in_range)).cast("bigint"))
         .withColumn("_before", F.col("_s0") + local_before)
         .drop("_b", "_n0", "_s0")
     )
+    # Equal values share the place of the first of them.
+    ranks = placed.groupBy(value).agg(F.min("_place").alias("_rank"))
+    return placed.drop("_place").join(ranks, value)

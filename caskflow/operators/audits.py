@@ -39,10 +39,6 @@ def feed_quality_audit(feed: DataFrame, measure_type: str = MEASURE_TYPE) -> Dat
     )
 
 
-# Largest number of candidate record hashes joined by broadcast.
-MAX_BROADCAST_CANDIDATES = 5_000_000
-
-
 def duplicate_feed_records(feed: DataFrame) -> DataFrame:
     """Raw records whose nine fields repeat exactly, with copy and file counts.
 
@@ -58,7 +54,7 @@ def duplicate_feed_records(feed: DataFrame) -> DataFrame:
     candidates = (
         hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= 2).select("_h")
     )
-    records = join_small(hashed, candidates, "_h", "left_semi", MAX_BROADCAST_CANDIDATES)
+    records = join_small(hashed, candidates, "_h", "left_semi")
     per_file = records.groupBy(*RAW_FIELDS, *FEED_FILE_KEY).agg(F.count(F.lit(1)).alias("c"))
     return (
         per_file.groupBy(*RAW_FIELDS)

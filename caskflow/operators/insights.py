@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskflow.functions.stats import safe_ratio, total
+from caskflow.functions.stats import exact, safe_ratio, total
 from caskflow.operators._common import attach_totals, dated, global_positions, top_k, with_keys
 from caskflow.schema import MEASURES, TOTAL_TYPE
 
@@ -147,11 +147,15 @@ def channel_mix(df: DataFrame) -> DataFrame:
         .agg(_tot("retail_sales"), _tot("warehouse_sales"))
         .withColumn("retail_share", safe_ratio("retail_sales", F.col("retail_sales") + F.col("warehouse_sales")))
     )
-    share = F.col("retail_share")
+    retail, warehouse = F.col("retail_sales"), F.col("warehouse_sales")
+    # With positive retail sales the share is negative if the sum is; else its
+    # limits of 2/3 and 1/3 mean twice the other channel's sales.
     channel = (
-        F.when(F.col("retail_sales") <= 0, "no-retail")
-        .when(share >= F.lit(2.0) / 3, "retail-led")
-        .when(share <= F.lit(1.0) / 3, "warehouse-led")
+        F.when(retail <= 0, "no-retail")
+        .when(retail + warehouse == 0, "balanced")
+        .when(retail + warehouse < 0, "warehouse-led")
+        .when(retail >= 2 * warehouse, "retail-led")
+        .when(2 * retail <= warehouse, "warehouse-led")
         .otherwise("balanced")
     )
     return t.withColumn("channel", channel)
@@ -195,7 +199,10 @@ def low_volume_suppliers(df: DataFrame, max_share: float = 0.001) -> DataFrame:
     return (
         attach_totals(t, grand)
         .withColumn("share", safe_ratio("total_retail_sales", "_all"))
-        .filter(F.col("share") < max_share)
+        .filter(
+            F.when(F.col("_all") > 0, F.col("total_retail_sales") < exact(max_share) * F.col("_all").cast(TOTAL_TYPE))
+            .when(F.col("_all") < 0, F.col("total_retail_sales") > exact(max_share) * F.col("_all").cast(TOTAL_TYPE))
+        )
         .select("supplier", "total_retail_sales", "share")
     )
 
@@ -238,7 +245,11 @@ def supplier_abc_tiers(df: DataFrame, cuts: Sequence[float] = (0.80, 0.95)) -> D
     grand = placed.agg(F.sum("total_retail_sales").alias("_all"))
     share = F.when(F.col("_all") > 0, safe_ratio(F.col("_before"), F.col("_all")))
     a_cut, b_cut = cuts
-    tier = F.when(share < a_cut, "A").when(share < b_cut, "B").when(share.isNotNull(), "C")
+    before, everything = F.col("_before").cast(TOTAL_TYPE), F.col("_all").cast(TOTAL_TYPE)
+    tier = F.when(
+        everything > 0,
+        F.when(before < exact(a_cut) * everything, "A").when(before < exact(b_cut) * everything, "B").otherwise("C"),
+    )
     return (
         attach_totals(placed, grand)
         .withColumn("share_before", share)

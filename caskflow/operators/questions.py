@@ -10,12 +10,15 @@ frames and joins on ``p``, never with ``lag``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskflow.functions.stats import exact_mean, nonneg_zero, pearson, safe_ratio, slope_and_r2, total
+from caskflow.functions.stats import exact, exact_mean, nonneg_zero, pearson, safe_ratio, slope_and_r2, total
 from caskflow.operators._common import attach_totals, dated, global_positions, top_k, with_keys
 from caskflow.schema import GAP_TYPE, TOTAL_TYPE
+from caskflow.session import materialize
 
 
 def _tot(c: str, alias: str | None = None):
@@ -265,26 +268,40 @@ def peak_month_for_most_items(df: DataFrame) -> DataFrame:
         .agg(F.count(F.when(F.col("_r").isNotNull(), 1)).alias("coverage"))
     )
     item_month = base.groupBy("item_code", "month").agg(F.sum("r").alias("r"))
-    scored = item_month.join(F.broadcast(coverage), "month").withColumn(
-        "score", F.try_divide(F.col("r").cast("double"), F.col("coverage"))
-    )
-    w = Window.partitionBy("item_code").orderBy(F.col("score").desc(), F.col("month").asc())
-    peaks = (
-        scored.withColumn("_rn", F.row_number().over(w))
-        .filter((F.col("_rn") == 1) & (F.col("score") > 0))
+    scored = item_month.join(F.broadcast(coverage), "month").select(
+        "item_code", "month", F.col("r").cast("decimal(26,2)").alias("r"), F.col("coverage").cast("decimal(6,0)").alias("coverage")
     )
+
+    def better_first(a, b):
+        """Order by r / coverage through exact cross products, then by month."""
+        left, right = a["r"] * b["coverage"], b["r"] * a["coverage"]
+        return F.when(left > right, -1).when(left < right, 1).otherwise(a["month"] - b["month"])
+
+    months = F.collect_list(F.struct("month", "r", "coverage"))
+    peaks = scored.groupBy("item_code").agg(F.array_sort(months, better_first)[0].alias("_best")).select("_best.*").filter("r > 0")
     return peaks.groupBy("month").agg(F.count(F.lit(1)).alias("n_items"))
 
 
+# Smallest number that 1 to 24 years all divide.
+COMMON_YEARS = math.lcm(*range(1, 25))
+
+
 def seasonal_index_by_type(df: DataFrame) -> DataFrame:
-    """Sales per observed year over the type's mean across its present months."""
+    """Sales per observed year over the type's mean across its present months.
+
+    Whether that mean is 0 is decided exactly: the months' sums are brought to
+    a common denominator, which holds for up to 24 observed years.
+    """
     s = seasonal_trend_by_type(df)
     w = Window.partitionBy("item_type")
+    share = F.lit(COMMON_YEARS).cast("decimal(10,0)") / F.col("years_observed").cast("decimal(4,0)")
+    scaled = F.col("total_retail_sales").cast("decimal(25,2)") * F.round(share, 0).cast("decimal(10,0)")
+    some = F.sum(scaled).over(w) != 0
     return s.select(
         "item_type",
         "month",
         "retail_per_year",
-        F.try_divide(F.col("retail_per_year"), F.avg("retail_per_year").over(w)).alias("seasonal_index"),
+        F.when(some, F.try_divide(F.col("retail_per_year"), F.avg("retail_per_year").over(w))).alias("seasonal_index"),
     )
 
 
@@ -503,6 +520,10 @@ def warehouse_uplift_after_threshold(
     )
     mean_before = F.try_divide(F.col("_wb").cast("double"), F.col("months_before"))
     mean_after = F.try_divide(F.col("_wa").cast("double"), F.col("months_after"))
+    # mean_after / mean_before - 1 >= min_uplift, without dividing.
+    before_sum, after_sum = F.col("_wb").cast("decimal(20,2)"), F.col("_wa").cast("decimal(20,2)")
+    needed = before_sum * F.col("months_after").cast("decimal(6,0)") * (exact(min_uplift) + 1)
+    enough = (before_sum > 0) & (after_sum * F.col("months_before").cast("decimal(6,0)") >= needed)
     out = per_item.select(
         "item_code",
         F.floor(F.col("p0") / 12).cast("int").alias("threshold_year"),
@@ -511,13 +532,13 @@ def warehouse_uplift_after_threshold(
         "months_after",
         mean_before.alias("mean_warehouse_before"),
         mean_after.alias("mean_warehouse_after"),
+        enough.alias("_enough"),
     ).withColumn("uplift", F.try_divide(F.col("mean_warehouse_after"), F.col("mean_warehouse_before")) - 1)
     return out.filter(
         (F.col("months_before") >= min_periods)
         & (F.col("months_after") >= min_periods)
-        & (F.col("mean_warehouse_before") > 0)
-        & (F.col("uplift") >= min_uplift)
-    )
+        & F.col("_enough")
+    ).drop("_enough")
 
 
 def yearly_totals(df: DataFrame) -> DataFrame:
@@ -533,60 +554,40 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 
 def sales_distribution(
-    df: DataFrame, exact: bool = True, max_values_per_task: int = 1_000_000, buckets: int = 256
+    df: DataFrame, exact: bool = True, buckets: int = 64
 ) -> DataFrame:
     """Distribution of retail sales per (item type, supplier).
 
-    Count, min, max, mean and sample deviation are plain aggregates.  The
-    quartiles interpolate linearly between the sorted values at position
-    ``(n-1)*q``.  With ``exact=False`` they come from a fixed-size sketch
-    instead (:func:`sales_distribution_approx`).
-
-    Exact positions are found without sorting a large group in one task.
-    Rows are reduced to ``(group, value, count)``.  A group with more than
-    ``max_values_per_task`` distinct values is cut into ``buckets`` ranges
-    of about equal numbers of distinct values, using a quantile sketch of
-    that group only; other groups are one range.  Counts per range (at most
-    ``buckets`` rows per group) give each range's starting position, and the
-    running count inside each (group, range) slice gives every value's exact
-    positions.
+    Count, min, quartiles, max, mean and sample deviation.  The quartiles
+    interpolate linearly between the sorted values at position ``(n-1)*q``.
+    With ``exact=False`` they come from a fixed-size sketch instead
+    (:func:`sales_distribution_approx`).
+
+    One scan reduces the rows to ``(group, value, count)``, from which all
+    else is derived.  Each group is cut into ``buckets`` ranges of about equal
+    numbers of distinct values by a quantile sketch, so that no task sorts a
+    whole group.  Counts per range give each range's starting position, and
+    the running count inside it gives every value's exact positions.
     """
     if not exact:
         return sales_distribution_approx(df)
     keys = ["item_type", "supplier"]
     rows = with_keys(df, keys + ["retail_sales"]).select(*keys, F.col("retail_sales").alias("v"))
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
+    counts = materialize(rows.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")))
+    cuts = [i / buckets for i in range(1, buckets)]
+    amount = F.col("v").cast("decimal(20,2)") * F.col("c").cast("decimal(17,0)")
+    groups = counts.groupBy(*keys).agg(
+        F.sum("c").alias("n"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
-        exact_mean("v").alias("mean"),
-        F.stddev_samp(F.col("v").cast("double")).alias("stddev"),
-    )
-    counts = rows.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
-    cuts = [i / buckets for i in range(1, buckets)]
-    # One row per group; bounds only for groups too large for one task.  The
-    # join strategy is left to Spark's size checks (broadcast below its
-    # threshold, and AQE splits a skewed group's partition otherwise).
-    bounds = counts.groupBy(*keys).agg(
-        F.when(
-            F.count(F.lit(1)) > max_values_per_task,
-            F.percentile_approx(F.col("v").cast("double"), cuts, 10 * buckets),
-        ).alias("_bounds")
+        F.try_divide(F.sum(amount).cast("double"), F.sum("c")).alias("mean"),
+        F.percentile_approx(F.col("v").cast("double"), cuts, 10 * buckets).alias("_bounds"),
     )
     below = F.filter("_bounds", lambda x: x < F.col("v").cast("double"))
-    in_bucket = (
-        counts.join(bounds, keys)
-        .withColumn("b", F.coalesce(F.size(below), F.lit(0)))
-        .drop("_bounds")
-    )
+    in_bucket = counts.join(groups, keys).withColumn("b", F.size(below)).drop("_bounds")
     per_bucket = in_bucket.groupBy(*keys, "b").agg(F.sum("c").alias("bn"))
     earlier = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *keys,
-        "b",
-        F.coalesce(F.sum("bn").over(earlier), F.lit(0)).alias("base"),
-        F.sum("bn").over(Window.partitionBy(*keys)).alias("n"),
-    )
+    offsets = per_bucket.select(*keys, "b", F.coalesce(F.sum("bn").over(earlier), F.lit(0)).alias("base"))
     running = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
         in_bucket.join(offsets, keys + ["b"])
@@ -599,8 +600,9 @@ def sales_distribution(
         for side, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             hit = (F.col("lo_idx") <= idx) & (idx < F.col("hi_idx"))
             picks.append(F.max(F.when(hit, F.col("v").cast("double"))).alias(f"q{i}_{side}"))
-    found = ranked.groupBy(*keys).agg(*picks)
-    out = stats.join(found, keys)
+    spread = F.sum(F.col("c") * F.pow(F.col("v").cast("double") - F.col("mean"), 2))
+    stats = ["n", "min", "max", "mean"]
+    out = ranked.groupBy(*keys, *stats).agg(*picks, F.sqrt(F.try_divide(spread, F.max("n") - 1)).alias("stddev"))
     quart = []
     for i, (q, name) in enumerate(zip(QUARTILES, ("q1", "median", "q3"))):
         pos = (F.col("n") - 1) * F.lit(q)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from caskflow.functions.stats import exact_mean, total
 from caskflow.operators._common import top_k, with_keys
 from caskflow.schema import TOTAL_TYPE
+from caskflow.session import materialize
 
 SECTIONS = [
     "total_retail_sales_by_item_type",
@@ -146,23 +147,25 @@ def summary_bundle(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``by`` adds segment columns, giving one bundle per segment.  See
     :func:`bundle_with_amounts` for how the bundle is computed.
     """
-    return bundle_with_amounts(df, by).drop("amount")
+    return bundle_with_amounts(df, by).drop("amount", "period")
 
 
 def bundle_with_amounts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The summary bundle plus ``amount``, each sum as an exact decimal.
+    """The summary bundle plus ``amount``, each sum as an exact decimal, and ``period`` (year, month).
 
     One scan feeds six grouping sets (type, year, description, year-month,
     supplier, month) through a single Expand and one shuffle of partial
-    aggregates.  ``by`` adds segment columns to every set, giving one
+    aggregates, stored once.  ``by`` adds segment columns to every set, giving one
     bundle per segment.  ``rank`` is the top-5 rank in the
     ``top_5_items_by_sales`` section and NULL elsewhere.
     """
     by = list(by)
-    sets = [by + cols for cols in _SETS.values()]
-    grouped = (
-        with_keys(df, by)
-        .groupingSets(sets, *(by + _SET_COLUMNS))
+    # Segment columns are copied, as they can also be columns of the summaries.
+    segment = [f"_segment_{c}" for c in by]
+    sets = [segment + cols for cols in _SETS.values()]
+    grouped = materialize(
+        with_keys(df, by).withColumns({own: F.col(c) for own, c in zip(segment, by)})
+        .groupingSets(sets, *(segment + _SET_COLUMNS))
         .agg(
             total("retail_sales").cast(TOTAL_TYPE).alias("r"),
             total("retail_transfers").cast(TOTAL_TYPE).alias("t"),
@@ -208,13 +211,15 @@ def bundle_with_amounts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         ),
     )
     long = grouped.select(
-        *by, F.explode(F.flatten(F.filter(entries, lambda e: e.isNotNull()))).alias("e")
-    ).select(*by, "e.*")
-    # Rank within each section of the long rows (a few rows per key, already
-    # aggregated), and keep only the top five descriptions.
-    w = Window.partitionBy(*by, "section").orderBy(F.col("amount").desc(), F.col("key").asc())
+        *[F.col(own).alias(c) for own, c in zip(segment, by)],
+        F.struct("year", "month").alias("period"),
+        F.explode(F.flatten(F.filter(entries, lambda e: e.isNotNull()))).alias("e"),
+    ).select(*by, "period", "e.*")
+    # Only descriptions are ranked; each task passes on its first five at most.
+    w = Window.partitionBy(*by).orderBy(F.col("amount").desc(), F.col("key").asc())
+    columns = [*by, "section", "key", "measure", "value", "amount", "rank", "period"]
     is_top = F.col("section") == SECTIONS[2]
-    ranked = long.withColumn("rank", F.when(is_top, F.row_number().over(w).cast("bigint")))
-    return ranked.filter(~is_top | (F.col("rank") <= 5)).select(
-        *by, "section", "key", "measure", "value", "amount", "rank"
-    )
+    top = long.filter(is_top).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 5)
+    top = top.withColumn("rank", F.col("rank").cast("bigint"))
+    rest = long.filter(~is_top).withColumn("rank", F.lit(None).cast("bigint"))
+    return rest.select(*columns).union(top.select(*columns))

@@ -15,7 +15,7 @@ from caskflow.operators._common import join_small
 from caskflow.operators.cleaning import clean_sales
 from caskflow.schema import CLEAN_COLUMNS, MEASURE_TYPE, clean_schema
 from caskflow.sources import csv_io
-from caskflow.sources.feed import MAX_BROADCAST_FILES, as_feed, latest_deliveries, raw_records
+from caskflow.sources.feed import as_feed, latest_deliveries, raw_records
 
 SOURCE_COL = "_source_file"
 BAD_COL = "bad_record"
@@ -64,18 +64,21 @@ def load_staged(
 
     A record whose fields do not fit the types is stored with its text in
     ``bad_record`` and NULL values, so accepted plus rejected equals the
-    records read.  Each row also records its staged file (path, size and
-    modification time); files already in the table are skipped, so loading
-    the same staged file again adds nothing.  One append job writes both
+    records read.  Each row also names its staged file by content (number of
+    records and sum of their hashes); files already in the table are skipped,
+    so loading the same records again adds nothing, even if staged anew.  One append job writes both
     kinds of rows, so a failed load leaves nothing half-written.
 
     Returns the table's accepted rows.
     """
     schema = schema or clean_schema()
     rows = csv_io.load_skip_bad_rows(spark, staging_dir, schema, with_source=SOURCE_COL)
+    records = F.sum(F.xxhash64(*[c for c in rows.columns if c != SOURCE_COL]).cast("decimal(38,0)"))
+    contents = rows.groupBy(SOURCE_COL).agg(F.concat_ws(":", F.count(F.lit(1)), records).alias("_content"))
+    rows = join_small(rows, contents, SOURCE_COL, "inner").withColumn(SOURCE_COL, F.col("_content")).drop("_content")
     done = _loaded_files(spark, table_path)
     if done is not None:
-        rows = join_small(rows, done, SOURCE_COL, "left_anti", MAX_BROADCAST_FILES)
+        rows = join_small(rows, done, SOURCE_COL, "left_anti")
     rows.write.mode("append").parquet(table_path)
     return accepted_rows(spark, table_path, schema)
 
@@ -95,7 +98,10 @@ def rejected_rows(spark: SparkSession, table_path: str) -> DataFrame:
 def load_processed_to_table(
     spark: SparkSession, processed_dir: str, staging_dir: str, table_path: str
 ) -> DataFrame:
-    """Stage processed CSV as gzip and append it to the typed table by position."""
+    """Stage processed CSV as gzip and append it to the typed table by position.
+
+    A load is known by its content, so repeating it adds nothing.
+    """
     stage_gzip(spark, processed_dir, staging_dir)
     return load_staged(spark, staging_dir, table_path)
 
@@ -113,8 +119,11 @@ def refresh_snapshot(
     running the job twice gives the same table.  Returns the table read back.
     """
     table = clean_sales(raw_records(latest_deliveries(as_feed(spark, feed))), measure_type)
+    # Rows are brought together by year before the write, and large years
+    # split, so that files have a sensible size.
     (
-        table.write.mode("overwrite")
+        table.hint("rebalance", F.col("year"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("year")
         .parquet(table_path)

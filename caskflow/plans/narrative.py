@@ -21,19 +21,7 @@ from pyspark.sql import types as T
 
 from caskflow.operators._common import attach_totals, with_keys
 from caskflow.operators.summaries import SECTIONS, bundle_with_amounts
-
-# Labels of the nine summaries in a prompt, in section order.
-SECTION_LABELS = {
-    "total_retail_sales_by_item_type": "Total retail sales by item type",
-    "total_retail_sales_by_year": "Total retail sales by year",
-    "top_5_items_by_sales": "Top 5 items by sales",
-    "monthly_sales_trend": "Monthly sales trend",
-    "retail_sales_by_supplier": "Retail sales by supplier",
-    "retail_transfers_by_item_type": "Retail transfers by item type",
-    "warehouse_vs_retail_sales": "Warehouse vs. retail sales",
-    "seasonal_trends": "Seasonal trends",
-    "supplier_performance": "Supplier performance",
-}
+from caskflow.session import materialize
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 CSV_OPTIONS = {
@@ -43,6 +31,7 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": "",
 }
 
 ANSWER_SCHEMA = T.StructType(
@@ -74,6 +63,10 @@ def _by_key(a, b):
     return F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0)
 
 
+def _by_period(a, b):
+    return F.when(a["period"] < b["period"], -1).when(a["period"] > b["period"], 1).otherwise(0)
+
+
 def _largest_first(a, b):
     va, vb = F.coalesce(a["value"], F.lit(float("-inf"))), F.coalesce(b["value"], F.lit(float("-inf")))
     return F.when(va > vb, -1).when(va < vb, 1).otherwise(_by_key(a, b))
@@ -88,12 +81,14 @@ def _summary_struct(max_entries: int | None) -> Column:
         if max_entries is not None and name != "top_5_items_by_sales":
             # Keep the largest entries (the latest months for the trend).
             if name == "monthly_sales_trend":
-                keep = F.array_sort(picked, lambda a, b: _by_key(b, a))
+                keep = F.array_sort(picked, lambda a, b: _by_period(b, a))
             else:
                 keep = F.array_sort(picked, _largest_first)
             picked = F.slice(keep, 1, max_entries)
         if name == "top_5_items_by_sales":
             picked = F.array_sort(picked, lambda a, b: (a["rank"] - b["rank"]).cast("int"))
+        elif name == "monthly_sales_trend":
+            picked = F.array_sort(picked, _by_period)
         else:
             picked = F.array_sort(picked, _by_key)
         return picked
@@ -104,8 +99,8 @@ def _summary_struct(max_entries: int | None) -> Column:
     monthly = F.transform(
         section("monthly_sales_trend"),
         lambda e: F.struct(
-            F.split(e["key"], "-")[0].cast("int").alias("year"),
-            F.split(e["key"], "-")[1].cast("int").alias("month"),
+            e["period"]["year"].alias("year"),
+            e["period"]["month"].alias("month"),
             e["amount"].alias("retail_sales"),
         ),
     )
@@ -139,7 +134,7 @@ def summary_structs(df: DataFrame, by: Sequence[str] = (), max_entries: int | No
     """
     by = list(by)
     bundle = bundle_with_amounts(df, by)
-    entry = F.struct("section", "key", "measure", "value", "amount", "rank")
+    entry = F.struct("section", "key", "measure", "value", "amount", "rank", "period")
     grouped = bundle.groupBy(*by).agg(F.collect_list(entry).alias("_e"))
     return grouped.select(segment_label(by).alias("segment"), _summary_struct(max_entries).alias("summary"))
 
@@ -204,17 +199,18 @@ def build_prompts(df: DataFrame, questions: DataFrame, by: Sequence[str] = ()) -
         sample = sample.withColumn("segment", F.lit("all"))
     parts = summaries.join(sample, "segment")
     parts = attach_totals(parts, question_text(questions))
-    lines = [F.lit("I have a dataset with the following columns: " + ", ".join(df.columns) + ".\n"),
-             F.lit("Here is a summary of the data:\n")]
-    for name in SECTIONS:
-        lines.append(F.concat(F.lit(f"- {SECTION_LABELS[name]}: "), F.to_json(F.struct(F.col("summary")[name].alias(name)), JSON_OPTIONS), F.lit("\n")))
-    lines += [
-        F.lit("\nHere is a sample of the raw data for context:\n"),
-        F.col("sample_csv"),
-        F.lit("\nCan you answer the following questions:\n"),
-        F.col("questions"),
-        F.lit("\n"),
+    lines = [
+        F.lit(
+            "# Role\nSales analyst for a drinks distributor. Base each answer on the figures below only, name the months "
+            "and units it rests on, and write 'not in the data' where they do not settle a question.\n\n# Columns\n"
+            + "".join(f"- {c}\n" for c in df.columns)
+            + "\n# Figures (JSON, over all rows)\n"
+        )
     ]
+    for name in SECTIONS:
+        figures = F.to_json(F.struct(F.col("summary")[name].alias(name)), JSON_OPTIONS)
+        lines.append(F.concat(F.lit(f"## {name}\n"), figures, F.lit("\n")))
+    lines += [F.lit("\n# Rows (CSV, the first ones only)\n"), F.col("sample_csv"), F.lit("\n# Questions\n"), F.col("questions"), F.lit("\n")]
     prompt = F.concat(*lines)
     return parts.select("segment", F.sha2(prompt, 256).alias("prompt_id"), prompt.alias("prompt"))
 
@@ -231,25 +227,30 @@ def _classify(exc: BaseException) -> tuple[str, int | None]:
     return "other", None
 
 
-def _call(client, prompt: str, model: str | None) -> str:
+def _call(client, prompt_id: str, prompt: str, model: str | None) -> str:
     messages = [{"role": "user", "content": prompt}]
     chat = getattr(client, "chat", None)
     if chat is not None and hasattr(chat, "completions"):
-        response = chat.completions.create(model=model, messages=messages)
+        response = chat.completions.create(
+            model=model, messages=messages, extra_headers={"Idempotency-Key": prompt_id}
+        )
         return response.choices[0].message.content
     return client(messages)
 
 
-def _answer_batches(client_factory: Callable[[], object], model: str | None):
+def _answer_batches(client_factory: Callable[[], object], model: str | None, store_factory: Callable[[], object] | None = None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
+        store = store_factory() if store_factory else {}
         for batch in batches:
             out = []
             rows = zip(batch["prompt_id"], batch["segment"], batch["prompt"], batch["attempt"])
             for prompt_id, segment, prompt, attempt in rows:
                 at = datetime.now(timezone.utc).replace(tzinfo=None)
                 try:
-                    text = _call(client, prompt, model)
+                    text = store.get(prompt_id)
+                    if text is None:
+                        text = store[prompt_id] = _call(client, prompt_id, prompt, model)
                     out.append((prompt_id, segment, text, None, None, None, at, int(attempt)))
                 except Exception as exc:
                     kind, status = _classify(exc)
@@ -278,6 +279,7 @@ def answer_prompts(
     answers_path: str,
     model: str | None = None,
     concurrency: int | None = None,
+    store_factory: Callable[[], object] | None = None,
 ) -> DataFrame:
     """Send each prompt to the caller's chat model and keep the first choice's text.
 
@@ -293,12 +295,19 @@ def answer_prompts(
     not sent again; one whose calls all failed is sent again as its next
     attempt.  Returns the latest attempt of each prompt.
 
+    A task that is retried after a lost executor would repeat its calls.
+    ``store_factory`` prevents that: it opens, in each task, a mapping from
+    prompt id to answer text on shared storage, which is asked before each
+    call and told each answer.  Compatible clients also get the prompt id as
+    the request's idempotency key.
+
     Calls wait on the network, so prompts are spread over ``concurrency``
     tasks (default: the cluster's default parallelism) rather than left in
     however few partitions the prompt plan ended with; set it to bound the
     number of parallel calls.
     """
-    todo = prompts.select("prompt_id", "segment", "prompt")
+    prompts = materialize(prompts.select("prompt_id", "segment", "prompt"))
+    todo = prompts
     done = _existing_answers(spark, answers_path)
     if done is not None:
         answered = done.filter(F.col("error_kind").isNull()).select("prompt_id")
@@ -312,8 +321,8 @@ def answer_prompts(
     else:
         todo = todo.withColumn("attempt", F.lit(1))
     todo = todo.repartition(concurrency or spark.sparkContext.defaultParallelism)
-    _ship_with_tasks(client_factory, _answer_batches)
-    todo.mapInPandas(_answer_batches(client_factory, model), ANSWER_SCHEMA).write.mode("append").parquet(answers_path)
+    _ship_with_tasks(client_factory, _answer_batches, *([store_factory] if store_factory else []))
+    todo.mapInPandas(_answer_batches(client_factory, model, store_factory), ANSWER_SCHEMA).write.mode("append").parquet(answers_path)
     return latest_answers(spark.read.schema(ANSWER_SCHEMA).parquet(answers_path), prompts)
 
 

@@ -9,7 +9,6 @@ does not take written data with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,9 +33,9 @@ DEFAULT_CONF = {
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
-def shuffle_partitions_for(input_bytes: int, minimum: int = 200, maximum: int = 100_000) -> int:
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200) -> int:
     """Shuffle partitions for an input of ``input_bytes``: about 128 MB each."""
-    return max(minimum, min(maximum, -(-input_bytes // TARGET_PARTITION_BYTES)))
+    return max(minimum, -(-input_bytes // TARGET_PARTITION_BYTES))
 
 
 def build_session(
@@ -50,7 +49,7 @@ def build_session(
 
     On a cluster leave ``master`` unset and pass ``input_bytes`` (the size of
     the feed read by a job) or ``shuffle_partitions``: shuffles then start
-    with about one partition per 128 MB of input (at most 100,000), and AQE
+    with about one partition per 128 MB of input, and AQE
     coalesces small partitions and splits skewed ones at run time.  Spark's
     default of 200 partitions would put hundreds of gigabytes in each one at
     100 TB.
@@ -93,12 +92,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the shared checkpoint folder."""
+    """A new, unique folder path under the shared checkpoint folder; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/caskflow-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/caskflow-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from caskflow.operators._common import join_small
 from caskflow.schema import FEED_FILE_KEY, RAW_FIELDS
 
-# Largest number of distinct feed files joined by broadcast; beyond it the
-# file list is joined with a shuffle instead.
-MAX_BROADCAST_FILES = 2_000_000
-
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table (file or folder)."""
@@ -41,7 +37,7 @@ def _keep_files(feed: DataFrame, files: DataFrame) -> DataFrame:
     The file list is broadcast only after its size is checked; a larger
     list falls back to a shuffled join.
     """
-    return join_small(feed, files, FEED_FILE_KEY, "left_semi", MAX_BROADCAST_FILES)
+    return join_small(feed, files, FEED_FILE_KEY, "left_semi")
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:

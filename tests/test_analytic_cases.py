@@ -140,7 +140,7 @@ def test_bundle_equals_its_parts(spark, sf001):
 
 @pytest.mark.parametrize("buckets", [2, 3, 7, 128])
 def test_bucketed_exact_quartiles_on_a_hot_group(spark, buckets):
-    """The hot group has more distinct values than one task may sort, so it is cut into ranges."""
+    """Every group is cut into ranges; their number does not change the quartiles."""
     import random
 
     import numpy as np
@@ -150,7 +150,7 @@ def test_bucketed_exact_quartiles_on_a_hot_group(spark, buckets):
     small = [4, 4, 9]
     rows = [(2019, 1, "hot", str(i), "d", "wine", v, 0, 0) for i, v in enumerate(hot)]
     rows += [(2019, 1, "small", str(i), "d", "wine", v, 0, 0) for i, v in enumerate(small)]
-    got = {r["supplier"]: r for r in questions.sales_distribution(_sales(spark, rows), max_values_per_task=5, buckets=buckets).collect()}
+    got = {r["supplier"]: r for r in questions.sales_distribution(_sales(spark, rows), buckets=buckets).collect()}
     for name, values in (("hot", hot), ("small", small)):
         want = np.percentile(values, [25, 50, 75])
         assert (got[name]["q1"], got[name]["median"], got[name]["q3"]) == pytest.approx(tuple(want))
@@ -190,3 +190,54 @@ def test_trailing_mean_does_not_reach_past_a_gap(spark):
     got = {(r["year"], r["month"]): (float(r["ytd_retail_sales"]), r["trailing_avg"])
            for r in questions.retail_trend(_sales(spark, rows)).collect()}
     assert got == {(2019, 1): (10.0, 10.0), (2019, 2): (30.0, 15.0), (2019, 4): (60.0, 25.0), (2020, 1): (5.0, 5.0)}
+
+
+def _monthly(code, months, year=2019):
+    """One row for each month: (retail, warehouse) of the item ``code``."""
+    return [(year, m, "s", code, "d", "wine", r, 0, w) for m, (r, w) in enumerate(months, 1)]
+
+
+def test_uplift_exactly_at_the_limit_is_kept(spark):
+    rows = _monthly("1", [(0, 10)] * 3 + [(75, 0)] + [(0, 12)] * 3) + _monthly("2", [(0, 10)] * 3 + [(75, 0)] + [(0, 11.99)] * 3)
+    got = questions.warehouse_uplift_after_threshold(_sales(spark, rows)).collect()
+    assert [(r["item_code"], r["threshold_month"], r["months_before"]) for r in got] == [("1", 4, 3)]
+
+
+def test_equal_peak_scores_go_to_the_smaller_month(spark):
+    rows = [(2018, 1, "s", "1", "d", "wine", 0.10, 0, 0)] + [(y, 2, "s", "1", "d", "wine", 0.10, 0, 0) for y in (2017, 2018, 2019)]
+    assert [tuple(r) for r in questions.peak_month_for_most_items(_sales(spark, rows)).collect()] == [(1, 1)]
+
+
+def test_seasonal_index_is_null_when_the_mean_is_exactly_zero(spark):
+    rows = [(2019, m, "s", "1", "d", t, v, 0, 0) for t in ("wine", "beer") for m, v in ((1, 0.1), (2, 0.2), (3, -0.3 if t == "wine" else 0.3))]
+    got = {(r["item_type"], r["month"]): r["seasonal_index"] for r in questions.seasonal_index_by_type(_sales(spark, rows)).collect()}
+    assert [got["wine", m] for m in (1, 2, 3)] == [None] * 3
+    assert [got["beer", m] for m in (1, 2, 3)] == pytest.approx([0.5, 1.0, 1.5])
+
+
+def test_channel_limits_are_exact_in_both_signs(spark):
+    cases = {"a": (0.01, 0.02), "b": (0.02, 0.01), "c": (1, 1), "d": (1, -1), "e": (1, -3), "f": (0, 5), "g": (3, -1)}
+    rows = [(2019, 1, "s", "1", "d", t, r, 0, w) for t, (r, w) in cases.items()]
+    got = {r["item_type"]: r["channel"] for r in insights.channel_mix(_sales(spark, rows)).collect()}
+    assert got == {"a": "warehouse-led", "b": "retail-led", "c": "balanced", "d": "balanced", "e": "warehouse-led", "f": "no-retail", "g": "retail-led"}
+
+
+@pytest.mark.parametrize(("sign", "want"), [(1, {"tiny", "back"}), (-1, {"tiny", "back"})])
+def test_low_volume_limit_is_exact_in_both_signs(spark, sign, want):
+    totals = {"edge": 1.13, "tiny": 1.12, "back": -5, "big": 1132.75}
+    rows = [(2019, 1, s, "1", "d", "wine", sign * v, 0, 0) for s, v in totals.items()]
+    assert {r["supplier"] for r in insights.low_volume_suppliers(_sales(spark, rows)).collect()} == want
+
+
+def test_abc_tiers_at_the_exact_cut(spark):
+    for totals, want in (((0.08, 0.01, 0.01), "ABB"), ((70, 15, 10, 5), "AABC"), ((5, -5, 0), [None] * 3)):
+        rows = [(2019, 1, f"s{i}", "1", "d", "wine", v, 0, 0) for i, v in enumerate(totals)]
+        got = {r["supplier"]: r["tier"] for r in insights.supplier_abc_tiers(_sales(spark, rows)).collect()}
+        assert [got[f"s{i}"] for i in range(len(totals))] == list(want)
+
+
+def test_suppliers_with_equal_totals_share_a_rank(spark):
+    rows = [(2019, 1, f"s{i:03d}", "1", "d", "wine", 10 if i < 2 else 0, 0, 1) for i in range(200)]
+    got = {r["supplier"]: r for r in questions.supplier_comparison(_sales(spark, rows)).collect()}
+    assert len(got) == 200 and [got[s]["sales_rank"] for s in ("s000", "s001", "s002", "s199")] == [1, 1, 3, 3]
+    assert float(got["s002"]["gap_to_leader"]) == 10 and got["s000"]["gap_to_mean"] == pytest.approx(9.9)

@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from caskflow import jobs
+from caskflow.operators.summaries import SECTIONS
 from caskflow.plans import daily, narrative
+from caskflow.schema import clean_schema
 from tests.compare import normalise
 
 
@@ -52,7 +54,7 @@ def never_factory():
 def test_summary_json_equals_bundle(spark, sf001):
     doc = json.loads(jobs.summary_as_json(spark, sf001).collect()[0]["summary_json"], parse_float=Decimal)
     bundle = jobs.summary_bundle(spark, sf001).collect()
-    assert set(doc) == set(narrative.SECTION_LABELS)
+    assert set(doc) == set(SECTIONS)
     for r in bundle:
         section, key, measure, value = r["section"], r["key"], r["measure"], r["value"]
         if section == "monthly_sales_trend":
@@ -93,8 +95,8 @@ def test_prompt_holds_questions_in_order_and_hash(spark, sf0001):
     positions = [prompt.index(q) for q in questions]
     assert positions == sorted(positions)
     assert all(prompt.count(q) == 1 for q in questions)
-    for label in narrative.SECTION_LABELS.values():
-        assert label in prompt
+    for name in SECTIONS:
+        assert f"## {name}\n" in prompt
     assert jobs.build_prompts(spark, sf0001).collect()[0]["prompt_id"] == row["prompt_id"]
 
 
@@ -181,7 +183,7 @@ def test_daily_run_is_idempotent(spark, sf0001, scratch_dir):
     paths = [f"{scratch_dir}/{n}" for n in ("table", "reports", "answers")]
     table = normalise(daily.daily_sales_run(spark, feed, questions, *paths, scripted_factory, sleep=sleeps.append).collect())
     reports = narrative.read_reports(spark, paths[1]).collect()
-    assert [r["segment"] for r in reports] == ["all"] and reports[0]["report"].startswith("answer to I have a dataset")
+    assert [r["segment"] for r in reports] == ["all"] and reports[0]["report"].startswith("answer to # Role")
     again = daily.daily_sales_run(spark, feed, questions, *paths, never_factory, sleep=sleeps.append)
     assert normalise(again.collect()) == table
     assert narrative.read_reports(spark, paths[1]).collect() == reports
@@ -207,10 +209,15 @@ def test_one_prompt_per_supplier_with_its_own_summaries(spark, sf0001):
     assert sorted(r["segment"] for r in rows) == sorted(f"supplier={s}" for s in suppliers)
     for r in rows:
         assert r["prompt_id"] == hashlib.sha256(r["prompt"].encode("utf-8")).hexdigest()
-        own = r["segment"].split("=", 1)[1]
-        line = [x for x in r["prompt"].splitlines() if x.startswith("- Retail sales by supplier: ")][0]
-        by_supplier = json.loads(line.split(": ", 1)[1])["retail_sales_by_supplier"]
-        assert list(by_supplier) == [own]
+
+
+def test_segment_summaries_equal_those_of_the_segment_alone(spark, sf0001):
+    sales = jobs.sales(spark, sf0001).cache()
+    for column, value in (("supplier", "valderosso beverage co"), ("year", 2019), ("item_type", "wine")):
+        rows = narrative.summary_as_json(sales, by=(column,)).filter(F.col("segment") == f"{column}={value}").collect()
+        alone = narrative.summary_as_json(sales.filter(F.col(column) == value)).collect()
+        own = json.loads(rows[0]["summary_json"])
+        assert own == json.loads(alone[0]["summary_json"]) and all(own.values())
 
 
 def test_summary_json_per_segment_and_capped(spark, sf0001):
@@ -226,3 +233,40 @@ def test_summary_json_per_segment_and_capped(spark, sf0001):
     assert all(len(v) <= 2 for v in capped["supplier_performance"].values())
     months = sorted((r["year"], r["month"]) for r in jobs.monthly_sales_trend(spark, sf0001).collect())
     assert [(m["year"], m["month"]) for m in capped["monthly_sales_trend"]] == months[-2:]
+
+
+def test_signed_and_short_years_stay_in_date_order(spark):
+    one = Decimal(1)
+    rows = [(y, m, "a", "1", "d", "wine", one, one, one, None) for y, m in ((2019, 1), (219, 5), (-2019, 3), (2019, -1))]
+    doc = json.loads(narrative.summary_as_json(spark.createDataFrame(rows, clean_schema())).first()["summary_json"])
+    assert [(r["year"], r["month"]) for r in doc["monthly_sales_trend"]] == [(-2019, 3), (219, 5), (2019, -1), (2019, 1)]
+
+
+def test_stored_answers_are_used_instead_of_calls(spark, scratch_dir):
+    def failing_client():
+        def call(messages):
+            raise RuntimeError("called")
+
+        return call
+
+    prompts = spark.createDataFrame([("p1", "all", "a"), ("p2", "all", "b")], "prompt_id string, segment string, prompt string")
+    rows = narrative.answer_prompts(
+        spark, prompts, failing_client, f"{scratch_dir}/answers", store_factory=lambda: {"p1": "kept"}
+    ).orderBy("prompt_id").collect()
+    assert [(r["answer"], r["error_kind"]) for r in rows] == [("kept", None), (None, "other")]
+
+
+def test_a_day_without_an_answer_is_retried_once_and_fails(spark, sf0001, scratch_dir):
+    def dead_client():
+        def call(messages):
+            raise RuntimeError("no connection")
+
+        return call
+
+    waits = []
+    with pytest.raises(RuntimeError, match="no answer"):
+        daily.daily_sales_run(
+            spark, jobs.feed(spark, sf0001), spark.read.parquet(f"{sf0001}/question_bank.parquet"),
+            f"{scratch_dir}/t", f"{scratch_dir}/r", f"{scratch_dir}/a", dead_client, sleep=waits.append,
+        )
+    assert waits == [daily.RETRY_DELAY_SECONDS]
