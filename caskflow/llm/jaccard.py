@@ -167,7 +167,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     (other rows whose text is similar enough) and ``component_id`` (the
     smallest id reachable by links).  A text of fewer than five words is one
     shingle; a text that is NULL or has no word links with nothing.  A row
-    whose ``doc_id`` is NULL is left out; a repeated row is a copy of itself.
+    whose ``doc_id`` is NULL is left out; a repeated row is a copy of itself.  If an id has several texts,
+    the smallest one stands for it when texts are compared.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     sketches = materialize(docs.mapInPandas(_sketch, "doc_id bigint, same string, size bigint, bands array<bigint>"))
@@ -203,7 +204,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     tasks = placed.withColumn("other", F.col("block")).union(across).select(
         "doc_id", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    texts = docs.join(placed.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.join(placed.select("doc_id").distinct(), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
     found = materialize(
         tasks.join(texts, "doc_id").groupBy("low", "high").applyInPandas(_compare(threshold), "doc_id bigint, links bigint, root bigint")
     )
@@ -223,6 +224,16 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the smallest ``doc_id`` stays."""
-    dropped = similar_documents(docs, threshold).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The rows of ``docs`` without near-duplicates: of each group the smallest ``doc_id`` stays.
+
+    Rows that repeat both id and text stay once; rows whose ``doc_id`` is NULL all stay.
+    """
+    ids = similar_documents(docs, threshold).groupBy("doc_id").agg(
+        F.max(F.col("component_id") != F.col("doc_id")).alias("dropped"), F.count("*").alias("n")
+    )
+    found = materialize(ids.where("dropped or n > 1").drop("n"))
+    kept = docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    repeated = found.where("not dropped").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -67,6 +67,14 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch):
     assert jaccard.similar_documents(documents(spark, [])).count() == 0
 
 
+def test_repeated_rows_stay_once(spark):
+    texts = ["one two three four five six", "seven eight nine ten eleven", None]
+    docs = documents(spark, texts)
+    kept = jaccard.keep_one_of_each(docs.union(docs).union(documents(spark, texts[:1])))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+    assert kept.columns == docs.columns
+
+
 def test_similar_vectors_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(12, 24))
