@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskflow.operators import audits, cleaning, insights, questions, summaries
-from caskflow.plans import batch, narrative
+from caskflow.operators import audits, cleaning, insights, items, questions, summaries
+from caskflow.plans import answers, batch, corrections, narrative
 from caskflow.schema import FEED_RECORD_KEY, UPLOAD_SCHEMA
 from caskflow.session import work_dir
 from caskflow.sources import csv_io
-from caskflow.sources.feed import raw_records, read_table
+from caskflow.sources.feed import latest_deliveries, raw_records, read_table
 from caskflow.sources.uploads import stage_uploads
 from caskflow.streaming import ingest
 from caskflow.streaming.ingest import feed_record_stream
@@ -39,6 +39,11 @@ def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_sales(raw_records(feed(spark, tables_dir)))
 
 
+def current_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned sales table over the latest delivery of each feed file."""
+    return cleaning.clean_sales(raw_records(latest_deliveries(feed(spark, tables_dir))))
+
+
 # ---- cleaning steps, one output row per feed record -------------------------
 
 
@@ -495,6 +500,40 @@ def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# ---- items, and corrections of the feed ----------------------------------------
+
+
+def item_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One description, type and supplier per item code, with its first and last month."""
+    return items.item_catalog(current_sales(spark, tables_dir))
+
+
+def yearly_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's change in retail sales by new, lost and continuing items."""
+    return items.yearly_change_drivers(current_sales(spark, tables_dir))
+
+
+def forecast_item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's retail sales forecast for three months, and forecasts of past months to compare."""
+    return items.forecast_item_sales(current_sales(spark, tables_dir))
+
+
+def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's retail sales changed as corrections and resends arrived."""
+    return corrections.sales_restatements(feed(spark, tables_dir))
+
+
+def recover_dropped_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records dropped for a missing supplier, description or type, completed from the item catalog."""
+    return corrections.recover_dropped_records(feed(spark, tables_dir), work_dir(spark, "set_aside"))
+
+
+def answer_business_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every question of the question bank from the sales table and store the answers."""
+    bank = read_table(spark, _path(tables_dir, "question_bank"))
+    return answers.answer_business_questions(sales(spark, tables_dir), bank, work_dir(spark, "answers"))
+
+
 # ---- prompts, answers and reports ---------------------------------------------
 
 
