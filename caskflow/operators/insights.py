@@ -92,17 +92,25 @@ def monthly_spikes(df: DataFrame, z: float = 2) -> DataFrame:
     """Months whose sales lie at least ``z`` sample deviations from the type's monthly mean."""
     monthly = with_keys(dated(df), ["item_type"]).groupBy("item_type", "year", "month").agg(_tot("retail_sales"))
     w = Window.partitionBy("item_type")
-    stats = monthly.select(
+    n, total = F.count(F.lit(1)).over(w), F.sum("retail_sales").over(w)
+    # Deviations times n, in cents, are whole numbers, so the limit is decided without rounding.
+    stats = (
+        monthly.withColumn("_n", n)
+        .withColumn("mean", F.try_divide(total.cast("double"), n))
+        .withColumn("stddev", F.stddev_samp(F.col("retail_sales").cast("double")).over(w))
+        .withColumn("_d", ((F.col("retail_sales") * n - total) * 100).cast("double"))
+        .withColumn("_all", F.sum(F.col("_d") * F.col("_d")).over(w))
+    )
+    return stats.filter(
+        (F.col("_all") > 0) & (F.col("_d") * F.col("_d") * (F.col("_n") - 1) >= F.lit(z * z) * F.col("_all"))
+    ).select(
         "item_type",
         "year",
         "month",
         "retail_sales",
-        F.try_divide(F.sum("retail_sales").over(w).cast("double"), F.count(F.lit(1)).over(w)).alias("mean"),
-        F.stddev_samp(F.col("retail_sales").cast("double")).over(w).alias("stddev"),
-    )
-    dev = F.col("retail_sales").cast("double") - F.col("mean")
-    return stats.filter((F.col("stddev") > 0) & (F.abs(dev) >= F.lit(z) * F.col("stddev"))).withColumn(
-        "z_score", dev / F.col("stddev")
+        "mean",
+        "stddev",
+        ((F.col("retail_sales").cast("double") - F.col("mean")) / F.col("stddev")).alias("z_score"),
     )
 
 

@@ -412,13 +412,12 @@ def steady_transfer_low_retail(
         F.sum("retail_transfers").cast(TOTAL_TYPE).alias("total_retail_transfers"),
         F.sum("retail_sales").cast(TOTAL_TYPE).alias("total_retail_sales"),
     )
-    ratio = F.lit(max_ratio).cast("decimal(20,10)")
     return (
         attach_totals(per_supplier, n_months)
         .filter(
-            (F.col("active_months") >= F.lit(min_active) * F.col("n_months"))
+            (F.col("active_months") >= exact(min_active) * F.col("n_months"))
             & (F.col("total_retail_transfers") > 0)
-            & (F.col("total_retail_sales") <= ratio * F.col("total_retail_transfers"))
+            & (F.col("total_retail_sales") <= exact(max_ratio) * F.col("total_retail_transfers"))
         )
         .select(
             "supplier",

@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A field, quoted or not, without what ends it; a quote opens a quoted field only at its start.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\r\n]*+'
+# A record that ends with CRLF, from the end of the previous match.
+_CRLF_RECORD = rf"\G((?:{_FIELD}(?:[,\n]|\r(?!\n)))*+{_FIELD})\r\n"
+
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """For each file name, the body of its latest upload (ties: larger upload id).
@@ -26,11 +31,12 @@ def stage_uploads(uploads: DataFrame, raw_dir: str) -> str:
     """Replace ``raw_dir`` with one file per uploaded file name; returns ``raw_dir``.
 
     Each file holds the latest body followed by a line end (a blank final
-    line is no CSV record).
+    line is no CSV record).  Records that end with CRLF get a plain line end,
+    so that the CSV reader leaves line breaks inside quotes as they are.
     """
     (
         latest_uploads(uploads)
-        .select("body", "file_name")
+        .select(F.regexp_replace("body", _CRLF_RECORD, "$1\n").alias("body"), "file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("file_name")

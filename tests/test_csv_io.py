@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime
 import glob
 import gzip
 import io
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from caskflow.operators import cleaning
 from caskflow.plans import batch
-from caskflow.schema import CLEAN_SCHEMA, UPLOAD_SCHEMA
+from caskflow.schema import CLEAN_SCHEMA, RAW_FIELDS, UPLOAD_SCHEMA
 from caskflow.sources import csv_io
 from caskflow.sources.uploads import latest_uploads, stage_uploads
 from tests.compare import normalise
@@ -247,7 +248,8 @@ def test_quotes_inside_a_field_do_not_hide_its_commas(spark, scratch_dir):
 
 
 def test_gzip_sink_writes_blank_text_as_nothing(spark, scratch_dir):
-    csv_io.csv_sink_gzip(spark.createDataFrame([("a", "", None, " b")], "w string, x string, y string, z string"), f"{scratch_dir}/blank")
+    rows = spark.createDataFrame([("a", "", None, " b")], "w string, x string, y string, z string").coalesce(1)
+    csv_io.csv_sink_gzip(rows, f"{scratch_dir}/blank")
     text = gzip.open(glob.glob(f"{scratch_dir}/blank/*.csv.gz")[0], "rt").read()
     assert text == "w,x,y,z\na,,, b\n"
 
@@ -258,3 +260,16 @@ def test_repeated_load_of_the_same_records_adds_nothing(spark, scratch_dir):
     paths = (f"{scratch_dir}/done", f"{scratch_dir}/stage2", f"{scratch_dir}/table2")
     first = normalise(batch.load_processed_to_table(spark, *paths).collect())
     assert normalise(batch.load_processed_to_table(spark, *paths).collect()) == first != []
+
+
+def test_staged_uploads_keep_line_breaks_inside_quotes(spark, scratch_dir):
+    lines = ["\ufeff" + ",".join(f'"{c}"' for c in RAW_FIELDS), '2019,1,"two\r\nlines",1,"a ""b"",\r\n\r\n",wine,1,2,3', '2019,1,12" co,2,pipe,"x\ny",1,2,"3"', ",,,,,,,,4"]
+    for name, end in (("crlf", "\r\n"), ("lf", "\n")):
+        when = datetime.datetime(2020, 1, 1)
+        uploads = spark.createDataFrame([(1, f"{name}.csv", when, end.join(lines) + end)], "upload_id bigint, file_name string, uploaded_at timestamp_ntz, body string")
+        rows = csv_io.csv_scan_quoted(spark, stage_uploads(uploads, f"{scratch_dir}/{name}")).collect()
+        assert sorted(tuple(r) for r in rows if r[0]) == [
+            ("2019", "1", '12" co', "2", "pipe", "x\ny", "1", "2", "3"),
+            ("2019", "1", "two\r\nlines", "1", 'a "b",\r\n\r\n', "wine", "1", "2", "3"),
+        ]
+        assert [tuple(r) for r in rows if not r[0]] == [(None,) * 8 + ("4",)]

@@ -59,12 +59,13 @@ def test_top_k_does_not_sort_everything_in_one_task(spark, sf0001):
 
 # Jobs that read the feed more than once by design: the repeat finder hashes
 # first and then groups only candidates; exact quartiles combine per-group
-# statistics with per-value counts; prompts join summaries with raw samples.
-MULTI_PASS = {"duplicate_feed_records", "sales_distribution", "build_prompts", "supplier_prompts"}
+# statistics with per-value counts; prompts join summaries with raw samples;
+# dropped records are looked up in a catalog of the others.
+MULTI_PASS = {"duplicate_feed_records", "sales_distribution", "build_prompts", "supplier_prompts", "recover_dropped_records"}
 WRITING = {
     "csv_scan_quoted", "preprocess_raw_feed", "load_processed_to_table", "load_skip_bad_rows", "csv_sink_quoted",
     "csv_sink_compacted", "csv_scan_glob", "csv_sink_gzip", "bulk_load_csv", "refresh_snapshot", "table_scan",
-    "ingest_new_files", "report_text_sink",
+    "ingest_new_files", "report_text_sink", "answer_business_questions",
 }
 
 
@@ -74,12 +75,16 @@ def _analytic_jobs():
     return sorted(set(available_jobs()) - MULTI_PASS - WRITING)
 
 
-# Jobs whose single feed scan happens while storing supplier totals (for the
-# spread-out global order); their final plan reads only the stored rows.
-STORED_FIRST = {"supplier_comparison", "supplier_abc_tiers"}
+# Scans of the feed in the final plan, where it is not one: jobs that store
+# grouped rows first read only these in the end, and jobs over the latest
+# deliveries read the files' names and times once more to find them.
+SCANS = {
+    "supplier_comparison": 0, "supplier_abc_tiers": 0, "summary_bundle": 0, "summary_as_json": 0, "forecast_item_sales": 0,
+    "current_sales": 2, "item_catalog": 2, "sales_restatements": 2,
+}
 
 
 @pytest.mark.parametrize("name", _analytic_jobs())
 def test_analytic_job_scans_the_feed_once(spark, sf0001, name):
     plan = _final_plan(getattr(jobs, name)(spark, sf0001))
-    assert plan.count("FileScan parquet") == (0 if name in STORED_FIRST else 1)
+    assert plan.count("FileScan parquet") == SCANS.get(name, 1)
