@@ -21,8 +21,9 @@ WINDOW_WORDS = 13
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Item runs are broadcast up to this many (about 100 MB); beyond it the lookup is a shuffled join.
-BROADCAST_RUNS = 300_000
+# Item runs are broadcast up to this many bytes; beyond it the lookup is a shuffled join.
+BROADCAST_BYTES = 100_000_000
+RUN_OVERHEAD = 64
 
 
 def _words(text: Column) -> Column:
@@ -89,7 +90,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     whole = "array(named_struct('window', 0, 'pos', -1, 'run', xxhash64(0, row), 'around', cast(null as string), 'before', 0))"
     entries = ", ".join([whole, *(_runs("words", n).format(step=(n + 1) // 2) for n in lengths)])
     looked = texts.select("doc_id", "row", "n_words", F.explode(F.expr(f"concat({entries})")).alias("r")).select("doc_id", "row", "n_words", "r.*")
-    table = F.broadcast(runs) if runs.count() <= BROADCAST_RUNS else runs
+    # A text without spaces is one word, so the number of runs says little about their size.
+    width = F.octet_length("i_around") + F.octet_length(F.array_join("items", ",")) + F.lit(RUN_OVERHEAD)
+    table = F.broadcast(runs) if runs.agg(F.sum(width)).first()[0] <= BROADCAST_BYTES else runs
     found = looked.join(table, "run", "left").where("pos < 0 or items is not null")
     run = F.expr("(window + 1) div 2")
     found = (

@@ -109,7 +109,9 @@ def contaminated_by_hand(text, items):
     return len(own), len(hit), sorted(found)
 
 
-def test_contamination_equals_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, contamination.BROADCAST_BYTES])
+def test_contamination_equals_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(contamination, "BROADCAST_BYTES", broadcast_bytes)
     rng = np.random.default_rng(7)
     vocabulary = ["red", "White", "rosé", "É", "42", "cask", "barrel", "oak", "dry", "old", "new", "vat", "tun", "keg"]
     items = [(i, " ".join(rng.choice(vocabulary, n))) for i, n in enumerate((30, 13, 14, 25, 3, 1, 12, 6, 2))]
