@@ -1,15 +1,40 @@
-"""Wordings that put a text under a licence: short notices and common full terms."""
-
-# Identifier and wording; one licence can have several wordings.
-LICENSES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+"""Names and wordings that put a text under a licence."""
+
+from collections.abc import Iterator
+
+# Identifier, names, and versions.  A notice that names no version gets the identifier alone.
+NAMES = (
+    ("MIT", ("MIT", "Expat"), ()),
+    ("BSD", ("BSD",), ()),
+    ("Apache", ("Apache", "Apache License", "Apache Software License"), ("1.0", "1.1", "2.0")),
+    ("GPL", ("GNU General Public License", "GNU General Public License (GPL)", "GNU GPL", "GPL"), ("1.0", "2.0", "3.0")),
+    ("CC-BY", ("CC BY", "Creative Commons Attribution"), ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("CC-BY-SA", ("CC BY-SA", "Creative Commons Attribution-ShareAlike"), ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("CC-BY-NC", ("CC BY-NC", "Creative Commons Attribution-NonCommercial"), ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("MPL", ("Mozilla Public License", "MPL"), ("1.0", "1.1", "2.0")),
+)
+
+# Words before a licence's name that apply it; those in braces cannot be missing.
+OPENINGS = (
+    "licensed {under} the",
+    "licensed {under}",
+    "released {under} the",
+    "released {under}",
+    "{under} the terms of the",
+    "this work is licensed {under} a",
+    "this work is licensed {under} the",
+    "this work is licensed {under}",
+    "subject to the {terms} of the",
+    "this source code form is subject to the {terms} of the",
+    "SPDX License {Identifier}",
+)
+
+# Words after a name that belong to it, and those that say that only something similar is meant.
+CLOSINGS = "license licence public international unported universal generic"
+SIMILAR = "style like compatible"
+
+# Identifier and full terms.  Words in braces tell a licence from its relatives: they must all be there, with nothing between them.
+TERMS = (
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -33,13 +58,13 @@ LICENSES = (
     ),
     (
         "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public "
+        "License} as published by the Free Software Foundation, either {version 3} of the License, or (at your option) any later "
         "version.",
     ),
     (
         "Apache-2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
+        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance with "
         "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
 )
@@ -50,3 +75,14 @@ COMMON_WORDS = frozenset(
     "other person persons program shall source that the this to under use v version whom with without work you http www org "
     "1 2 3 4 0".split()
 )
+
+
+def spelled_names() -> Iterator[tuple[str, str]]:
+    """Every identifier with each way to write its name and version."""
+    for identifier, names, versions in NAMES:
+        for name in names:
+            yield identifier, name
+            for version in versions:
+                for number in {version, version.removesuffix(".0")}:
+                    for form in ("{0} {1}", "{0} v{1}", "{0} v. {1}", "{0}v{1}", "{0} version {1}", "version {1} of the {0}"):
+                        yield f"{identifier}-{version}", form.format(name, number)

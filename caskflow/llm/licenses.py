@@ -4,11 +4,13 @@ Where enough of a wording's words lie close together, the stretch is aligned
 with it: words that are unique on both sides anchor the alignment, the longest
 increasing subsequence of anchors is kept, and the gaps between them are
 aligned in the same way.  The share of the wording that finds its place is
-the match's coverage.
+the match's coverage.  The words that tell a licence from its relatives, such
+as its name and version, must stand in the text as they are.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -19,18 +21,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from caskflow.llm.license_texts import COMMON_WORDS, LICENSES
+from caskflow.llm.license_texts import CLOSINGS, COMMON_WORDS, OPENINGS, SIMILAR, TERMS, spelled_names
 from caskflow.llm.text import codepoints, word_hashes, word_spans
 
 COVERAGE = 0.8
 
 
 class Wording(NamedTuple):
-    """A licence's wording as word hashes, in order and as a sorted set."""
+    """A licence's wording as word hashes, in order and as a sorted set, and the ranges of words that must be there unbroken."""
 
     license: str
     words: list[int]
     vocabulary: np.ndarray
+    telling: list[tuple[int, int]]
 
 
 class Match(NamedTuple):
@@ -42,21 +45,55 @@ class Match(NamedTuple):
     coverage: float
 
 
+def read_wording(name: str, text: str) -> Wording:
+    """A wording from its text, in which braces enclose the telling words."""
+    words, telling = [], []
+    for i, part in enumerate(re.split(r"[{}]", text)):
+        start = len(words)
+        words += word_hashes(part).tolist()
+        if i % 2:
+            telling.append((start, len(words)))
+    return Wording(name, words, np.unique(np.array(words, dtype=np.uint64)), telling)
+
+
 @lru_cache(maxsize=1)
 def wordings() -> tuple[list[Wording], np.ndarray]:
-    """All wordings, and the hashes of their uncommon words.
+    """The wordings of full terms, and the hashes of their uncommon words.
 
     Common words make up less than COVERAGE of every wording, so a text
     without any uncommon word cannot match.
     """
-    found = []
-    for name, text in LICENSES:
-        words = word_hashes(text)
-        found.append(Wording(name, words.tolist(), np.unique(words)))
+    found = [read_wording(name, text) for name, text in TERMS]
     common = word_hashes(" ".join(sorted(COMMON_WORDS)))
     return found, np.setdiff1d(np.concatenate([w.vocabulary for w in found]), common)
 
 
+class Notices(NamedTuple):
+    """What short notices are made of: licence names by their first word, longest first, and the words around them."""
+
+    names: dict[int, list[tuple[list[int], str]]]
+    first: np.ndarray
+    openings: list[Wording]
+    keys: np.ndarray
+    closings: frozenset[int]
+    similar: frozenset[int]
+
+
+@lru_cache(maxsize=1)
+def notices() -> Notices:
+    """The parts of short notices as word hashes."""
+    names: dict[int, list[tuple[list[int], str]]] = {}
+    for identifier, name in spelled_names():
+        words = word_hashes(name).tolist()
+        names.setdefault(words[0], []).append((words, identifier))
+    for same_start in names.values():
+        same_start.sort(key=lambda entry: -len(entry[0]))
+    openings = [read_wording("", text) for text in OPENINGS]
+    keys = np.unique(np.array([o.words[a] for o in openings for a, _ in o.telling], dtype=np.uint64))
+    closings, similar = (frozenset(word_hashes(words).tolist()) for words in (CLOSINGS, SIMILAR))
+    return Notices(names, np.array(sorted(names), dtype=np.uint64), openings, keys, closings, similar)
+
+
 def increasing(places: Sequence[int]) -> list[int]:
     """Indices of a longest increasing subsequence, by patience sorting."""
     tops: list[int] = []
@@ -100,13 +137,53 @@ def align(text: Sequence[int], wording: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def find_licenses(words: np.ndarray, coverage: float = COVERAGE) -> list[Match]:
-    """Stretches of the text that hold at least ``coverage`` of a wording, in order; overlapping ones keep the longest."""
-    known, telling = wordings()
-    at = np.minimum(np.searchsorted(telling, words), len(telling) - 1)
-    if not len(words) or not (telling[at] == words).any():
-        return []
-    found = []
+def is_unbroken(pairs: list[tuple[int, int]], telling: list[tuple[int, int]]) -> bool:
+    """Whether the telling words of a wording are all aligned, with no other words between those of one range."""
+    place = {j: i for i, j in pairs}
+    return all(place.get(j, -1) == place.get(a, -2) + j - a for a, b in telling for j in range(a, b))
+
+
+def find_notices(words: np.ndarray, coverage: float) -> Iterator[tuple[int, Match]]:
+    """Licence names that follow an opening such as "licensed under the", with the number of aligned words."""
+    parts = notices()
+    keys = np.isin(words, parts.keys)
+    if not keys.any():
+        return
+    reach = max(len(opening.words) for opening in parts.openings)
+    sums = np.concatenate([[0], np.cumsum(keys)])
+    places = np.flatnonzero(np.isin(words, parts.first))
+    free = 0
+    for at in places[sums[places] > sums[np.maximum(places - reach, 0)]].tolist():
+        if at < free:
+            continue
+        ahead = words[at : at + 2 * reach].tolist()
+        name, license = next(((n, known) for n, known in parts.names[ahead[0]] if ahead[: len(n)] == n), (None, ""))
+        if name is None:
+            continue
+        size = len(name)
+        while size < len(ahead) and ahead[size] in parts.closings:
+            size += 1
+        free = at + size
+        if size < len(ahead) and ahead[size] in parts.similar:
+            continue
+        best = None
+        for opening in parts.openings:
+            length = len(opening.words)
+            start = max(0, at - length - (length + size) // 2)
+            pairs = align(words[start:at].tolist(), opening.words)
+            share = (len(pairs) + size) / (length + size)
+            if share >= coverage and is_unbroken(pairs, opening.telling) and (best is None or (len(pairs), share) > best[:2]):
+                best = (len(pairs), share, start + pairs[0][0])
+        if best:
+            yield best[0] + size, Match(license, best[2], at + size, best[1])
+
+
+def find_terms(words: np.ndarray, coverage: float) -> Iterator[tuple[int, Match]]:
+    """Stretches that hold at least ``coverage`` of a licence's terms, with the number of aligned words."""
+    known, uncommon = wordings()
+    at = np.minimum(np.searchsorted(uncommon, words), len(uncommon) - 1)
+    if not (uncommon[at] == words).any():
+        return
     for wording in known:
         size = len(wording.words)
         least, width = int(np.ceil(coverage * size)), size + size // 2
@@ -120,11 +197,18 @@ def find_licenses(words: np.ndarray, coverage: float = COVERAGE) -> list[Match]:
             if start < free:
                 continue
             pairs = align(words[start : start + width].tolist(), wording.words)
-            if len(pairs) >= least:
-                found.append((len(pairs), Match(wording.license, start + pairs[0][0], start + pairs[-1][0] + 1, len(pairs) / size)))
+            if len(pairs) >= least and is_unbroken(pairs, wording.telling):
+                yield len(pairs), Match(wording.license, start + pairs[0][0], start + pairs[-1][0] + 1, len(pairs) / size)
                 free = start + pairs[-1][0] + 1
             else:
                 free = start + max(1, size // 8)
+
+
+def find_licenses(words: np.ndarray, coverage: float = COVERAGE) -> list[Match]:
+    """Notices and terms of which the text holds at least ``coverage``, in order; overlapping ones keep the longest."""
+    if not len(words):
+        return []
+    found = [*find_notices(words, coverage), *find_terms(words, coverage)]
     kept: list[Match] = []
     for _, match in sorted(found, key=lambda f: (-f[0], -f[1].coverage, f[1].start)):
         if all(match.end <= other.start or match.start >= other.end for other in kept):

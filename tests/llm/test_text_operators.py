@@ -19,6 +19,7 @@ from hypothesis import strategies as st
 
 from caskflow.llm import bpe, language, licenses, pii, secrets
 from caskflow.llm.queries import VOCABULARY
+from caskflow.llm.text import word_hashes
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, spans string, row int"
 
@@ -139,9 +140,7 @@ def test_secret_scan_odd_rows(spark):
 
 
 def test_license_alignment_survives_edits_and_positions_are_exact():
-    from caskflow.llm.text import word_hashes
-
-    terms = next(text for name, text in licenses.LICENSES if name == "ISC")
+    terms = next(text for name, text in licenses.TERMS if name == "ISC")
     edited = terms.replace("modify", "change").replace("hereby ", "")
     found = licenses.find_licenses(word_hashes("Some words first. " * 30 + edited + " The end of it."))
     assert [m.license for m in found] == ["ISC"] and 0.9 < found[0].coverage < 1 and found[0].start == 90
@@ -149,6 +148,22 @@ def test_license_alignment_survives_edits_and_positions_are_exact():
     assert [(0, 0), (1, 1), (2, 3), (3, 4)] == licenses.align([1, 2, 3, 4], [1, 2, 9, 3, 4])
 
 
+@pytest.mark.parametrize(("notice", "license"), [
+    ("Licensed under the BSD License.", "BSD"),
+    ("Available under the MIT License.", "MIT"),
+    ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+    ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License v3.", "GPL-3.0"),
+    ("This work is licensed under the GNU General Public License.", "GPL"),
+    ("Released under an MIT-style license.", None),
+])
+def test_short_notices_need_the_name_and_version_of_the_license(notice, license):
+    found = licenses.find_licenses(word_hashes(f"Some words first. {notice} The end of it."))
+    assert [m.license for m in found] == [license] * (license is not None)
+
+
 def test_license_scan_odd_rows(spark):
     notice = "Released under the MIT License."
     docs = documents(spark, [None, "", f"É. {notice}", f"É. {notice}", "wine " * 100_000 + notice])
