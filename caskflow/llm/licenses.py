@@ -172,10 +172,12 @@ def find_notices(words: np.ndarray, coverage: float) -> Iterator[tuple[int, Matc
             start = max(0, at - length - (length + size) // 2)
             pairs = align(words[start:at].tolist(), opening.words)
             share = (len(pairs) + size) / (length + size)
-            if share >= coverage and is_unbroken(pairs, opening.telling) and (best is None or (len(pairs), share) > best[:2]):
-                best = (len(pairs), share, start + pairs[0][0])
+            # Words that an opening lacks count against it, so that a shorter one that fits is preferred.
+            fit = 2 * len(pairs) - length
+            if share >= coverage and is_unbroken(pairs, opening.telling) and (best is None or fit > best[0]):
+                best = (fit, len(pairs) + size, Match(license, start + pairs[0][0], at + size, share))
         if best:
-            yield best[0] + size, Match(license, best[2], at + size, best[1])
+            yield best[1:]
 
 
 def find_terms(words: np.ndarray, coverage: float) -> Iterator[tuple[int, Match]]:

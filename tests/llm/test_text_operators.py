@@ -164,6 +164,25 @@ def test_short_notices_need_the_name_and_version_of_the_license(notice, license)
     assert [m.license for m in found] == [license] * (license is not None)
 
 
+@pytest.mark.parametrize("license", [name for name, _ in licenses.TERMS])
+def test_terms_are_not_taken_for_those_of_a_relative(license):
+    terms = re.sub("[{}]", "", dict(licenses.TERMS)[license])
+    assert [m.license for m in licenses.find_licenses(word_hashes(f"Some words first. {terms} The end of it."))] == [license]
+
+
+@pytest.mark.parametrize(("name", "license"), [
+    ("GNU Affero General Public License, version 3", "AGPL-3.0"),
+    ("GNU Lesser General Public License v2.1", "LGPL-2.1"),
+    ("LGPLv3", "LGPL-3.0"),
+    ("BSD 3-Clause License", "BSD-3-Clause"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License", "CC-BY-NC-SA-3.0"),
+    ("Eclipse Public License 2.0", "EPL-2.0"),
+    ("Unlicense", "Unlicense"),
+])
+def test_relatives_of_common_licenses_have_names_of_their_own(name, license):
+    assert [m.license for m in licenses.find_licenses(word_hashes(f"Licensed under the {name}."))] == [license]
+
+
 def test_license_scan_odd_rows(spark):
     notice = "Released under the MIT License."
     docs = documents(spark, [None, "", f"É. {notice}", f"É. {notice}", "wine " * 100_000 + notice])
