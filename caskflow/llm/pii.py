@@ -5,7 +5,8 @@ They miss forms such as a number repeated later without its country code.  A
 conditional random field therefore labels every token that holds a digit or an
 ``@``.  Neighbouring tokens share a potential, and so do distant tokens with
 the same last digits or address; loopy message passing makes their labels agree
-within a document.  Tokens inside pattern matches are fixed to their kind.
+within a document, however long it is.  Tokens inside pattern matches are fixed
+to their kind.
 """
 
 from __future__ import annotations
@@ -34,8 +35,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# Message passing: rounds, and the probability from which a token is reported.
-ROUNDS = 6
+# Message passing: rounds for all tokens at once, then sweeps in text order; after SWEEPS of these, each changes less than the last.
+ROUNDS = 8
+SWEEPS = 20
+SLOWER = 0.8
+# Largest change of a log message that counts as none, and the probability from which a token is reported.
+SETTLED = 1e-3
 CERTAIN = 0.9
 FEWEST_DIGITS = 5
 # Numbers that end alike are similar: one can lack the country or area code.
@@ -94,11 +99,12 @@ def read_tokens(text: str, known: list[Span]) -> Tokens:
 
     A token's shape is its number of digits (in steps) and its marks, without
     the plus sign that the phone pattern asks for.  ``near`` links tokens with
-    nothing but white space between them, ``far`` each token to the last one
-    with the same address or the same last digits.
+    nothing but white space between them, ``far`` each token to another one
+    with the same address or the same last digits: to one that a pattern covers
+    if there is any, so that no number of repeats weakens its evidence.
     """
     spans, shapes, labels, near, far = [], [], [], [], []
-    last: dict[str, int] = {}
+    similar: dict[str, list[int]] = {}
     at = previous = 0
     for match in TOKEN.finditer(text):
         if not ANY.search(match[0]):
@@ -119,10 +125,15 @@ def read_tokens(text: str, known: list[Span]) -> Tokens:
             near.append((here - 1, here))
         key = word.lower() if "@" in word else digits[-ENDING:] if len(digits) >= FEWEST_DIGITS else ""
         if key:
-            if key in last:
-                far.append((last[key], here))
-            last[key] = here
+            similar.setdefault(key, []).append(here)
         previous = match.end()
+    for group in similar.values():
+        last = first = next((k for k in group if labels[k] >= 0), group[0])
+        for k in group:
+            if k != first:
+                far.append((min(last, k), max(last, k)))
+            if labels[k] >= 0 or labels[first] < 0:
+                last = k
     return Tokens(spans, shapes, labels, near, far)
 
 
@@ -175,7 +186,11 @@ def learn_potentials(docs: DataFrame) -> Potentials:
 
 
 def infer(tokens: Tokens, potentials: Potentials) -> np.ndarray:
-    """Label probabilities of every token after loopy sum-product message passing."""
+    """Label probabilities of every token after loopy sum-product message passing.
+
+    A few rounds over all tokens at once settle most texts.  Where they do not,
+    messages go forwards and backwards in text order until they stop changing.
+    """
     unseen = np.log(np.eye(NONE + 1)[NONE] * 0.8 + 0.2 / (NONE + 1))
     local = np.array([potentials.shapes.get(shape, unseen) for shape in tokens.shapes])
     for i, label in enumerate(tokens.labels):
@@ -187,15 +202,35 @@ def infer(tokens: Tokens, potentials: Potentials) -> np.ndarray:
     source, target = np.concatenate([edges, edges[:, ::-1]]).T
     tables = np.concatenate([tables, tables.transpose(0, 2, 1)])
     back = np.roll(np.arange(len(source)), len(edges))
+    # Tokens with a fixed label take no messages.
+    taken = np.array(tokens.labels)[target] < 0
     messages = np.zeros((len(source), NONE + 1))
     belief = local
-    for _ in range(ROUNDS if len(source) else 0):
+    change = np.inf if taken.any() else 0.0
+    for _ in range(ROUNDS):
+        if change <= SETTLED:
+            break
         sent = belief[source] - messages[back]
         sent = np.exp(sent - sent.max(axis=1, keepdims=True))
         passed = np.einsum("ei,eij->ej", sent, tables)
-        messages = np.log(passed / passed.sum(axis=1, keepdims=True))
+        passed = np.log(passed / passed.sum(axis=1, keepdims=True)) * taken[:, None]
+        change = np.abs(passed - messages).max()
+        messages = passed
         belief = local.copy()
         np.add.at(belief, target, messages)
+    forwards, backwards = np.argsort(edges[:, 0], kind="stable"), len(edges) + np.argsort(-edges[:, 1], kind="stable")
+    order = [e for e in np.concatenate([forwards, backwards]).tolist() if taken[e]] if change > SETTLED else []
+    sweep = 0
+    while change > SETTLED:
+        change, step = 0.0, SLOWER ** max(0, sweep - SWEEPS)
+        for e in order:
+            sent = belief[source[e]] - messages[back[e]]
+            passed = np.exp(sent - sent.max()) @ tables[e]
+            moved = step * (np.log(passed / passed.sum()) - messages[e])
+            messages[e] += moved
+            belief[target[e]] += moved
+            change = max(change, np.abs(moved).max())
+        sweep += 1
     chance = np.exp(belief - belief.max(axis=1, keepdims=True))
     return chance / chance.sum(axis=1, keepdims=True)
 

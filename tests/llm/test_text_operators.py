@@ -109,6 +109,38 @@ def test_random_field_extends_labels_to_repeated_numbers(spark):
     assert pii.redact(docs).columns == docs.columns and pii.scan_personal_data(documents(spark, [])).count() == 0
 
 
+def leaning_potentials(shape):
+    """Potentials by which tokens of a shape are slightly more often no personal data, and similar tokens agree."""
+    prior = np.log(np.array([0.001, 0.001, 0.001, 0.447, 0.55]))
+    return pii.Potentials({shape: prior}, np.zeros((5, 5)), np.where(np.eye(5, dtype=bool), 10.0, 0.0))
+
+
+@pytest.mark.parametrize("repeats", [3, 12, 400])
+def test_every_repeat_of_a_number_is_found(repeats):
+    # The number is made up for the test.
+    again = "or 442079460123 "
+    text = again * repeats + "call +442079460123 " + again * repeats
+    base, added = pii.find_personal_data(text, leaning_potentials("12"))
+    assert len(base) == 1 and [kind for kind, _, _ in added] == ["phone"] * (2 * repeats)
+
+
+def test_messages_cross_a_long_chain():
+    n = 30
+    tokens = pii.Tokens([(i, i + 1) for i in range(n)], ["12"] * n, [3] + [-1] * (n - 1), [], [(i, i + 1) for i in range(n - 1)])
+    potentials = leaning_potentials("12")
+    # Exact probabilities of a chain, forwards and backwards.
+    local = np.exp(np.array([potentials.shapes["12"]] * n))
+    local[0] = np.eye(5)[3]
+    ahead, behind = [local[0]], [np.ones(5)]
+    for i in range(1, n):
+        ahead.append(local[i] * (ahead[-1] @ np.exp(potentials.far)))
+        ahead[-1] /= ahead[-1].sum()
+        behind.append(np.exp(potentials.far) @ (local[n - i] * behind[-1]))
+        behind[-1] /= behind[-1].sum()
+    exact = np.array(ahead) * np.array(behind[::-1])
+    assert np.allclose(pii.infer(tokens, potentials), exact / exact.sum(axis=1, keepdims=True), atol=1e-3)
+
+
 def github_token(body):
     value, tail = zlib.crc32(body.encode()), ""
     for _ in range(6):
