@@ -32,7 +32,9 @@ ACCEPT = 0.5
 # Marks that are told apart from other punctuation, in groups that count as one class each.
 MARKS = (".", ",", ":;", "!", "?", "|", "*#$%&@^~`", "+=<>/\\_", "-", "'\"", "()[]{}")
 CLASSES = 7 + len(MARKS)
-TEXT_FEATURES = CLASSES * CLASSES + 3
+TEXT_FEATURES = CLASSES * CLASSES + 4
+# Words among which distinct ones are counted, so that the share does not depend on a text's length.
+WINDOW = 200
 SOURCES, LANGUAGES, LENGTHS = 64, 32, 24
 PAGE_FEATURES = SOURCES + LANGUAGES + LENGTHS
 
@@ -51,6 +53,20 @@ def character_classes() -> np.ndarray:
     return table
 
 
+def distinct_shares(words: np.ndarray) -> tuple[float, float]:
+    """Mean and lowest share of distinct words over windows that cover the whole text; the last one ends with it."""
+    if len(words) <= WINDOW:
+        share = len(np.unique(words)) / max(1, len(words))
+        return share, share
+    whole = len(words) // WINDOW * WINDOW
+    windows = words[:whole].reshape(-1, WINDOW)
+    if whole < len(words):
+        windows = np.concatenate([windows, words[None, -WINDOW:]])
+    windows = np.sort(windows, axis=1)
+    shares = (1 + np.count_nonzero(windows[:, 1:] != windows[:, :-1], axis=1)) / WINDOW
+    return shares.mean(), shares.min()
+
+
 def text_view(text: str | None) -> np.ndarray:
     """How often each class of character follows another, and how much its words repeat."""
     counts = np.zeros(CLASSES * CLASSES)
@@ -59,9 +75,7 @@ def text_view(text: str | None) -> np.ndarray:
         counts += np.bincount(classes[:-1] * np.int16(CLASSES) + classes[1:], minlength=len(counts))
     words = word_hashes(text)
     again = np.count_nonzero(words[1:] == words[:-1]) / max(1, len(words) - 1)
-    head = words[:200]
-    distinct = len(np.unique(head)) / max(1, len(head))
-    return np.concatenate([np.sqrt(counts / max(1, counts.sum())), [again, distinct, 1.0]])
+    return np.concatenate([np.sqrt(counts / max(1, counts.sum())), [again, *distinct_shares(words), 1.0]])
 
 
 def page_view(lang: str | None, source: str | None, n_chars: float | None) -> np.ndarray:

@@ -139,6 +139,14 @@ def test_benchmark_passages_are_cut_out(spark):
     assert sorted(r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()) == [1, 2, 3]
 
 
+def test_repetition_is_seen_wherever_it_starts():
+    fresh = " ".join(f"w{i}" for i in range(400))
+    late = quality.text_view(fresh + " buy our fine red wine today" * 1000)
+    assert quality.text_view(fresh)[-3:].tolist() == [1.0, 1.0, 1.0]
+    assert late[-3] < 0.1 and late[-2] == 6 / 200
+    assert quality.text_view(fresh + " end" * 30)[-2] < 0.9
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     docs, labels = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
     model = quality.train(docs, labels.where("doc_id % 4 > 0"))
