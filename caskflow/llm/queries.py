@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskflow.llm import bpe, contamination, jaccard, language, licenses, pii, quality, secrets, urls, vectors
+from caskflow.llm import bpe, contamination, jaccard, language, licenses, pieces, pii, quality, secrets, urls, vectors
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # Sites that the crawl must keep or leave out.
 SITE_RULES = (
@@ -117,3 +118,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         contamination.is_contaminated().alias("contaminated"),
     )
+
+
+def piece_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded with a SentencePiece model and decoded again, as digests of ids and text."""
+    model = pieces.read_model(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
+    return pieces.encode_texts(_table(spark, tables_dir, "documents"), model, keep_ids=False)
