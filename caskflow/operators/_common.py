@@ -85,21 +85,26 @@ def global_positions(df: DataFrame, value: str, tie: str, ranges: int = 64) -> D
     )
     earlier_cuts = F.filter("_cuts", lambda x: x < place)
     assigned = materialize(attach_totals(df, cuts).withColumn("_b", F.size(earlier_cuts)).drop("_cuts"))
-    per_range = assigned.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    per_value = assigned.groupBy("_b", value).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    per_range = per_value.groupBy("_b").agg(
+        F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.max(value).alias("_first"), F.min(value).alias("_last"), F.min_by("_n", value).alias("_n_last")
+    )
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select(
-        "_b",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n0"),
-        F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_s0"),
+    # A value that earlier ranges end with has its first place there.
+    begun = F.filter(F.collect_list(F.struct("_last", (F.col("_n1") - F.col("_n_last") + 1).alias("place"))).over(earlier), lambda x: x["_last"] == F.col("_first"))
+    offsets = (
+        per_range.withColumn("_n0", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .withColumn("_s0", F.coalesce(F.sum("_s").over(earlier), F.lit(0)))
+        .withColumn("_n1", F.col("_n0") + F.col("_n"))
+        .withColumn("_begun", F.array_min(F.transform(begun, lambda x: x["place"])))
+        .select("_b", "_n0", "_s0", "_first", "_begun")
     )
     in_range = Window.partitionBy("_b").orderBy(F.col(value).desc(), F.col(tie).asc())
     local_before = F.coalesce(F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = materialize(
+    rank = F.col("_n0") + F.rank().over(Window.partitionBy("_b").orderBy(F.col(value).desc()))
+    return materialize(
         assigned.join(F.broadcast(offsets), "_b")
-        .withColumn("_place", (F.col("_n0") + F.row_number().over(in_range)).cast("bigint"))
+        .withColumn("_rank", F.when(F.col(value) == F.col("_first"), F.coalesce("_begun", rank)).otherwise(rank).cast("bigint"))
         .withColumn("_before", F.col("_s0") + local_before)
-        .drop("_b", "_n0", "_s0")
+        .drop("_b", "_n0", "_s0", "_first", "_begun")
     )
-    # Equal values share the place of the first of them.
-    ranks = placed.groupBy(value).agg(F.min("_place").alias("_rank"))
-    return placed.drop("_place").join(ranks, value)

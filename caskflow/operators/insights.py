@@ -9,6 +9,7 @@ task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from caskflow.functions.stats import exact, safe_ratio, total
 from caskflow.operators._common import attach_totals, dated, global_positions, top_k, with_keys
 from caskflow.schema import MEASURES, TOTAL_TYPE
+from caskflow.session import materialize
 
 
 def _tot(c: str, alias: str | None = None):
@@ -33,7 +35,7 @@ def _supplier_totals(df: DataFrame, measures: Sequence[str] = ("retail_sales",))
 
 def item_type_sales_share(df: DataFrame) -> DataFrame:
     """Each item type's percentage of total retail sales."""
-    totals = with_keys(df, ["item_type"]).groupBy("item_type").agg(_tot("retail_sales", "total_retail_sales"))
+    totals = materialize(with_keys(df, ["item_type"]).groupBy("item_type").agg(_tot("retail_sales", "total_retail_sales")))
     grand = totals.agg(F.sum("total_retail_sales").alias("_all"))
     return attach_totals(totals, grand).select(
         "item_type",
@@ -66,9 +68,7 @@ def missing_months(df: DataFrame) -> DataFrame:
     The calendar is generated from the one-row date range, and observed
     months (one row each) are removed with an anti-join.
     """
-    observed = dated(df).select("date").distinct()
-    # Counting the observed months keeps the span on the same distinct dates
-    # (and shuffle) as the anti-join, instead of a second scan.
+    observed = materialize(dated(df).select("date").distinct())
     span = observed.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("n"))
     calendar = span.filter(F.col("n") > 0).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("date")
@@ -80,7 +80,7 @@ def missing_months(df: DataFrame) -> DataFrame:
 
 def peak_and_trough_months(df: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` strongest and ``k`` weakest year-months by retail sales."""
-    monthly = dated(df).groupBy("year", "month").agg(_tot("retail_sales"))
+    monthly = materialize(dated(df).groupBy("year", "month").agg(_tot("retail_sales")))
     earlier = [F.col("year").asc(), F.col("month").asc()]
     peaks = top_k(monthly, k, [F.col("retail_sales").desc(), *earlier]).withColumn("label", F.lit("peak"))
     troughs = top_k(monthly, k, [F.col("retail_sales").asc(), *earlier]).withColumn("label", F.lit("trough"))
@@ -93,17 +93,21 @@ def monthly_spikes(df: DataFrame, z: float = 2) -> DataFrame:
     monthly = with_keys(dated(df), ["item_type"]).groupBy("item_type", "year", "month").agg(_tot("retail_sales"))
     w = Window.partitionBy("item_type")
     n, total = F.count(F.lit(1)).over(w), F.sum("retail_sales").over(w)
-    # Deviations times n, in cents, are whole numbers, so the limit is decided without rounding.
+    # Deviations times n, in cents, are whole numbers, so the limit is decided without rounding
+    # unless their squares have more than 38 digits.
+    whole = ((F.col("retail_sales") * n - total) * 100).cast("decimal(38,0)")
+    limit = Decimal(str(z)) ** 2
+    far = F.try_multiply(F.try_multiply("_d", "_d"), (F.col("_n") - 1).cast("decimal(10,0)")) >= F.try_multiply("_all", F.lit(limit))
+    rounded = F.pow(F.col("_d").cast("double"), 2)
     stats = (
         monthly.withColumn("_n", n)
         .withColumn("mean", F.try_divide(total.cast("double"), n))
         .withColumn("stddev", F.stddev_samp(F.col("retail_sales").cast("double")).over(w))
-        .withColumn("_d", ((F.col("retail_sales") * n - total) * 100).cast("double"))
-        .withColumn("_all", F.sum(F.col("_d") * F.col("_d")).over(w))
+        .withColumn("_d", whole)
+        .withColumn("_all", F.try_sum(F.try_multiply("_d", "_d")).over(w))
+        .withColumn("_far", F.coalesce(far, rounded * (F.col("_n") - 1) >= float(limit) * F.sum(rounded).over(w)))
     )
-    return stats.filter(
-        (F.col("_all") > 0) & (F.col("_d") * F.col("_d") * (F.col("_n") - 1) >= F.lit(z * z) * F.col("_all"))
-    ).select(
+    return stats.filter("_far and stddev > 0 and coalesce(_all > 0, true)").select(
         "item_type",
         "year",
         "month",
@@ -202,7 +206,7 @@ def warehouse_heavy_suppliers(df: DataFrame, ratio: float = 10) -> DataFrame:
 
 def low_volume_suppliers(df: DataFrame, max_share: float = 0.001) -> DataFrame:
     """Suppliers with less than ``max_share`` of total retail sales (zero and negative included)."""
-    t = _supplier_totals(df)
+    t = materialize(_supplier_totals(df))
     grand = t.agg(F.sum("total_retail_sales").alias("_all"))
     return (
         attach_totals(t, grand)
@@ -229,7 +233,7 @@ def placeholder_supplier_sales(df: DataFrame, names: Sequence[str] = ("default",
 
 def supplier_concentration(df: DataFrame, k: int = 10) -> DataFrame:
     """Share of total retail sales held by the top ``k`` suppliers (one row)."""
-    t = _supplier_totals(df)
+    t = materialize(_supplier_totals(df))
     top = top_k(t, k, [F.col("total_retail_sales").desc(), F.col("supplier").asc()]).agg(
         F.coalesce(F.sum("total_retail_sales"), F.lit(0)).cast(TOTAL_TYPE).alias("top_k_retail_sales")
     )
@@ -273,7 +277,7 @@ def item_fragmentation(df: DataFrame, k: int = 5) -> DataFrame:
     task applies before the shuffle (a window group limit), so only ``k``
     rows per type and task move; counts and totals are a plain aggregate.
     """
-    per_code = with_keys(df, ["item_type"]).groupBy("item_type", "item_code").agg(_tot("retail_sales", "r"))
+    per_code = materialize(with_keys(df, ["item_type"]).groupBy("item_type", "item_code").agg(_tot("retail_sales", "r")))
     per_type = per_code.groupBy("item_type").agg(
         F.count("item_code").alias("n_item_codes"),
         F.sum("r").cast(TOTAL_TYPE).alias("total_retail_sales"),

@@ -10,8 +10,6 @@ frames and joins on ``p``, never with ``lag``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -258,9 +256,7 @@ def peak_month_for_most_items(df: DataFrame) -> DataFrame:
     Both the scores and the coverage come from one (item, month, year)
     aggregate; the coverage table has at most twelve rows and is broadcast.
     """
-    base = with_keys(dated(df), ["item_code"]).groupBy("item_code", "month", "year").agg(_tot("retail_sales", "r"))
-    # Years per month, counted over the month-year sums of the same aggregate
-    # as the scores, so both branches share one scan and shuffle.
+    base = materialize(with_keys(dated(df), ["item_code"]).groupBy("item_code", "month", "year").agg(_tot("retail_sales", "r")))
     coverage = (
         base.groupBy("month", "year")
         .agg(F.sum("r").alias("_r"))
@@ -282,20 +278,17 @@ def peak_month_for_most_items(df: DataFrame) -> DataFrame:
     return peaks.groupBy("month").agg(F.count(F.lit(1)).alias("n_items"))
 
 
-# Smallest number that 1 to 24 years all divide.
-COMMON_YEARS = math.lcm(*range(1, 25))
-
-
 def seasonal_index_by_type(df: DataFrame) -> DataFrame:
     """Sales per observed year over the type's mean across its present months.
 
-    Whether that mean is 0 is decided exactly: the months' sums are brought to
-    a common denominator, which holds for up to 24 observed years.
+    Whether that mean is 0 is decided exactly, by bringing the months' sums to
+    the smallest number of years that all their numbers of years divide.
     """
-    s = seasonal_trend_by_type(df)
     w = Window.partitionBy("item_type")
-    share = F.lit(COMMON_YEARS).cast("decimal(10,0)") / F.col("years_observed").cast("decimal(4,0)")
-    scaled = F.col("total_retail_sales").cast("decimal(25,2)") * F.round(share, 0).cast("decimal(10,0)")
+    s = seasonal_trend_by_type(df).withColumn("_years", F.array_distinct(F.collect_list("years_observed").over(w)))
+    common = """aggregate(_years, 1L, (all, years) ->
+        all * element_at(filter(sequence(1L, years), k -> all * k % years = 0), 1))"""
+    scaled = F.col("total_retail_sales").cast("decimal(25,2)") * F.expr(f"{common} div years_observed").cast("decimal(12,0)")
     some = F.sum(scaled).over(w) != 0
     return s.select(
         "item_type",
@@ -364,6 +357,7 @@ def item_type_frequency(df: DataFrame) -> DataFrame:
     per_type = per_code.groupBy("item_type").agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.count("item_code").alias("n_item_codes")
     )
+    per_type = materialize(per_type)
     grand = per_type.agg(F.sum("n_rows").alias("_all"))
     return attach_totals(per_type, grand).select(
         "item_type", "n_rows", safe_ratio("n_rows", "_all").alias("row_share"), "n_item_codes"
@@ -382,7 +376,7 @@ def top_supplier(df: DataFrame, k: int = 1) -> DataFrame:
 
 def supplier_sales_share(df: DataFrame) -> DataFrame:
     """Each supplier's percentage of total retail sales (retail only)."""
-    totals = _supplier_totals(df)
+    totals = materialize(_supplier_totals(df))
     grand = totals.agg(F.sum("total_retail_sales").alias("_all"))
     return attach_totals(totals, grand).select(
         "supplier",
@@ -400,9 +394,7 @@ def steady_transfer_low_retail(
     the table's observed months, total transfers are positive, and total
     retail is at most ``max_ratio`` times total transfers.
     """
-    monthly = _monthly(df, ["supplier"], ["retail_transfers", "retail_sales"])
-    # Months present, counted over per-month sums of the same aggregate as
-    # the suppliers, so both branches share one scan and shuffle.
+    monthly = materialize(_monthly(df, ["supplier"], ["retail_transfers", "retail_sales"]))
     per_month = monthly.groupBy("p").agg(F.sum("retail_transfers").alias("_t"), F.sum("retail_sales").alias("_r"))
     n_months = per_month.agg(
         F.count(F.when(F.col("_t").isNotNull() | F.col("_r").isNotNull(), 1)).alias("n_months")

@@ -241,3 +241,28 @@ def test_suppliers_with_equal_totals_share_a_rank(spark):
     got = {r["supplier"]: r for r in questions.supplier_comparison(_sales(spark, rows)).collect()}
     assert len(got) == 200 and [got[s]["sales_rank"] for s in ("s000", "s001", "s002", "s199")] == [1, 1, 3, 3]
     assert float(got["s002"]["gap_to_leader"]) == 10 and got["s000"]["gap_to_mean"] == pytest.approx(9.9)
+
+
+def test_a_spike_exactly_at_the_limit_is_kept_for_large_totals(spark):
+    # Of nine months, two lie as far above and below the mean as two deviations.
+    sales = [90_000_000.01 + x for x in (1_234_567.89, -1_234_567.89, 0, 0, 0, 0, 0, 0, 0)]
+    rows = [(2019, m, "s", "1", "d", "wine", round(v, 2), 0, 0) for m, v in enumerate(sales, 1)]
+    assert {r["month"] for r in insights.monthly_spikes(_sales(spark, rows)).collect()} == {1, 2}
+    assert insights.monthly_spikes(_sales(spark, rows), z=2.01).collect() == []
+
+
+def test_a_mean_of_exactly_zero_over_many_years(spark):
+    # 25 years of January against one of February: 0.07 / 25 - 0.07 / 25, written as other sums.
+    rows = [(1990 + y, 1, "s", "1", "d", "wine", 0.01 if y < 25 else 0, 0, 0) for y in range(25)]
+    rows += [(1990, 2, "s", "1", "d", "wine", -0.01, 0, 0)]
+    got = [r["seasonal_index"] for r in questions.seasonal_index_by_type(_sales(spark, rows)).collect()]
+    assert got == [None, None]
+
+
+def test_runs_of_equal_totals_over_several_ranges_share_their_first_place(spark):
+    from caskflow.operators._common import global_positions
+
+    totals = [9] * 3 + [5] * 150 + [4] + [0] * 200 + [-1] * 40
+    df = spark.createDataFrame([(f"s{i:03d}", v) for i, v in enumerate(totals)], "supplier string, total bigint")
+    got = {r["supplier"]: (r["_rank"], r["_before"]) for r in global_positions(df, "total", "supplier", 16).collect()}
+    assert got == {f"s{i:03d}": (totals.index(v) + 1, sum(totals[:i])) for i, v in enumerate(totals)}
