@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caskflow.operators import audits, cleaning, insights, items, questions, summaries
-from caskflow.plans import answers, batch, corrections, narrative
+from caskflow.plans import answers, batch, changes, corrections, narrative
 from caskflow.schema import FEED_RECORD_KEY, UPLOAD_SCHEMA
 from caskflow.session import work_dir
 from caskflow.sources import csv_io
@@ -500,6 +500,16 @@ def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sales_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the rows that each delivery adds to the sales table or removes from it."""
+    return changes.store_changes(spark, feed(spark, tables_dir), work_dir(spark, "changes"))
+
+
+def current_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the nine summaries up to date delivery by delivery; the summaries after the last one."""
+    return changes.update_summaries(spark, feed(spark, tables_dir), work_dir(spark, "changes"), work_dir(spark, "summaries"))
+
+
 # ---- items, and corrections of the feed ----------------------------------------
 
 

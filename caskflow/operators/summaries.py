@@ -112,8 +112,8 @@ def head_sample(df: DataFrame, n: int = 100) -> DataFrame:
 
 
 # Grouping sets of the bundle and the sections each one feeds.
-_SET_COLUMNS = ["item_type", "year", "month", "supplier", "item_description"]
-_SETS = {
+SET_COLUMNS = ["item_type", "year", "month", "supplier", "item_description"]
+SETS = {
     "type": ["item_type"],
     "year": ["year"],
     "description": ["item_description"],
@@ -123,10 +123,11 @@ _SETS = {
 }
 
 
-def _set_flag(name: str):
-    cols = _SETS[name]
+def set_flag(name: str):
+    """Whether a row of the grouping sets belongs to the named one."""
+    cols = SETS[name]
     cond = F.lit(True)
-    for c in _SET_COLUMNS:
+    for c in SET_COLUMNS:
         cond = cond & (F.grouping(c) == (0 if c in cols else 1))
     return cond
 
@@ -162,18 +163,30 @@ def bundle_with_amounts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     # Segment columns are copied, as they can also be columns of the summaries.
     segment = [f"_segment_{c}" for c in by]
-    sets = [segment + cols for cols in _SETS.values()]
+    sets = [segment + cols for cols in SETS.values()]
     grouped = materialize(
         with_keys(df, by).withColumns({own: F.col(c) for own, c in zip(segment, by)})
-        .groupingSets(sets, *(segment + _SET_COLUMNS))
+        .groupingSets(sets, *(segment + SET_COLUMNS))
         .agg(
             total("retail_sales").cast(TOTAL_TYPE).alias("r"),
             total("retail_transfers").cast(TOTAL_TYPE).alias("t"),
             total("warehouse_sales").cast(TOTAL_TYPE).alias("w"),
             exact_mean("retail_sales").alias("avg_r"),
-            *[_set_flag(name).alias(f"is_{name}") for name in _SETS],
+            *[set_flag(name).alias(f"is_{name}") for name in SETS],
         )
     )
+    return bundle_of_groups(grouped, by)
+
+
+def bundle_of_groups(grouped: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The bundle of sums that are already grouped.
+
+    ``grouped`` has the columns of the grouping sets, for each set a flag
+    ``is_<set>``, the sums ``r``, ``t`` and ``w`` of the three measures and
+    ``avg_r``, the mean of retail sales.  Segment columns are named
+    ``_segment_<column>``.
+    """
+    segment = [f"_segment_{c}" for c in by]
     month_key = F.format_string("%d-%02d", F.col("year"), F.col("month"))
     entries = F.array(
         F.when(

@@ -16,6 +16,7 @@ from caskflow.operators.cleaning import clean_sales
 from caskflow.schema import CLEAN_COLUMNS, MEASURE_TYPE, clean_schema
 from caskflow.sources import csv_io
 from caskflow.sources.feed import as_feed, latest_deliveries, raw_records
+from caskflow.sources.versions import publish
 
 SOURCE_COL = "_source_file"
 BAD_COL = "bad_record"
@@ -117,15 +118,13 @@ def refresh_snapshot(
     the file it repeats; repeats inside a file are kept.  The table is
     stored partitioned by year (NULL years in their own partition), and
     running the job twice gives the same table.  Returns the table read back.
+
+    Each refresh writes a folder of its own under ``table_path`` and only then
+    makes it the current one, so readers see the old or the new table and never
+    a mixture.  Read it with :func:`caskflow.sources.csv_io.table_scan`.
     """
     table = clean_sales(raw_records(latest_deliveries(as_feed(spark, feed))), measure_type)
     # Rows are brought together by year before the write, and large years
     # split, so that files have a sensible size.
-    (
-        table.hint("rebalance", F.col("year"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("year")
-        .parquet(table_path)
-    )
+    publish(spark, table_path, table.hint("rebalance", F.col("year")).write.partitionBy("year").parquet)
     return csv_io.table_scan(spark, table_path, clean_schema(measure_type))

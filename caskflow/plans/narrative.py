@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import sys
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -238,23 +240,67 @@ def _call(client, prompt_id: str, prompt: str, model: str | None) -> str:
     return client(messages)
 
 
-def _answer_batches(client_factory: Callable[[], object], model: str | None, store_factory: Callable[[], object] | None = None):
+class FolderStore:
+    """Texts by name in a shared folder, one file each, written once and kept.
+
+    The folder can be on any storage that the Python library pyarrow reaches by
+    its path or URI: a shared disk, or an object or Hadoop store.
+    """
+
+    def __init__(self, path: str) -> None:
+        from pyarrow import fs
+
+        self.files, self.root = fs.FileSystem.from_uri(path)
+        self.files.create_dir(self.root, recursive=True)
+
+    def get(self, name: str) -> str | None:
+        """The text stored under the name, or None."""
+        try:
+            with self.files.open_input_stream(f"{self.root}/{name}") as stream:
+                return stream.read().decode("utf-8")
+        except FileNotFoundError:
+            return None
+
+    def __setitem__(self, name: str, text: str) -> None:
+        # The file gets its name once it is complete.
+        unfinished = f"{self.root}/{name}-{uuid.uuid4().hex}.part"
+        with self.files.open_output_stream(unfinished) as stream:
+            stream.write(text.encode("utf-8"))
+        self.files.move(unfinished, f"{self.root}/{name}")
+
+
+def _answer_batches(client_factory: Callable[[], object], model: str | None, store_factory: Callable[[], object], run_id: str):
+    def answer(client, store, prompt_id: str, prompt: str) -> tuple:
+        """The answer and, if there is none, the failure's kind, message and HTTP status."""
+        text = store.get(prompt_id)
+        if text is not None:
+            return text, None, None, None
+        # A failure counts for this run only, so that a later run can try again.
+        failed = f"{prompt_id}-{run_id}"
+        failure = store.get(failed)
+        if failure is not None:
+            return None, *json.loads(failure)
+        try:
+            text = _call(client, prompt_id, prompt, model)
+        except Exception as exc:
+            kind, status = _classify(exc)
+            store[failed] = json.dumps([kind, str(exc), status])
+            return None, kind, str(exc), status
+        if text is None:
+            store[failed] = json.dumps([None, None, None])
+        else:
+            store[prompt_id] = text
+        return text, None, None, None
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        store = store_factory() if store_factory else {}
+        store = store_factory()
         for batch in batches:
             out = []
             rows = zip(batch["prompt_id"], batch["segment"], batch["prompt"], batch["attempt"])
             for prompt_id, segment, prompt, attempt in rows:
                 at = datetime.now(timezone.utc).replace(tzinfo=None)
-                try:
-                    text = store.get(prompt_id)
-                    if text is None:
-                        text = store[prompt_id] = _call(client, prompt_id, prompt, model)
-                    out.append((prompt_id, segment, text, None, None, None, at, int(attempt)))
-                except Exception as exc:
-                    kind, status = _classify(exc)
-                    out.append((prompt_id, segment, None, kind, str(exc), status, at, int(attempt)))
+                out.append((prompt_id, segment, *answer(client, store, prompt_id, prompt), at, int(attempt)))
             yield pd.DataFrame(out, columns=ANSWER_SCHEMA.fieldNames())
 
     return run
@@ -295,11 +341,13 @@ def answer_prompts(
     not sent again; one whose calls all failed is sent again as its next
     attempt.  Returns the latest attempt of each prompt.
 
-    A task that is retried after a lost executor would repeat its calls.
-    ``store_factory`` prevents that: it opens, in each task, a mapping from
-    prompt id to answer text on shared storage, which is asked before each
-    call and told each answer.  Compatible clients also get the prompt id as
-    the request's idempotency key.
+    The outcome of each call is also kept at once in a store on shared storage,
+    which is asked before each call, so a task that is retried after a lost
+    executor does not send its prompts again.  By default that is a folder
+    beside ``answers_path`` (:class:`FolderStore`); ``store_factory`` can open
+    another mapping from names to texts in each task.  Only a call that is
+    under way when its executor is lost is repeated; compatible clients get the
+    prompt id as the request's idempotency key for that case.
 
     Calls wait on the network, so prompts are spread over ``concurrency``
     tasks (default: the cluster's default parallelism) rather than left in
@@ -322,7 +370,8 @@ def answer_prompts(
         todo = todo.withColumn("attempt", F.lit(1))
     todo = todo.repartition(concurrency or spark.sparkContext.defaultParallelism)
     _ship_with_tasks(client_factory, _answer_batches, *([store_factory] if store_factory else []))
-    todo.mapInPandas(_answer_batches(client_factory, model, store_factory), ANSWER_SCHEMA).write.mode("append").parquet(answers_path)
+    store_factory = store_factory or partial(FolderStore, f"{answers_path.rstrip('/')}__sent")
+    todo.mapInPandas(_answer_batches(client_factory, model, store_factory, uuid.uuid4().hex), ANSWER_SCHEMA).write.mode("append").parquet(answers_path)
     return latest_answers(spark.read.schema(ANSWER_SCHEMA).parquet(answers_path), prompts)
 
 

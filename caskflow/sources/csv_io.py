@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from caskflow.functions.casts import DECIMAL_PATTERN
 from caskflow.schema import CLEAN_SCHEMA, RAW_SCHEMA
+from caskflow.sources.versions import published
 
 # Quote and escape are both '"': a quote inside a quoted field is doubled.
 READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "sep": ",", "mode": "PERMISSIVE"}
@@ -111,8 +112,13 @@ def bulk_load_csv(
 
 
 def table_scan(spark: SparkSession, table_path: str, schema: T.StructType = CLEAN_SCHEMA) -> DataFrame:
-    """Read the whole stored sales table (filters later reach its partitions)."""
-    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+    """Read the whole stored sales table (filters later reach its partitions).
+
+    If the table has versions, the latest is read, also while a new one is written.
+    """
+    versions = published(spark, table_path)
+    path = versions[-1].folder if versions else table_path
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 # A text that no real field starts with: it keeps every record failing

@@ -12,6 +12,9 @@ batch covered, and every batch writes its rows and its ledger of ingested
 file names into partitions keyed by the batch id, replacing them if the
 batch is re-run after a failure.  Stopping after any batch and starting
 again therefore neither loses nor repeats a file.
+
+Every so many batches their small files are merged into a folder of large
+ones, each row once.  Readers go on with the old files until the merged ones are complete.
 """
 
 from __future__ import annotations
@@ -22,8 +25,10 @@ from pyspark.sql import functions as F
 from caskflow.operators.cleaning import clean_sales
 from caskflow.schema import FEED_FILE_KEY, FEED_SCHEMA, MEASURE_TYPE, RAW_FIELDS, RAW_SCHEMA, clean_schema
 from caskflow.sources.csv_io import READ_OPTIONS
+from caskflow.sources.versions import publish, published, read_or_none
 
 BATCH_COL = "_batch_id"
+COMPACT_EVERY = 100
 
 
 def feed_record_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,20 +65,58 @@ def raw_csv_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger: int
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def _merged(path: str) -> str:
+    return f"{path.rstrip('/')}__merged"
+
+
+def _batches_path(spark: SparkSession, path: str) -> str:
+    """Where batches are written: a new folder after each merge."""
+    merged = published(spark, _merged(path))
+    return f"{_merged(path)}/after-{merged[-1].number}" if merged else path
+
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All batches of a table, merged or not; None if there is none yet."""
+    merged = published(spark, _merged(path))
+    recent = read_or_none(spark, _batches_path(spark, path))
+    if not merged:
+        return recent
+    old = spark.read.parquet(*[entry.folder for entry in merged])
+    return old if recent is None else old.unionByName(recent)
 
-def _ingest_batch(table_path: str, ledger_path: str, measure_type: str):
+
+def merge_batches(spark: SparkSession, path: str, until: int | None = None) -> None:
+    """Merge the files of all batches up to ``until`` that have not been merged yet.
+
+    ``until`` is the last batch but one if it is not given, as the last one may
+    be written again after a failure.  Don't call this while the stream is running;
+    it merges by itself.  The small files stay where they were, unread.
+    """
+    recent = read_or_none(spark, _batches_path(spark, path))
+    if recent is None:
+        return
+    if until is None:
+        until = recent.agg(F.max(BATCH_COL)).first()[0] - 1
+    done = recent.where(F.col(BATCH_COL) <= until)
+    left = recent.where(F.col(BATCH_COL) > until)
+    if done.isEmpty():
+        return
+    if not left.isEmpty():
+        # Batches that stay single move along to the next folder.
+        left.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(f"{_merged(path)}/after-{until}")
+    publish(spark, _merged(path), done.hint("rebalance").write.parquet, number=until)
+
+
+def _ingest_batch(table_path: str, ledger_path: str, measure_type: str, compact_every: int | None):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        merged = published(spark, _merged(ledger_path))
+        if compact_every and batch_id - (merged[-1].number if merged else -1) > compact_every:
+            # All earlier batches are complete, as this one has begun.
+            merge_batches(spark, table_path, batch_id - 1)
+            merge_batches(spark, ledger_path, batch_id - 1)
         files = batch.select(*FEED_FILE_KEY).distinct()
-        ledger = _read_or_none(spark, ledger_path)
+        ledger = read_batches(spark, ledger_path)
         if ledger is None:
             known = files.select("file_name", F.col("delivered_at").alias("_first")).limit(0)
         else:
@@ -95,9 +138,9 @@ def _ingest_batch(table_path: str, ledger_path: str, measure_type: str):
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COL)
-            .parquet(ledger_path)
+            .parquet(_batches_path(spark, ledger_path))
         )
-        stored = _read_or_none(spark, ledger_path)
+        stored = read_or_none(spark, _batches_path(spark, ledger_path))
         if stored is None:
             return  # no file has arrived yet
         new_files = stored.filter(F.col(BATCH_COL) == batch_id).select(*FEED_FILE_KEY)
@@ -108,7 +151,7 @@ def _ingest_batch(table_path: str, ledger_path: str, measure_type: str):
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COL)
-            .parquet(table_path)
+            .parquet(_batches_path(spark, table_path))
         )
 
     return run
@@ -117,7 +160,7 @@ def _ingest_batch(table_path: str, ledger_path: str, measure_type: str):
 def ingested_table(spark: SparkSession, table_path: str, measure_type: str = MEASURE_TYPE) -> DataFrame:
     """The ingested sales table in its ten clean columns."""
     schema = clean_schema(measure_type)
-    table = _read_or_none(spark, table_path)
+    table = read_batches(spark, table_path)
     if table is None:
         return spark.createDataFrame([], schema)
     return table.select(*schema.fieldNames())
@@ -131,6 +174,7 @@ def ingest_new_files(
     measure_type: str = MEASURE_TYPE,
     ledger_path: str | None = None,
     every: str | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ):
     """Clean and append the feed files that arrived since the last run.
 
@@ -143,11 +187,14 @@ def ingest_new_files(
     later files.  With ``every`` (e.g. ``"10 minutes"``) it keeps running,
     checking for new files at that interval, and returns the running
     :class:`~pyspark.sql.streaming.StreamingQuery`.
+
+    After ``compact_every`` batches their files are merged (None: never).  Read
+    the table with :func:`ingested_table`.
     """
     ledger_path = ledger_path or f"{table_path.rstrip('/')}__ingested_files"
     if isinstance(records, str):
         records = raw_csv_stream(spark, records)
-    writer = records.writeStream.foreachBatch(_ingest_batch(table_path, ledger_path, measure_type)).option(
+    writer = records.writeStream.foreachBatch(_ingest_batch(table_path, ledger_path, measure_type, compact_every)).option(
         "checkpointLocation", checkpoint_path
     )
     if every:

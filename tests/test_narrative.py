@@ -6,6 +6,8 @@ import csv
 import hashlib
 import io
 import json
+import subprocess
+import sys
 from decimal import Decimal
 
 import pytest
@@ -270,3 +272,38 @@ def test_a_day_without_an_answer_is_retried_once_and_fails(spark, sf0001, scratc
             f"{scratch_dir}/t", f"{scratch_dir}/r", f"{scratch_dir}/a", dead_client, sleep=waits.append,
         )
     assert waits == [daily.RETRY_DELAY_SECONDS]
+
+
+RETRIED_TASK = """
+import os, sys
+from pyspark.sql import SparkSession
+from caskflow.plans import narrative
+
+folder = sys.argv[1]
+
+def make_client():
+    def call(messages):
+        text = messages[-1]["content"]
+        with open(f"{folder}/calls", "a") as file:
+            file.write(text + "\\n")
+        if text == "third" and not os.path.exists(f"{folder}/lost"):
+            open(f"{folder}/lost", "w").close()
+            os._exit(1)  # the worker is lost during its third call
+        if text == "second":
+            raise ValueError("no answer")
+        return text.upper()
+    return call
+
+spark = SparkSession.builder.master("local[1,4]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", folder).getOrCreate()
+prompts = spark.createDataFrame([(f"p{i}", "all", text) for i, text in enumerate(["first", "second", "third"])], "prompt_id string, segment string, prompt string")
+rows = narrative.answer_prompts(spark, prompts.coalesce(1).sortWithinPartitions("prompt_id"), make_client, f"{folder}/answers", concurrency=1).orderBy("prompt_id").collect()
+assert [(r.answer, r.error_message) for r in rows] == [("FIRST", None), (None, "no answer"), ("THIRD", None)], rows
+"""
+
+
+def test_a_retried_task_does_not_send_its_prompts_again(scratch_dir):
+    # Made-up prompts; a session of its own, as only this one retries tasks.
+    subprocess.run([sys.executable, "-c", RETRIED_TASK, scratch_dir], check=True, timeout=300)
+    with open(f"{scratch_dir}/calls") as file:
+        calls = file.read().split()
+    assert sorted(calls) == ["first", "second", "third", "third"]

@@ -65,7 +65,7 @@ MULTI_PASS = {"duplicate_feed_records", "sales_distribution", "build_prompts", "
 WRITING = {
     "csv_scan_quoted", "preprocess_raw_feed", "load_processed_to_table", "load_skip_bad_rows", "csv_sink_quoted",
     "csv_sink_compacted", "csv_scan_glob", "csv_sink_gzip", "bulk_load_csv", "refresh_snapshot", "table_scan",
-    "ingest_new_files", "report_text_sink", "answer_business_questions",
+    "ingest_new_files", "sales_table_changes", "current_summaries", "report_text_sink", "answer_business_questions",
 }
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from caskflow.operators.cleaning import clean_sales
 from caskflow.plans import batch
 from caskflow.sources.feed import first_deliveries, latest_deliveries, raw_records
+from caskflow.sources.csv_io import table_scan
+from caskflow.sources.versions import unused_folders
 from caskflow.streaming import ingest
 from tests.compare import normalise
 
@@ -20,7 +22,7 @@ def test_refresh_is_idempotent_and_partitioned(spark, sf001, scratch_dir):
     second = normalise(batch.refresh_snapshot(spark, feed, table).collect())
     assert first == second
     assert first == normalise(clean_sales(raw_records(latest_deliveries(feed))).collect())
-    assert glob.glob(f"{table}/year=*")
+    assert len(glob.glob(f"{table}/version-*/year=2019")) == 2
 
 
 def test_resend_replaces_its_file_in_a_snapshot(spark):
@@ -151,3 +153,42 @@ def test_a_delivery_spread_over_batches_arrives_whole_and_a_resend_is_skipped(sp
         part.coalesce(1).write.mode("append").parquet(landing)
         got = ingest.ingest_new_files(spark, ingest.feed_record_stream(spark, landing), table, checkpoint)
     assert normalise(got.collect()) == normalise(clean_sales(raw_records(one)).collect())
+
+
+def test_readers_never_see_half_a_refresh(spark, sf0001, scratch_dir, monkeypatch):
+    feed = spark.read.parquet(f"{sf0001}/sales_feed.parquet")
+    table, old_names = f"{scratch_dir}/table", F.col("delivered_at") < "2019-01-01"
+    old = batch.refresh_snapshot(spark, feed.where(old_names), table)
+    rows = normalise(old.collect())
+    # A refresh that fails on its way has written some files, but is never read.
+    broken = feed.withColumn("raw_year", F.when(F.col("line_no") > 20, F.raise_error(F.lit("stopped"))).otherwise(F.col("raw_year")))
+    try:
+        batch.refresh_snapshot(spark, broken, table)
+        raise AssertionError("the refresh should have failed")
+    except Exception as exc:
+        assert "stopped" in str(exc)
+    assert normalise(table_scan(spark, table).collect()) == rows
+    new = normalise(batch.refresh_snapshot(spark, feed, table).collect())
+    # A reader that began before the refresh still reads the old table.
+    assert normalise(old.collect()) == rows and len(new) > len(rows)
+    assert normalise(table_scan(spark, table).collect()) == new and len(unused_folders(spark, table)) == 1
+
+
+def test_merged_batches_keep_their_rows_and_the_ledger(spark, sf0001, scratch_dir):
+    feed = spark.read.parquet(f"{sf0001}/sales_feed.parquet").repartition(13, "file_name")
+    landing, table, checkpoint = (f"{scratch_dir}/{n}" for n in ("landing", "table", "checkpoint"))
+    want = normalise(clean_sales(raw_records(first_deliveries(feed))).collect())
+    # Resends lie after all first deliveries, so that batches of single files arrive in order.
+    first_deliveries(feed).write.parquet(landing)
+
+    def run():
+        stream = ingest.feed_record_stream(spark, landing, max_files_per_trigger=1)
+        return ingest.ingest_new_files(spark, stream, table, checkpoint, compact_every=4)
+
+    got = run()
+    assert normalise(got.collect()) == want and len(got.inputFiles()) <= 8
+    ingest.merge_batches(spark, table)
+    ingest.merge_batches(spark, f"{table}__ingested_files")
+    assert normalise(ingest.ingested_table(spark, table).collect()) == want
+    feed.withColumn("delivered_at", F.expr("delivered_at + interval 9 years")).write.mode("append").parquet(landing)
+    assert normalise(run().collect()) == want
