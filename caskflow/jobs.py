@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of feed tables.
 
 Each job takes a session and the folder holding the Parquet tables
-(``sales_feed``, ``csv_uploads``, ``reply_log``, ``question_bank``) and
+(``sales_feed``, ``csv_uploads``, ``reply_log``, ``model_reports``, ``question_bank``) and
 returns a DataFrame.  Analytic jobs read the feed, clean it
 (:func:`caskflow.operators.cleaning.clean_sales`) and apply one operator;
 the cleaning is fused into the scan, and only the nine raw columns are
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskflow.operators import audits, cleaning, insights, items, questions, summaries
+from caskflow.operators import audits, cleaning, continuity, insights, items, questions, report_figures, summaries
 from caskflow.plans import answers, batch, changes, corrections, narrative
 from caskflow.schema import FEED_RECORD_KEY, UPLOAD_SCHEMA
 from caskflow.session import work_dir
@@ -528,6 +528,16 @@ def forecast_item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return items.forecast_item_sales(current_sales(spark, tables_dir))
 
 
+def renumbered_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item codes that went out of use, with the codes under which the items go on."""
+    return continuity.renumbered_items(current_sales(spark, tables_dir))
+
+
+def sales_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months from which an item sells at a lastingly higher or lower level."""
+    return continuity.sales_level_shifts(current_sales(spark, tables_dir))
+
+
 def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each month's retail sales changed as corrections and resends arrived."""
     return corrections.sales_restatements(feed(spark, tables_dir))
@@ -580,6 +590,12 @@ def report_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return narrative.report_text_sink(spark, _reply_log(spark, tables_dir), work_dir(spark, "reports"))
 
 
+def check_report_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures in written reports that the sales records don't bear out, with the right ones."""
+    reports = read_table(spark, _path(tables_dir, "model_reports"))
+    return report_figures.wrong_figures(reports, latest_deliveries(feed(spark, tables_dir)))
+
+
 def supplier_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One prompt per supplier: that supplier's summaries, sample and the questions."""
     return narrative.build_prompts(sales(spark, tables_dir), _questions(spark, tables_dir), by=("supplier",))

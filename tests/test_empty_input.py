@@ -8,7 +8,7 @@ import pytest
 
 from caskflow.__main__ import available_jobs
 
-TABLES = ("sales_feed", "csv_uploads", "reply_log", "question_bank")
+TABLES = ("sales_feed", "csv_uploads", "reply_log", "model_reports", "question_bank")
 
 
 @pytest.fixture(scope="module")

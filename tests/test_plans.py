@@ -80,6 +80,7 @@ def _analytic_jobs():
 # deliveries read the files' names and times once more to find them.
 SCANS = {
     "supplier_comparison": 0, "supplier_abc_tiers": 0, "summary_bundle": 0, "summary_as_json": 0, "forecast_item_sales": 0,
+    "renumbered_items": 0, "check_report_figures": 0, "sales_level_shifts": 2,
     **dict.fromkeys((
         "item_fragmentation", "item_type_frequency", "item_type_sales_share", "low_volume_suppliers", "missing_months",
         "peak_and_trough_months", "peak_month_for_most_items", "steady_transfer_low_retail", "supplier_concentration",

@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 
 from caskflow import jobs
-from caskflow.operators import audits_sql, cleaning_sql, insights_sql, items_sql, questions_sql, summaries_sql
+from caskflow.operators import audits_sql, cleaning_sql, continuity_sql, insights_sql, items_sql, questions_sql, summaries_sql
 from tests.compare import diff, duck_connection
 
 # Parts of statements can share their name with a helper that the jobs import; these are no pairs.
 PAIRS = sorted(
     (name[:-4].lower(), getattr(mod, name))
-    for mod in (cleaning_sql, summaries_sql, questions_sql, insights_sql, items_sql, audits_sql)
+    for mod in (cleaning_sql, summaries_sql, questions_sql, insights_sql, items_sql, audits_sql, continuity_sql)
     for name in dir(mod)
     if name.endswith("_SQL") and getattr(getattr(jobs, name[:-4].lower(), None), "__module__", None) == jobs.__name__
 )
