@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import sentencepiece_model_pb2
 
-from caskflow.llm.text import blocks
+from caskflow.llm.text import blocks, with_findings
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -190,18 +190,17 @@ def encode_texts(docs: DataFrame, vocabulary: list[bytes], keep_ids: bool = True
     """
     shipped = _Shipped(docs.sparkSession, vocabulary)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = shipped.coder()
         for batch in batches:
-            texts = [text or "" for text in batch["text"]]
+            texts = [text or "" for text in batch]
             rows = []
             for start, end in blocks(texts):
-                for doc_id, ids in zip(batch["doc_id"][start:end], coder.encode(texts[start:end]), strict=True):
-                    row = [doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()]
+                for ids in coder.encode(texts[start:end]):
+                    row = [len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()]
                     rows.append(row + [ids.astype(np.int64)] if keep_ids else row)
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * keep_ids
+            names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * keep_ids
             yield pd.DataFrame(rows, columns=names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<bigint>" * keep_ids
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<bigint>" * keep_ids
+    return with_findings(docs, run, schema)

@@ -122,9 +122,13 @@ def is_contaminated(n_words: str = "n_words", n_hit: str = "n_hit") -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those whose text is contaminated; NULL ids stay."""
-    bad = find_contamination(docs, benchmark).where(is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti")
+    """The rows of ``docs`` without those whose text is contaminated.
+
+    Texts are told apart by a hash, so other texts of the same id stay.
+    """
+    marked = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    bad = find_contamination(marked, benchmark).where(is_contaminated()).select(F.col("doc_id").alias("_contaminated")).distinct()
+    return docs.join(bad, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_contaminated"), "left_anti")
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -76,15 +76,15 @@ def fewest_matches(threshold: float, tolerance: float) -> tuple[int, ...]:
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+        for doc_id, mark, text in zip(batch["doc_id"], batch["mark"], batch["text"], strict=True):
             shingles = shingle_set(word_hashes(text))
             if len(shingles):
                 # Two independent sums over the set stand for it: 128 bits.
                 sums = (int(mix(shingles ^ np.uint64(salt)).sum(dtype=np.uint64)) for salt in (1, 2))
-                rows.append((doc_id, "%016x%016x" % tuple(sums), len(shingles), band_keys(minhash(shingles))))
+                rows.append((doc_id, mark, "%016x%016x" % tuple(sums), len(shingles), band_keys(minhash(shingles))))
             else:
-                rows.append((doc_id, None, 0, None))
-        yield pd.DataFrame(rows, columns=["doc_id", "same", "size", "bands"])
+                rows.append((doc_id, mark, None, 0, None))
+        yield pd.DataFrame(rows, columns=["doc_id", "mark", "same", "size", "bands"])
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -147,93 +147,115 @@ def _compare(threshold: float):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_set(word_hashes(text)) for text in group["text"]]
         left, right = linked_pairs(sets, (group["block"] != group["low"]).to_numpy(), threshold)
-        ids, copies = group["doc_id"].to_numpy(), group["copies"].to_numpy()
+        ids, marks, copies = (group[name].to_numpy() for name in ("doc_id", "mark", "copies"))
         links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-        order = np.argsort(ids, kind="stable")
+        order = np.lexsort((marks, ids))
         rank = np.empty(len(ids), dtype=np.int64)
         rank[order] = np.arange(len(ids))
-        roots = ids[order[local_roots(len(ids), rank[left], rank[right])[rank]]]
+        roots = order[local_roots(len(ids), rank[left], rank[right])[rank]]
         linked = links > 0
-        return pd.DataFrame({"doc_id": ids[linked], "links": links[linked].astype(np.int64), "root": roots[linked]})
+        found = {"doc_id": ids, "mark": marks, "links": links.astype(np.int64), "root_id": ids[roots], "root_mark": marks[roots]}
+        return pd.DataFrame({name: values[linked] for name, values in found.items()})
 
     return run
 
 
-def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Group documents whose five-word shingle sets have a Jaccard similarity of ``threshold`` or more.
+# A text is known by its row's id and a hash of it, as an id can have several texts.
+TEXT = ["doc_id", "mark"]
 
-    Returns one row for each row of ``docs``: ``doc_id`` (long), ``class_id``
-    (the smallest id among texts with the same shingle set), ``n_links``
-    (other rows whose text is similar enough) and ``component_id`` (the
-    smallest id reachable by links).  A text of fewer than five words is one
-    shingle; a text that is NULL or has no word links with nothing.  A row
-    whose ``doc_id`` is NULL is left out; a repeated row is a copy of itself.  If an id has several texts,
-    the smallest one stands for it when texts are compared.
+
+def _grouped(docs: DataFrame, threshold: float) -> DataFrame:
+    """For each row of ``docs`` (doc_id, mark, text) its class, its number of links and its component.
+
+    ``class`` and ``component`` are structs of doc_id and mark: the smallest row
+    with the same shingle set, and the smallest one reachable by links.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    sketches = materialize(docs.mapInPandas(_sketch, "doc_id bigint, same string, size bigint, bands array<bigint>"))
+    sketches = materialize(docs.mapInPandas(_sketch, "doc_id bigint, mark bigint, same string, size bigint, bands array<bigint>"))
     classes = materialize(
         sketches.where("same is not null")
         .groupBy("same")
-        .agg(F.min(F.struct("doc_id", "size", "bands")).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct(*TEXT, "size", "bands")).alias("first"), F.count("*").alias("copies"))
         .select("same", "copies", "first.*")
     )
-    keyed = classes.select("doc_id", F.explode("bands").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("lead")).where("n > 1")
+    keyed = classes.select(*TEXT, F.explode("bands").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(*TEXT)).alias("lead")).where("n > 1")
     members = materialize(keyed.join(shared.drop("n"), "key"))
     # Texts with the same lead go to one block, or to several if they are too many.
     weight = F.col("size") + F.lit(TEXT_WEIGHT)
-    leads = members.groupBy("doc_id").agg(F.min("lead").alias("lead")).join(classes.select("doc_id", "size", "copies"), "doc_id")
+    leads = members.groupBy(*TEXT).agg(F.min("lead").alias("lead")).join(classes.select(*TEXT, "size", "copies"), TEXT)
     leads = materialize(leads.withColumn("weight", weight))
     total = leads.agg(F.sum("weight")).first()[0] or 0
     groups = max(1, 2 * total // BLOCK_SHINGLES)
     parts = leads.groupBy("lead").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("parts"))
     block = F.when(F.col("parts") <= 1, F.pmod(F.xxhash64("lead"), F.lit(groups))).otherwise(
-        F.xxhash64("lead", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+        F.xxhash64("lead", F.pmod(F.xxhash64(*TEXT), F.col("parts")))
     )
-    placed = materialize(leads.join(parts, "lead").select("doc_id", "copies", block.alias("block")))
+    placed = materialize(leads.join(parts, "lead").select(*TEXT, "copies", block.alias("block")))
     # Texts of different blocks that share a band meet in a comparison of their own.
-    located = members.select("doc_id", "key").join(placed, "doc_id")
+    located = members.select(*TEXT, "key").join(placed, TEXT)
     spread = located.groupBy("key").agg(F.collect_set("block").alias("blocks")).where("size(blocks) > 1")
     across = (
         located.join(spread, "key")
-        .groupBy("doc_id", "copies", "block")
+        .groupBy(*TEXT, "copies", "block")
         .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
-        .select("doc_id", "copies", "block", F.explode(F.array_remove("blocks", F.col("block"))).alias("other"))
+        .select(*TEXT, "copies", "block", F.explode(F.array_remove("blocks", F.col("block"))).alias("other"))
     )
     tasks = placed.withColumn("other", F.col("block")).union(across).select(
-        "doc_id", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+        *TEXT, "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    texts = docs.join(placed.select("doc_id").distinct(), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-    found = materialize(
-        tasks.join(texts, "doc_id").groupBy("low", "high").applyInPandas(_compare(threshold), "doc_id bigint, links bigint, root bigint")
-    )
-    links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    groups_found = connected_components(found.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
+    texts = docs.join(placed.select(*TEXT), TEXT).groupBy(*TEXT).agg(F.min("text").alias("text"))
+    schema = "doc_id bigint, mark bigint, links bigint, root_id bigint, root_mark bigint"
+    found = materialize(tasks.join(texts, TEXT).groupBy("low", "high").applyInPandas(_compare(threshold), schema))
+    links = found.groupBy(*TEXT).agg(F.sum("links").alias("links"))
+    root = F.struct(F.col("root_id").alias("doc_id"), F.col("root_mark").alias("mark"))
+    joined = connected_components(found.select(F.struct(*TEXT).alias("a"), root.alias("b")))
     result = materialize(
-        classes.select("same", "copies", F.col("doc_id").alias("class_id"))
-        .join(links.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
-        .join(groups_found.withColumnRenamed("node", "class_id"), "class_id", "left")
+        classes.select("same", "copies", *TEXT)
+        .join(links, TEXT, "left")
+        .join(joined.select("node.*", "component"), TEXT, "left")
+        .select("same", "copies", "links", "component", F.struct(*TEXT).alias("class"))
     )
-    return sketches.select("doc_id", "same").join(result, "same", "left").select(
-        "doc_id",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
+    own = F.struct(*TEXT)
+    return sketches.select(*TEXT, "same").join(result, "same", "left").select(
+        *TEXT,
+        F.coalesce("class", own).alias("class"),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "class_id", "doc_id").alias("component_id"),
+        F.coalesce("component", "class", own).alias("component"),
     )
 
 
+def _marked(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text")
+
+
+def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Group documents whose five-word shingle sets have a Jaccard similarity of ``threshold`` or more.
+
+    Returns one row for each row of ``docs``: ``doc_id`` (long), ``class_id``
+    (the smallest id among texts with the same shingle set), ``n_links``
+    (other rows whose text is similar enough) and ``component_id`` (the
+    smallest id reachable by links).  A text of fewer than five words is one
+    shingle; a text that is NULL or has no word links with nothing.  A row
+    whose ``doc_id`` is NULL is left out; a repeated row is a copy of itself.
+    If an id has several texts, each row has the links of its own text.
+    """
+    found = _grouped(_marked(docs), threshold)
+    return found.select("doc_id", F.col("class.doc_id").alias("class_id"), "n_links", F.col("component.doc_id").alias("component_id"))
+
+
 def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the smallest ``doc_id`` stays.
+    """The rows of ``docs`` without near-duplicates: of each group the row with the smallest ``doc_id`` stays.
 
-    Rows that repeat both id and text stay once; rows whose ``doc_id`` is NULL all stay.
+    Each text of an id is judged by itself.  Rows that repeat both id and text
+    stay once; rows whose ``doc_id`` is NULL all stay.
     """
-    ids = similar_documents(docs, threshold).groupBy("doc_id").agg(
-        F.max(F.col("component_id") != F.col("doc_id")).alias("dropped"), F.count("*").alias("n")
+    rows = _grouped(_marked(docs), threshold).groupBy(*TEXT).agg(
+        F.max(F.col("component") != F.struct(*TEXT)).alias("dropped"), F.count("*").alias("n")
     )
-    found = materialize(ids.where("dropped or n > 1").drop("n"))
-    kept = docs.join(found.select("doc_id"), "doc_id", "left_anti")
-    repeated = found.where("not dropped").select("doc_id")
+    found = materialize(rows.where("dropped or n > 1").select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), "dropped"))
+    same = (docs["doc_id"].cast("long") == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_mark"))
+    kept = docs.join(found, same, "left_anti")
+    repeated = found.where("not dropped")
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskflow.llm.text import blocks, codepoints, lower_case, mix
+from caskflow.llm.text import blocks, codepoints, lower_case, mix, with_findings
 
 # Texts per language that training reads at most, on average.
 TRAINING_TEXTS = 2_000
@@ -160,11 +160,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shipped.value
         names = np.array([*known.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            texts = list(batch["text"]) if known.languages else [None] * len(batch)
+            texts, found = list(batch) if known.languages else [None] * len(batch), []
             for start, end in blocks([t or "" for t in texts], 6 * BLOCK_SCORES // max(4, len(known.languages))):
                 scores, lengths, counts = word_scores(known, texts[start:end])
                 labels = decode(scores, counts) if len(scores) else np.zeros(0, dtype=np.int16)
@@ -178,9 +178,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 for at, words in zip(cuts, np.diff(np.append(cuts, len(labels))), strict=True):
                     spans[owner[at]].append({"lang": names[labels[at]], "words": int(words)})
                 share = np.where(total > 0, held[np.arange(end - start), top] / np.maximum(total, 1), 0.0)
-                yield pd.DataFrame({"doc_id": batch["doc_id"][start:end], "lang_pred": names[top], "score": share, "spans": spans})
+                found.append(pd.DataFrame({"lang_pred": names[top], "score": share, "spans": spans}))
+            yield pd.concat(found) if found else pd.DataFrame({"lang_pred": [], "score": [], "spans": []})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {kind}, lang_pred string, score double, spans array<struct<lang:string,words:int>>"
-    )
+    return with_findings(docs, run, "lang_pred string, score double, spans array<struct<lang:string,words:int>>")

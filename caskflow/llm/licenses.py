@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from caskflow.llm.license_texts import CLOSINGS, COMMON_WORDS, OPENINGS, SIMILAR, TERMS, spelled_names
-from caskflow.llm.text import codepoints, word_hashes, word_spans
+from caskflow.llm.text import codepoints, with_findings, word_hashes, word_spans
 
 COVERAGE = 0.8
 
@@ -226,16 +226,13 @@ def scan_licenses(docs: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     that is NULL or empty has none; repeated rows repeat their result.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for text in batch:
                 matches = find_licenses(word_hashes(text), coverage)
                 starts, ends = word_spans(codepoints(text)) if matches else ((), ())
                 rows.append([{"license": m.license, "start": int(starts[m.start]), "end": int(ends[m.end - 1]), "coverage": m.coverage} for m in matches])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "licenses": rows})
+            yield pd.DataFrame({"licenses": rows})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {kind}, licenses array<struct<license:string,start:int,end:int,coverage:double>>"
-    )
+    return with_findings(docs, run, "licenses array<struct<license:string,start:int,end:int,coverage:double>>")

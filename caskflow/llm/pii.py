@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caskflow.llm.text import with_findings
+
 Span = tuple[str, int, int]
 
 KINDS = ("email", "ip", "card", "phone")
@@ -272,18 +274,16 @@ def scan_personal_data(docs: DataFrame, potentials: Potentials | None = None) ->
     shipped = docs.sparkSession.sparkContext.broadcast(potentials or learn_potentials(docs))
     names = ("kind", "start", "end")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [find_personal_data(text, shipped.value) for text in batch["text"]]
+            found = [find_personal_data(text, shipped.value) for text in batch]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
                 "base": [[dict(zip(names, s, strict=True)) for s in base] for base, _ in found],
                 "added": [[dict(zip(names, s, strict=True)) for s in added] for _, added in found],
             })
 
     spans = "array<struct<kind:string,start:int,end:int>>"
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, base {spans}, added {spans}")
+    return with_findings(docs, run, f"base {spans}, added {spans}")
 
 
 def redact(docs: DataFrame, potentials: Potentials | None = None) -> DataFrame:

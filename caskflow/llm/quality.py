@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from caskflow.llm.text import codepoints, pieces, word_hashes
 
-# Rows read for training at most, on average: labelled ones, and others to pass labels on.
+# Rows read for training, on average at most: labelled ones, and in each round others that a view is sure of.
 LABELLED_ROWS = 12_000
-UNLABELLED_ROWS = 12_000
+TAUGHT_ROWS = 12_000
 ROUNDS = 4
 SURE = 0.95
 ACCEPT = 0.5
@@ -37,6 +37,7 @@ TEXT_FEATURES = CLASSES * CLASSES + 4
 WINDOW = 200
 SOURCES, LANGUAGES, LENGTHS = 64, 32, 24
 PAGE_FEATURES = SOURCES + LANGUAGES + LENGTHS
+TEXT_AND_PAGE = ("text", "lang", "source", "n_chars")
 
 
 @lru_cache(maxsize=1)
@@ -110,54 +111,109 @@ class Model(NamedTuple):
     joint: np.ndarray
 
 
-def co_train(text: np.ndarray, page: np.ndarray, labels: np.ndarray, held: np.ndarray) -> Model:
-    """Train both views; ``labels`` is NaN where unknown, ``held`` marks labelled rows kept for calibration."""
-    known = ~np.isnan(labels)
-    train = known & ~held
-    views = [text, page]
-    taught = [np.where(train, labels, np.nan) for _ in views]
-    weights = [fit_logistic(view[train], labels[train]) for view in views]
-    for _ in range(ROUNDS):
-        for teacher, learner in ((0, 1), (1, 0)):
-            chance = 1 / (1 + np.exp(-np.clip(views[teacher] @ weights[teacher], -30, 30)))
-            sure = ~known & np.isnan(taught[learner]) & ((chance >= SURE) | (chance <= 1 - SURE))
-            taught[learner][sure] = chance[sure] > 0.5
-        weights = [fit_logistic(view[~np.isnan(own)], own[~np.isnan(own)]) for view, own in zip(views, taught, strict=True)]
-    both = np.stack([np.ones(len(labels)), *(view @ own for view, own in zip(views, weights, strict=True))], axis=1)
-    fold = held if len(np.unique(labels[held])) == 2 else known
-    return Model(*weights, fit_logistic(both[fold], labels[fold], penalty=0.01))
+def chances(view: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Probability of good quality by one view."""
+    return 1 / (1 + np.exp(-np.clip(view @ weights, -30, 30)))
+
+
+def sure_labels(chance: np.ndarray) -> np.ndarray:
+    """1 or 0 where a teacher is sure, else NaN."""
+    return np.where(chance >= SURE, 1.0, np.where(chance <= 1 - SURE, 0.0, np.nan))
+
+
+def _fit(view: np.ndarray, labels: np.ndarray, taught_view: np.ndarray, taught: np.ndarray) -> np.ndarray:
+    known = ~np.isnan(taught)
+    return fit_logistic(np.concatenate([view, taught_view[known]]), np.concatenate([labels, taught[known]]))
 
 
 def _share(salt: str) -> F.Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> Model | None:
-    """Fit on about ``labelled_rows`` rows of ``labels`` (doc_id, quality 0 or 1) and ``unlabelled_rows`` others.
+def _views(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Both views of some documents."""
+    text = np.array([text_view(t) for t in frame["text"]]).reshape(-1, TEXT_FEATURES)
+    page = np.array([page_view(*row) for row in zip(frame["lang"], frame["source"], frame["n_chars"], strict=True)]).reshape(-1, PAGE_FEATURES)
+    return text, page
+
 
-    Returns None if the labels do not hold both qualities.
+def _collected_views(docs: DataFrame, weights: list[np.ndarray] | None = None) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The views of a bounded number of documents, brought to the driver in order of ``doc_id``.
+
+    With ``weights``, only documents that a view is sure of are brought.
     """
-    labels = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
-    chosen = labels.where(_share("labelled") * F.lit(labels.count()) < labelled_rows)
-    sample = docs.select("doc_id", "text", "lang", "source", "n_chars").join(F.broadcast(chosen), "doc_id", "left")
-    sample = sample.where(F.col("quality").isNotNull() | (_share("other") * F.lit(docs.count()) < unlabelled_rows))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "quality": batch["quality"],
-                "text": [text_view(t).astype(np.float32).tobytes() for t in batch["text"]],
-                "page": [page_view(*row).astype(np.float32).tobytes() for row in zip(batch["lang"], batch["source"], batch["n_chars"], strict=True)],
-            })
-
-    rows = sample.mapInPandas(read, "doc_id bigint, quality double, text binary, page binary").toPandas().sort_values("doc_id")
+            views = _views(batch)
+            kept = _sure(views, weights) if weights else np.ones(len(batch), dtype=bool)
+            text, page = ([row.tobytes() for row in view[kept].astype(np.float32)] for view in views)
+            yield pd.DataFrame({"doc_id": batch["doc_id"][kept], "quality": batch["quality"][kept]}).assign(text=text, page=page)
+
+    columns = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "quality", *TEXT_AND_PAGE)
+    rows = columns.mapInPandas(read, "doc_id string, quality double, text binary, page binary").toPandas().sort_values(["doc_id", "text"])
+    sizes = {"text": TEXT_FEATURES, "page": PAGE_FEATURES}
+    text, page = (np.frombuffer(b"".join(rows[c]), dtype=np.float32).reshape(-1, size).astype(float) for c, size in sizes.items())
+    return rows, text, page
+
+
+def _sure(views: tuple[np.ndarray, np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+    """Which documents at least one view is sure of."""
+    return (~np.isnan([sure_labels(chances(view, own)) for view, own in zip(views, weights, strict=True)])).any(axis=0)
+
+
+def _count_sure(docs: DataFrame, weights: list[np.ndarray]) -> int:
+    """How many documents at least one view is sure of."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"n": [int(_sure(_views(batch), weights).sum())]})
+
+    return docs.select(*TEXT_AND_PAGE).mapInPandas(count, "n bigint").agg(F.sum("n")).first()[0] or 0
+
+
+def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, taught_rows: int = TAUGHT_ROWS) -> Model | None:
+    """Fit both views on ``labels`` (doc_id, quality 0 or 1) and on labels that they give each other.
+
+    About ``labelled_rows`` labelled documents are read.  In each round all
+    unlabelled documents are judged, and about ``taught_rows`` of those that a
+    view is sure of teach the other one.  Returns None if the labels do not
+    hold both qualities.
+    """
+    labels = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
+    chosen = labels.where(_share("labelled") * F.lit(labels.count()) < labelled_rows)
+    rows, text, page = _collected_views(docs.select("doc_id", *TEXT_AND_PAGE).join(F.broadcast(chosen), "doc_id"))
     quality = rows["quality"].to_numpy(dtype=float)
-    held = ~np.isnan(quality) & (np.array([crc32(str(i).encode()) % 4 for i in rows["doc_id"]]) == 0)
-    if len(np.unique(quality[~np.isnan(quality) & ~held])) < 2:
+    held = np.array([crc32(i.encode()) % 4 == 0 for i in rows["doc_id"]], dtype=bool)
+    if len(np.unique(quality[~held])) < 2:
         return None
-    text, page = (np.frombuffer(b"".join(rows[c]), dtype=np.float32).reshape(len(rows), -1).astype(float) for c in ("text", "page"))
-    return co_train(text, page, quality, held)
+    own = [view[~held] for view in (text, page)]
+    weights = [fit_logistic(view, quality[~held]) for view in own]
+    others = docs.select("doc_id", *TEXT_AND_PAGE).join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("double"))
+    for turn in range(ROUNDS):
+        sure = _count_sure(others, weights)
+        if not sure:
+            break
+        _, *views = _collected_views(others.where(_share(f"round {turn}") * F.lit(sure) < taught_rows), weights)
+        by_text, by_page = (sure_labels(chances(view, w)) for view, w in zip(views, weights, strict=True))
+        weights = [_fit(own[0], quality[~held], views[0], by_page), _fit(own[1], quality[~held], views[1], by_text)]
+    both = np.stack([np.ones(len(quality)), text @ weights[0], page @ weights[1]], axis=1)
+    fold = held if len(np.unique(quality[held])) == 2 else np.ones(len(quality), dtype=bool)
+    return Model(*weights, fit_logistic(both[fold], quality[fold], penalty=0.01))
+
+
+def _judged(docs: DataFrame, model: Model) -> F.Column:
+    """Score and acceptance of each row, as a column."""
+    shipped = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        own = shipped.value
+        for columns in batches:
+            text, page = _views(pd.DataFrame(dict(zip(TEXT_AND_PAGE, columns, strict=True))))
+            score = chances(np.stack([np.ones(len(text)), text @ own.text, page @ own.page], axis=1), own.joint)
+            yield pd.DataFrame({"score": score, "accepted": score >= ACCEPT})
+
+    return F.pandas_udf(run, "score double, accepted boolean")(*TEXT_AND_PAGE)
 
 
 def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:
@@ -170,23 +226,10 @@ def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:
     """
     if model is None:
         return docs.select("doc_id", F.lit(1.0).alias("score"), F.lit(True).alias("accepted"))
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = shipped.value
-        for batch in batches:
-            views = np.array([
-                (1.0, text_view(text) @ own.text, page_view(*page) @ own.page)
-                for text, *page in zip(batch["text"], batch["lang"], batch["source"], batch["n_chars"], strict=True)
-            ]).reshape(-1, 3)
-            score = 1 / (1 + np.exp(-np.clip(views @ own.joint, -30, 30)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score, "accepted": score >= ACCEPT})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "lang", "source", "n_chars").mapInPandas(run, f"doc_id {kind}, score double, accepted boolean")
+    return docs.select("doc_id", _judged(docs, model).alias("judged")).select("doc_id", "judged.*")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier trained on ``labels`` accepts; rows with a NULL id stay."""
-    rejected = score_quality(docs, train(docs, labels)).where("not accepted").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The rows of ``docs`` that the classifier trained on ``labels`` accepts; each row is judged by itself."""
+    model = train(docs, labels)
+    return docs if model is None else docs.where(_judged(docs, model)["accepted"])

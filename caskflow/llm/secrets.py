@@ -18,6 +18,8 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from caskflow.llm.text import with_findings
+
 Span = tuple[str, int, int]
 
 # Kinds in the order in which spans that start together are listed.
@@ -115,10 +117,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     none.  Rows are independent, so repeated rows repeat their result.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spans = [[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(text)] for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
+            yield pd.DataFrame({"spans": [[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(text)] for text in batch]})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, spans array<struct<kind:string,start:int,end:int>>")
+    return with_findings(docs, run, "spans array<struct<kind:string,start:int,end:int>>")

@@ -7,10 +7,13 @@ memory stays bounded for very long texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 PIECE_CHARS = BLOCK_CHARS = 1 << 20
@@ -21,6 +24,14 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _PLACES = tuple(pow(_BASE, 2 * i + 3, 1 << 64) for i in range(SHINGLE_WORDS))
 
 
+def with_findings(docs: DataFrame, find: Callable[[Iterator[pd.Series]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``doc_id`` of every row beside what ``find`` gives for its ``text``.
+
+    Only texts go to Python; ids stay as they are, whatever their type.
+    """
+    return docs.select("doc_id", F.pandas_udf(find, schema)("text").alias("found")).select("doc_id", "found.*")
+
+
 def codepoints(text: str) -> np.ndarray:
     """The text's code points as unsigned 32-bit integers."""
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")

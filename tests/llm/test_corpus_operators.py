@@ -189,3 +189,19 @@ def test_trees_learn_lexical_features_from_ruled_urls(spark):
     assert [rows[i].verdict for i in (400, 401)] == ["allow", "block"] and rows[400].rule is None
     assert urls.judge_urls(pages.where("page_id >= 400"), RULES).select("verdict").distinct().first().verdict == "allow"
     assert urls.judge_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_each_text_of_an_id_has_its_own_links(spark):
+    a, b, clean = ("".join(f"{letter}{i} " for i in range(60)) for letter in "abc")
+    rows = [(1, a), (1, b), (2, b + "end"), (3, a + "end"), (4, clean), (4, a + "last")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sorted(map(tuple, jaccard.similar_documents(docs).select("doc_id", "n_links", "component_id").collect()))
+    assert found == [(1, 1, 1), (1, 2, 1), (2, 1, 1), (3, 2, 1), (4, 0, 4), (4, 2, 1)]
+    assert sorted(map(tuple, jaccard.keep_one_of_each(docs).collect())) == [(1, a), (1, b), (4, clean)]
+
+
+def test_filters_keep_the_clean_text_of_a_shared_id(spark):
+    passage, clean = " ".join(f"p{i}" for i in range(20)), " ".join(f"c{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, passage), (1, clean), (None, passage), (None, None)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([("x", passage)], "item_id string, text string")
+    assert sorted(map(tuple, contamination.drop_contaminated(docs, benchmark).collect()), key=str) == [(1, clean), (None, None)]
