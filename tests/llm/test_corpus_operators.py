@@ -205,3 +205,18 @@ def test_filters_keep_the_clean_text_of_a_shared_id(spark):
     docs = spark.createDataFrame([(1, passage), (1, clean), (None, passage), (None, None)], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([("x", passage)], "item_id string, text string")
     assert sorted(map(tuple, contamination.drop_contaminated(docs, benchmark).collect()), key=str) == [(1, clean), (None, None)]
+
+
+def test_most_tiles_of_clustered_vectors_are_never_compared(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(25, 32))
+    rows = centres[rng.integers(0, 25, 1500)] + rng.normal(size=(1500, 32)) * 0.15
+    units = rows / np.linalg.norm(rows, axis=1)[:, None]
+    near = units @ units.T >= 0.95
+    monkeypatch.setattr(vectors, "TILE_ROWS", 15)
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vectors.similar_vectors(table).collect()}
+    assert [found[i] for i in range(1500)] == (near.sum(axis=1) - 1).tolist()
+    dealt = vectors.deal_tiles(table.selectExpr("*", "size(embedding) as size"), 0.95)
+    tiles = dealt.select("tile").distinct().count()
+    assert dealt.selectExpr("size(others) as n").groupBy().sum("n").first()[0] < 0.4 * 1500 * tiles
