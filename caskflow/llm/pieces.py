@@ -20,9 +20,10 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from caskflow.llm.text import with_findings
+
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Words and neighbouring pieces remembered by each Python worker; longer words are encoded anew.
@@ -56,6 +57,8 @@ class PieceBpe:
         self.ids = {piece.piece: i for i, piece in normal}
         self.scores = {piece.piece: piece.score for _, piece in normal}
         self.byte_ids = [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        # The longest piece or single character that a piece starts with, but for itself.
+        self.shorter = {piece: self._start_of(piece) for piece in self.ids}
         # Backwards, the pieces that end at a position are those that start there in the text.
         self.backwards = ahocorasick.Automaton()
         for piece in self.ids:
@@ -64,9 +67,14 @@ class PieceBpe:
         # No merge crosses from another character to a space unless a piece does.
         inner = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.words = re.compile(".+" if inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        self.begin, self.end = (np.array([i], dtype="<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
         self.fitting: dict[tuple[str, str], bool] = {}
         self.seen: dict[str, bytes] = {}
 
+    def _start_of(self, piece: str) -> str:
+        shorter = (piece[:length] for length in range(len(piece) - 1, 1, -1))
+        return next((start for start in shorter if start in self.ids), piece[:1] if len(piece) > 1 else "")
+
     def merge(self, text: str) -> list[str]:
         """Join the neighbours with the best score, the first of equals, until none can be joined."""
         parts = list(text)
@@ -83,12 +91,10 @@ class PieceBpe:
 
     def fits(self, before: str, piece: str) -> bool:
         """Whether merging leaves the two pieces as they are; ``before`` is empty at the start."""
-        pair = before, piece
-        if pair not in self.fitting:
-            if len(self.fitting) >= CACHED_PAIRS:
-                self.fitting.clear()
-            self.fitting[pair] = self.merge(before + piece) == ([before, piece] if before else [piece])
-        return self.fitting[pair]
+        if len(self.fitting) >= CACHED_PAIRS:
+            self.fitting.clear()
+        result = self.fitting[before, piece] = self.merge(before + piece) == ([before, piece] if before else [piece])
+        return result
 
     def longest(self, word: str) -> list[int]:
         """For every position, the length of the longest piece that starts there, at least 1."""
@@ -99,38 +105,32 @@ class PieceBpe:
                 found[last - end] = length
         return found
 
-    def shorter(self, piece: str) -> str:
-        """The longest piece or single character that ``piece`` starts with, but for itself; empty if none."""
-        for length in range(len(piece) - 1, 1, -1):
-            if piece[:length] in self.ids:
-                return piece[:length]
-        return piece[:1] if len(piece) > 1 else ""
-
     def split(self, word: str) -> list[str]:
         """The pieces of a normalised text."""
-        longest = self.longest(word)
-        failed = bytearray(len(word) // 8 + 1)
+        longest, known, shorter = self.longest(word), self.fitting.get, self.shorter.get
+        size, failed = len(word), bytearray(len(word) // 8 + 1)
         pieces: list[str] = []
-        at, piece = 0, word[: longest[0]]
+        at, before, piece = 0, "", word[: longest[0]]
         while True:
             end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and self.fits(pieces[-1] if pieces else "", piece):
-                pieces.append(piece)
-                if end == len(word):
-                    return pieces
-                at, piece = end, word[end : end + longest[end]]
-                continue
-            piece = self.shorter(piece)
+            if not failed[end >> 3] >> (end & 7) & 1:
+                fits = known((before, piece))
+                if fits or fits is None and self.fits(before, piece):
+                    pieces.append(piece)
+                    if end == size:
+                        return pieces
+                    at, before, piece = end, piece, word[end : end + longest[end]]
+                    continue
+            piece = shorter(piece, "")
             while not piece:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = pieces.pop()
                 at -= len(piece)
-                piece = self.shorter(piece)
+                piece = shorter(piece, "")
+                before = pieces[-1] if pieces else ""
 
     def word_ids(self, word: str) -> bytes:
         """The ids of a normalised word as little-endian unsigned 32-bit integers; a character without a piece gives its bytes."""
-        if (known := self.seen.get(word)) is not None:
-            return known
         ids: list[int] = []
         for piece in self.split(word):
             if piece in self.ids:
@@ -147,8 +147,8 @@ class PieceBpe:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text between the begin and the end id."""
         words = self.words.findall(self.library.normalize(text)) if text else []
-        begin, end = (np.uint32(i).tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
-        return np.frombuffer(b"".join([begin, *map(self.word_ids, words), end]), dtype="<u4")
+        known, learn = self.seen.get, self.word_ids
+        return np.frombuffer(b"".join([self.begin, *[known(word) or learn(word) for word in words], self.end]), dtype="<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for, as the library gives it."""
@@ -182,4 +182,4 @@ def encode_texts(docs: DataFrame, model: bytes, keep_ids: bool = True) -> DataFr
             yield pd.DataFrame(rows, columns=names)
 
     schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<bigint>" * keep_ids
-    return docs.select("doc_id", F.pandas_udf(run, schema)("text").alias("coded")).select("doc_id", "coded.*")
+    return with_findings(docs, run, schema)
