@@ -80,6 +80,8 @@ def yearly_change_drivers(df: DataFrame) -> DataFrame:
 # or the median of so many of them. The mean of one repeats the latest sales.
 FORECASTS = (("mean", 1), ("mean", 3), ("mean", 6), ("mean", 12), ("mean", 24), ("median", 3), ("median", 6), ("median", 12), ("median", 24))
 HORIZON = 3
+# Earlier spans of so many months on which a method is chosen.
+SPANS = 3
 
 
 def _forecasts(monthly: DataFrame) -> DataFrame:
@@ -105,11 +107,19 @@ def _backtest(monthly: DataFrame, held: list[int]) -> DataFrame:
     return actual.join(_forecasts(monthly.where(F.col("p") < min(held))), "item_code")
 
 
-def _best_method(tested: DataFrame) -> int:
-    """Position of the method with the smallest sum of absolute errors; the first one if nothing was tested."""
+def _errors(tested: DataFrame) -> list[float]:
+    """Sum of absolute errors of each method."""
     errors = [F.sum(F.abs(F.col("by_method")[i] - F.col("sales").cast("double"))) for i in range(len(FORECASTS))]
-    totals = tested.agg(*errors).first()
-    return min(range(len(FORECASTS)), key=lambda i: totals[i] or 0.0)
+    return [error or 0.0 for error in tested.agg(*errors).first()]
+
+
+def _best_method(windows: list[list[float]]) -> int:
+    """Position of the method with the smallest errors among those that beat repeating the latest sales in every window.
+
+    Without one, or without windows, the latest sales are repeated (the first method).
+    """
+    better = [i for i in range(1, len(FORECASTS)) if windows and all(errors[i] < errors[0] for errors in windows)]
+    return min(better, key=lambda i: sum(errors[i] for errors in windows), default=0)
 
 
 def forecast_item_sales(df: DataFrame) -> DataFrame:
@@ -117,17 +127,19 @@ def forecast_item_sales(df: DataFrame) -> DataFrame:
 
     ``forecast`` rows cover the three calendar months after the table's last
     one.  ``backtest`` rows forecast the last three months with data from the
-    months before them.  The method is always the one that did best on the
-    three months just before those to be forecast, so no month helps to
-    choose its own forecast.  Months without rows are unknown, not zero.  An
+    months before them.  The method is chosen on up to three spans of three
+    months before those to be forecast, so no month helps to choose its own
+    forecast; unless another did better in each of them, it repeats the latest sales.  Months without rows are unknown, not zero.  An
     item's history is one number a month, so it fits in one row.
     """
     monthly = materialize(dated(df).groupBy("item_code", "p").agg(_retail().alias("sales")))
-    months = [r.p for r in monthly.select("p").distinct().orderBy(F.desc("p")).limit(2 * HORIZON).collect()]
-    held, earlier = months[:HORIZON], months[HORIZON:]
-    method_for_held = _best_method(_backtest(monthly, earlier)) if earlier else 0
-    tested = materialize(_backtest(monthly, held)) if earlier else None
-    method = _best_method(tested) if earlier else 0
+    months = [r.p for r in monthly.select("p").distinct().orderBy(F.desc("p")).limit((SPANS + 1) * HORIZON).collect()]
+    spans = [months[i : i + HORIZON] for i in range(0, len(months), HORIZON)]
+    tested = materialize(_backtest(monthly, spans[0])) if len(spans) > 1 else None
+    # The oldest months have none before them to forecast from.
+    known = monthly.agg(F.min("p")).first()[0]
+    errors = [_errors(tested if i == 0 else _backtest(monthly, span)) for i, span in enumerate(spans) if min(span) > known]
+    method_for_held, method = _best_method(errors[1:]), _best_method(errors[:SPANS])
     ahead = [months[0] + i for i in range(1, HORIZON + 1)] if months else []
     result = _forecasts(monthly).select(
         "item_code",

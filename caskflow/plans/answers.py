@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,6 +42,9 @@ ANSWERS = (
     questions.sales_distribution,
 )
 
+# Answers computed side by side.
+AT_A_TIME = 6
+
 
 def answer_business_questions(sales: DataFrame, question_bank: DataFrame, answers_path: str) -> DataFrame:
     """Store the answer to every question as the table ``<answers_path>/<answer_query>``.
@@ -54,13 +58,17 @@ def answer_business_questions(sales: DataFrame, question_bank: DataFrame, answer
     stored = f"{work_dir(spark, 'answers')}/sales"
     sales.write.parquet(stored)
     asked = {r.question_id for r in question_bank.where(F.col("question_id").between(1, len(ANSWERS))).select("question_id").distinct().collect()}
-    sizes = []
-    for question_id, answer in enumerate(ANSWERS, 1):
-        if question_id in asked:
-            path = f"{answers_path}/{answer.__name__}"
-            answer(spark.read.parquet(stored)).write.mode("overwrite").parquet(path)
-            rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
-            sizes.append(rows.select(F.lit(question_id).alias("question_id"), F.lit(answer.__name__).alias("answer_query"), "n_rows"))
+
+    def store(question_id: int) -> DataFrame:
+        answer = ANSWERS[question_id - 1]
+        path = f"{answers_path}/{answer.__name__}"
+        answer(spark.read.parquet(stored)).write.mode("overwrite").parquet(path)
+        rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
+        return rows.select(F.lit(question_id).alias("question_id"), F.lit(answer.__name__).alias("answer_query"), "n_rows")
+
+    # Small stages of one answer leave room for those of others.
+    with ThreadPoolExecutor(AT_A_TIME) as pool:
+        sizes = list(pool.map(store, sorted(asked)))
     questions_asked = question_bank.select("question_id", "question")
     if not sizes:
         return questions_asked.withColumns({"answer_query": F.lit(None).cast("string"), "n_rows": F.lit(None).cast("bigint")})

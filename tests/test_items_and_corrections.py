@@ -89,7 +89,7 @@ def test_recovered_and_set_aside_records_are_all_that_were_dropped(spark, odd, s
     assert recovered + spark.read.parquet(f"{scratch_dir}/aside").count() == dropped
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_forecasts_beat_repeating_the_latest_sales(spark, data_root, scale):
     sales = jobs.current_sales(spark, f"{data_root}/{scale}")
     rows = items.forecast_item_sales(sales).collect()
