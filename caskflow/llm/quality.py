@@ -176,8 +176,8 @@ def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS
     """Fit both views on ``labels`` (doc_id, quality 0 or 1) and on labels that they give each other.
 
     About ``labelled_rows`` labelled documents are read.  In each round all
-    unlabelled documents are judged, and about ``taught_rows`` of those that a
-    view is sure of teach the other one.  Returns None if the labels do not
+    others are judged, and about ``taught_rows`` of those that a view is sure of
+    teach the other one.  Returns None if the labels do not
     hold both qualities.
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
@@ -189,7 +189,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS
         return None
     own = [view[~held] for view in (text, page)]
     weights = [fit_logistic(view, quality[~held]) for view in own]
-    others = docs.select("doc_id", *TEXT_AND_PAGE).join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("double"))
+    others = docs.select("doc_id", *TEXT_AND_PAGE).join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("double"))
     for turn in range(ROUNDS):
         sure = _count_sure(others, weights)
         if not sure:
