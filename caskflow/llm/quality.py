@@ -153,7 +153,8 @@ def _collected_views(docs: DataFrame, weights: list[np.ndarray] | None = None) -
     columns = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "quality", *TEXT_AND_PAGE)
     rows = columns.mapInPandas(read, "doc_id string, quality double, text binary, page binary").toPandas().sort_values(["doc_id", "text"])
     sizes = {"text": TEXT_FEATURES, "page": PAGE_FEATURES}
-    text, page = (np.frombuffer(b"".join(rows[c]), dtype=np.float32).reshape(-1, size).astype(float) for c, size in sizes.items())
+    # The bytes are given back as soon as they are read, as the driver can be small.
+    text, page = (np.frombuffer(b"".join(rows.pop(c)), dtype=np.float32).reshape(-1, size).astype(float) for c, size in sizes.items())
     return rows, text, page
 
 
