@@ -194,13 +194,14 @@ def encode_texts(docs: DataFrame, vocabulary: list[bytes], keep_ids: bool = True
         coder = shipped.coder()
         for batch in batches:
             texts = [text or "" for text in batch]
-            rows = []
+            # Each block is passed on by itself, so that the ids of a whole batch are never held at once.
             for start, end in blocks(texts):
+                rows = []
                 for ids in coder.encode(texts[start:end]):
                     row = [len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()]
-                    rows.append(row + [ids.astype(np.int64)] if keep_ids else row)
-            names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * keep_ids
-            yield pd.DataFrame(rows, columns=names)
+                    rows.append(row + [ids.astype(np.int32)] if keep_ids else row)
+                yield pd.DataFrame(rows, columns=names)
 
-    schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<bigint>" * keep_ids
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * keep_ids
+    schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
     return with_findings(docs, run, schema)
