@@ -93,9 +93,13 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0)
     """Weights of a ridge logistic regression, by Newton's method."""
     weights = np.zeros(features.shape[1])
     for _ in range(12):
-        chance = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (chance - labels) + penalty * weights
-        curve = (features * (chance * (1 - chance))[:, None]).T @ features + penalty * np.eye(len(weights))
+        slope, curve = penalty * weights, penalty * np.eye(len(weights))
+        # In parts, as the driver can be small.
+        for start in range(0, len(features), 2048):
+            part = features[start : start + 2048].astype(float)
+            chance = chances(part, weights)
+            slope += part.T @ (chance - labels[start : start + 2048])
+            curve += (part * (chance * (1 - chance))[:, None]).T @ part
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
@@ -154,7 +158,7 @@ def _collected_views(docs: DataFrame, weights: list[np.ndarray] | None = None) -
     rows = columns.mapInPandas(read, "doc_id string, quality double, text binary, page binary").toPandas().sort_values(["doc_id", "text"])
     sizes = {"text": TEXT_FEATURES, "page": PAGE_FEATURES}
     # The bytes are given back as soon as they are read, as the driver can be small.
-    text, page = (np.frombuffer(b"".join(rows.pop(c)), dtype=np.float32).reshape(-1, size).astype(float) for c, size in sizes.items())
+    text, page = (np.frombuffer(b"".join(rows.pop(c)), dtype=np.float32).reshape(-1, size) for c, size in sizes.items())
     return rows, text, page
 
 
