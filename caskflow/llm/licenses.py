@@ -6,6 +6,10 @@ increasing subsequence of anchors is kept, and the gaps between them are
 aligned in the same way.  The share of the wording that finds its place is
 the match's coverage.  The words that tell a licence from its relatives, such
 as its name and version, must stand in the text as they are.
+
+The long licences are also known by their full texts, in ``license_bodies``.
+These are aligned passage by passage, by pairs of neighbouring words, so that
+an excerpt is enough; passages that follow each other make one match.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +30,7 @@ from caskflow.llm.license_texts import CLOSINGS, COMMON_WORDS, OPENINGS, SIMILAR
 from caskflow.llm.text import codepoints, with_findings, word_hashes, word_spans
 
 COVERAGE = 0.8
+PASSAGE_WORDS = 60
 
 
 class Wording(NamedTuple):
@@ -68,6 +74,46 @@ def wordings() -> tuple[list[Wording], np.ndarray]:
     return found, np.setdiff1d(np.concatenate([w.vocabulary for w in found]), common)
 
 
+class Bodies(NamedTuple):
+    """Passages of full licence texts: licences, word pairs, and all pairs as positions in a sorted vocabulary."""
+
+    licenses: list[str]
+    passages: list[list[int]]
+    vocabulary: np.ndarray
+    places: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
+def word_pairs(words: np.ndarray) -> np.ndarray:
+    """A hash of each word and the next one."""
+    return words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
+
+
+def split_passages(text: str) -> list[np.ndarray]:
+    """Consecutive paragraphs as word hashes, joined until they have PASSAGE_WORDS words."""
+    passages: list[np.ndarray] = []
+    for paragraph in re.split(r"\n\s*\n", text):
+        words = word_hashes(paragraph)
+        if passages and len(passages[-1]) < PASSAGE_WORDS:
+            passages[-1] = np.concatenate([passages[-1], words])
+        else:
+            passages.append(words)
+    if len(passages) > 1 and len(passages[-1]) < PASSAGE_WORDS:
+        passages[-2:] = [np.concatenate(passages[-2:])]
+    return passages
+
+
+@lru_cache(maxsize=1)
+def bodies() -> Bodies:
+    """The full texts; of relatives, the one with the shorter name comes first."""
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files(__package__).joinpath("license_bodies").iterdir() if f.name.endswith(".txt")}
+    found = [(name, word_pairs(words)) for name in sorted(texts, key=lambda name: (len(name), name)) for words in split_passages(texts[name])]
+    vocabulary, places = np.unique(np.concatenate([pairs for _, pairs in found]), return_inverse=True)
+    sizes = np.array([len(pairs) for _, pairs in found])
+    return Bodies([name for name, _ in found], [pairs.tolist() for _, pairs in found], vocabulary, places, np.cumsum(sizes) - sizes, sizes)
+
+
 class Notices(NamedTuple):
     """What short notices are made of: licence names by their first word, longest first, and the words around them."""
 
@@ -206,23 +252,94 @@ def find_terms(words: np.ndarray, coverage: float) -> Iterator[tuple[int, Match]
                 free = start + max(1, size // 8)
 
 
+def without_strays(aligned: list[tuple[int, int]], slack: int) -> list[tuple[int, int]]:
+    """The aligned words without those at either end that lie over ``slack`` words further off in the text than in the wording."""
+    shifts = [i - j for i, j in aligned]
+    middle = len(shifts) // 2
+    first = next((k for k in range(middle, 0, -1) if shifts[k] - shifts[k - 1] > slack), 0)
+    last = next((k for k in range(middle, len(shifts) - 1) if shifts[k + 1] - shifts[k] > slack), len(shifts) - 1)
+    return aligned[first : last + 1]
+
+
+def find_passages(words: np.ndarray, coverage: float) -> Iterator[tuple[str, int, np.ndarray]]:
+    """Passages of full licence texts of which ``coverage`` of the word pairs align: licence, size and aligned places in the text."""
+    known = bodies()
+    pairs = word_pairs(words)
+    at = np.minimum(np.searchsorted(known.vocabulary, pairs), len(known.vocabulary) - 1)
+    hits = known.vocabulary[at] == pairs
+    if hits.sum() < coverage * known.sizes.min():
+        return
+    held = np.zeros(len(known.vocabulary), dtype=bool)
+    held[at[hits]] = True
+    shares = np.add.reduceat(held[known.places], known.starts, dtype=np.int64) / known.sizes
+    for n in np.flatnonzero(shares >= coverage).tolist():
+        passage, size, first = known.passages[n], int(known.sizes[n]), int(known.starts[n])
+        own = np.zeros(len(known.vocabulary), dtype=bool)
+        own[known.places[first : first + size]] = True
+        shared = hits & own[at]
+        least, width = int(np.ceil(coverage * size)), size + size // 2
+        sums = np.concatenate([[0], np.cumsum(shared)])
+        ends = np.minimum(np.arange(len(pairs)) + width, len(pairs))
+        free = 0
+        for start in np.flatnonzero(shared & (sums[ends] - sums[:-1] >= least)).tolist():
+            if start < free:
+                continue
+            # The first close start may lie before the passage, so the stretch reaches a whole passage further.
+            aligned = without_strays(align(pairs[start : start + width + size].tolist(), passage), size // 4)
+            if len(aligned) >= least:
+                places = start + np.array([i for i, _ in aligned])
+                free = int(places[-1]) + 2
+                yield known.licenses[n], size, places
+            else:
+                free = start + max(1, size // 8)
+
+
+def find_bodies(words: np.ndarray, coverage: float) -> Iterator[tuple[int, Match]]:
+    """Runs of passages of one licence, at most PASSAGE_WORDS words apart, with the number of aligned places."""
+    by_license: dict[str, list[tuple[int, np.ndarray]]] = {}
+    for license, size, places in find_passages(words, coverage):
+        by_license.setdefault(license, []).append((size, places))
+    for license, found in by_license.items():
+        runs: list[list[tuple[int, np.ndarray]]] = []
+        end = 0
+        for size, places in sorted(found, key=lambda f: (f[1][0], f[1][-1])):
+            if not runs or places[0] > end + PASSAGE_WORDS:
+                runs.append([])
+            runs[-1].append((size, places))
+            end = max(end, int(places[-1]) + 2)
+        for run in runs:
+            places = np.concatenate([places for _, places in run])
+            share = len(places) / sum(size for size, _ in run)
+            yield len(np.unique(places)), Match(license, int(places.min()), int(places.max()) + 2, share)
+
+
+def keep_longest(found: list[tuple[int, Match]]) -> list[tuple[int, Match]]:
+    """Matches in order; of overlapping ones, that with the most aligned words."""
+    kept: list[tuple[int, Match]] = []
+    starts: list[int] = []
+    for count, match in sorted(found, key=lambda f: (-f[0], -f[1].coverage, f[1].start)):
+        i = bisect_left(starts, match.start)
+        if (i == 0 or kept[i - 1][1].end <= match.start) and (i == len(kept) or kept[i][1].start >= match.end):
+            kept.insert(i, (count, match))
+            starts.insert(i, match.start)
+    return kept
+
+
 def find_licenses(words: np.ndarray, coverage: float = COVERAGE) -> list[Match]:
-    """Notices and terms of which the text holds at least ``coverage``, in order; overlapping ones keep the longest."""
+    """Notices, terms and full texts of which the text holds at least ``coverage``, in order; overlapping ones keep the longest."""
     if not len(words):
         return []
-    found = [*find_notices(words, coverage), *find_terms(words, coverage)]
-    kept: list[Match] = []
-    for _, match in sorted(found, key=lambda f: (-f[0], -f[1].coverage, f[1].start)):
-        if all(match.end <= other.start or match.start >= other.end for other in kept):
-            kept.append(match)
-    return sorted(kept, key=lambda match: match.start)
+    found = [*find_notices(words, coverage), *find_terms(words, coverage), *find_bodies(words, coverage)]
+    return [match for _, match in keep_longest(found)]
 
 
 def scan_licenses(docs: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Find licence wordings in the whole ``text`` of every row.
 
     Returns ``doc_id`` and ``licenses``, an array of (license, start, end,
-    coverage) with positions in code points, end exclusive, in order.  A text
+    coverage) with positions in code points, end exclusive, in order.  Excerpts of
+a long licence count by whole passages; one that relatives share gets the
+shortest of their names, as nothing in it tells them apart.  A text
     that is NULL or empty has none; repeated rows repeat their result.
     """
 

@@ -10,6 +10,7 @@ import hashlib
 import os
 import re
 import zlib
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -215,6 +216,28 @@ def test_relatives_of_common_licenses_have_names_of_their_own(name, license):
     assert [m.license for m in licenses.find_licenses(word_hashes(f"Licensed under the {name}."))] == [license]
 
 
+@pytest.mark.parametrize("license", sorted(set(licenses.bodies().licenses)))
+def test_long_licenses_are_known_by_their_full_text_and_by_excerpts(license):
+    text = files(licenses.__package__).joinpath("license_bodies", f"{license}.txt").read_text("utf-8").split()
+    before = "Some words first. " * 40
+    whole = licenses.find_licenses(word_hashes(before + " ".join(text)))
+    assert [m.license for m in whole] == [license] and whole[0].coverage > 0.95 and abs(whole[0].start - 120) < 60
+    edited = " ".join(word for i, word in enumerate(text) if i % 25)
+    assert {m.license for m in licenses.find_licenses(word_hashes(edited))} == {license}
+
+
+def test_opening_terms_of_a_long_license_are_enough():
+    text = files(licenses.__package__).joinpath("license_bodies", "Apache-2.0.txt").read_text("utf-8")
+    opening = text[text.index("1. Definitions.") : text.index("2. Grant of Copyright")]
+    before = "These are the words of a page that has nothing to do with any license. " * 20
+    words = word_hashes(before)
+    (found,) = licenses.find_licenses(word_hashes(before + opening + before))
+    # The excerpt starts within a passage, which is left out as less than 80 % of it is there.
+    assert found.license == "Apache-2.0" and 0 <= found.start - len(words) < licenses.PASSAGE_WORDS
+    assert abs(found.end - len(words) - len(word_hashes(opening))) < 5
+    assert not licenses.find_licenses(words)
+
+
 def test_license_scan_odd_rows(spark):
     notice = "Released under the MIT License."
     docs = documents(spark, [None, "", f"É. {notice}", f"É. {notice}", "wine " * 100_000 + notice])
