@@ -232,9 +232,10 @@ def test_opening_terms_of_a_long_license_are_enough():
     before = "These are the words of a page that has nothing to do with any license. " * 20
     words = word_hashes(before)
     (found,) = licenses.find_licenses(word_hashes(before + opening + before))
-    # The excerpt starts within a passage, which is left out as less than 80 % of it is there.
-    assert found.license == "Apache-2.0" and 0 <= found.start - len(words) < licenses.PASSAGE_WORDS
-    assert abs(found.end - len(words) - len(word_hashes(opening))) < 5
+    # Either end of the excerpt lies within a passage, of which less than 80 % is there.
+    end = len(words) + len(word_hashes(opening))
+    assert found.license == "Apache-2.0"
+    assert 0 <= found.start - len(words) < licenses.PASSAGE_WORDS and 0 <= end - found.end < licenses.PASSAGE_WORDS
     assert not licenses.find_licenses(words)
 
 
