@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from math import lcm, log
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.operators._common import dated, join_small
@@ -17,28 +17,48 @@ from caskflow.session import materialize
 SHARED, OF = 4, 5
 
 
+def _pieces(text: str) -> Column:
+    """The distinct three-character pieces of a text column; a shorter text is its own piece."""
+    return F.expr(f"array_distinct(transform(sequence(1, greatest(length({text}) - 2, 1)), i -> substring({text}, i, 3)))")
+
+
 def _similar_descriptions(described: DataFrame, group: list[str]) -> DataFrame:
     """Pairs (``old``, ``new``) of similar descriptions within a group, each with itself included.
 
-    Two sets of pieces can only be similar enough if they share one of their
-    rarest pieces: of n pieces, the first n - ceil(4n/5) + 1 in order of rarity.
-    Only descriptions with such a piece in common are compared.
+    Only pairs are returned of which one has a code that begins after one of the other has ended.
+
+    Two similar sets differ in at most a ninth of the pieces of both, counted
+    together.  So if the pieces are dealt into one part more than that, at least
+    one part holds the same pieces of both; only descriptions with such a part in
+    common are compared.  Sizes differ by a quarter at most, so sizes are put in
+    steps of a quarter, and a description is dealt for its own step and the next.
+    Up to the comparison, a description is a number and a mark of 64 bits, in
+    which each piece turns one bit over.  Marks differ in no more bits than sets
+    in pieces, which leaves out most other pairs where they meet.
     """
-    pieces = F.expr("array_distinct(transform(sequence(1, greatest(length(item_description) - 2, 1)), i -> substring(item_description, i, 3)))")
-    texts = materialize(described.select(*group, "item_description").distinct().withColumn("pieces", pieces))
-    single = texts.select(*group, "item_description", F.size("pieces").alias("n"), F.explode("pieces").alias("piece"))
-    known = join_small(single, single.groupBy("piece").agg(F.count("*").alias("uses")), "piece", "inner")
-    ordered = known.groupBy(*group, "item_description", "n").agg(F.array_sort(F.collect_list(F.struct("uses", "piece"))).alias("pieces"))
-    rare = ordered.withColumn("piece", F.explode(F.expr(f"transform(slice(pieces, 1, n - cast(ceil({SHARED} * n / {OF}) as int) + 1), p -> p.piece)")))
-    rare = materialize(rare.select(*group, "piece", F.col("item_description").alias("text"), "n"))
-    left, right = (rare.withColumnsRenamed({"text": name, "n": f"n_{name}"}) for name in ("old", "new"))
-    met = left.join(right, [*group, "piece"]).where(f"{OF} * n_old >= {SHARED} * n_new and {OF} * n_new >= {SHARED} * n_old")
-    met = met.select(*group, "old", "new").distinct()
-    for name in ("old", "new"):
-        met = met.join(texts.withColumnsRenamed({"item_description": name, "pieces": f"{name}_pieces"}), [*group, name])
-    both = F.size(F.array_intersect("old_pieces", "new_pieces"))
-    either = F.size(F.array_union("old_pieces", "new_pieces"))
-    return met.where(OF * both >= SHARED * either).select(*group, "old", "new", (both / either).alias("similarity"))
+    span = [F.min("last_month").alias("ended"), F.max("first_month").alias("begun")]
+    texts = materialize(described.groupBy(*group, "item_description").agg(*span).withColumn("id", F.monotonically_increasing_id()))
+    sets = texts.select("id", "ended", "begun", F.xxhash64(*group).alias("place"), F.transform(_pieces("item_description"), lambda piece: F.xxhash64(piece)).alias("pieces"))
+    mark = F.expr("aggregate(pieces, 0L, (mark, piece) -> mark ^ shiftleft(1L, cast(pmod(piece, 64) as int)))")
+    step = F.ceil(F.log("n") / F.log(F.lit(OF / SHARED)))
+    dealt = sets.withColumns({"mark": mark, "n": F.size("pieces")}).withColumn("step", F.explode(F.array(step, step + 1)))
+    parts = F.floor(2 * F.pow(F.lit(OF / SHARED), "step") * (OF - SHARED) / (OF + SHARED)).cast("int") + 1
+    same = F.expr("transform(sequence(1, parts), i -> xxhash64(place, step, i, aggregate(filter(pieces, p -> pmod(p, parts) = i - 1), 0L, (all, p) -> all ^ p)))")
+    keys = dealt.withColumn("parts", parts).select("id", "ended", "begun", "mark", "n", F.explode(same).alias("part"))
+    one, two = keys.alias("one"), keys.alias("two")
+    met = one.join(two, F.col("one.part") == F.col("two.part")).where(
+        "one.id <= two.id and (two.begun > one.ended or one.begun > two.ended)"
+        f" and {OF + SHARED} * bit_count(one.mark ^ two.mark) <= {OF - SHARED} * (one.n + two.n)"
+    )
+    met = met.select(F.col("one.id").alias("id"), F.col("two.id").alias("other_id")).distinct()
+    other = texts.select(F.col("id").alias("other_id"), F.struct(*group).alias("other_group"), F.col("item_description").alias("other"))
+    met = met.join(texts.drop("ended", "begun"), "id").join(other, "other_id").where(F.struct(*group) == F.col("other_group"))
+    met = met.withColumns({"pieces": _pieces("item_description"), "other_pieces": _pieces("other")})
+    both = F.size(F.array_intersect("pieces", "other_pieces"))
+    either = F.size(F.array_union("pieces", "other_pieces"))
+    similar = met.where(OF * both >= SHARED * either).withColumn("similarity", both / either)
+    ways = F.array_distinct(F.array(*[F.struct(F.col(a).alias("old"), F.col(b).alias("new")) for a, b in (("item_description", "other"), ("other", "item_description"))]))
+    return similar.select(*group, "similarity", F.inline(ways))
 
 
 def renumbered_items(df: DataFrame) -> DataFrame:

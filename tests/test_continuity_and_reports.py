@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, product
 from math import log
 from random import Random
 
@@ -27,6 +28,29 @@ def test_an_item_goes_on_under_the_most_similar_later_code(spark):
     assert got == {"a": ("same1", 1.0), "early": ("same1", 1.0), "near": ("same1", 0.81), "x": ("y", 1.0)}
 
 
+def test_similar_descriptions_equal_those_of_comparing_all(spark):
+    rng = Random(3)
+    # Made-up descriptions of all lengths, most of them close to another one.
+    texts = {"".join(rng.choice("ab c") for _ in range(rng.randint(1, 60))) for _ in range(60)}
+    for text in [*texts, *texts]:
+        at = rng.randrange(len(text) + 1)
+        texts.add(text[:at] + rng.choice(["", "x", "yz"]) + text[at + rng.randint(0, 1) :] or "x")
+    rows = [(rng.choice("st"), text, date(2018, rng.randint(1, 3), 1), date(2018, rng.randint(4, 6) if rng.random() < 0.5 else 3, 1)) for text in sorted(texts)]
+    described = spark.createDataFrame(rows, "supplier string, item_description string, last_month date, first_month date")
+
+    def pieces(text):
+        return {text[i : i + 3] for i in range(max(1, len(text) - 2))}
+
+    wanted = set()
+    for (group, a, a_ended, a_begun), (other, b, b_ended, b_begun) in product(rows, rows):
+        both, either = len(pieces(a) & pieces(b)), len(pieces(a) | pieces(b))
+        if group == other and 5 * both >= 4 * either and (b_begun > a_ended or a_begun > b_ended):
+            wanted.add((group, a, b, both / either))
+    got = [tuple(r) for r in continuity._similar_descriptions(described, ["supplier"]).select("supplier", "old", "new", "similarity").collect()]
+    assert set(got) == wanted and len(got) == len(wanted) > len(texts)
+    assert len(wanted) < sum(g == h and 5 * len(pieces(a) & pieces(b)) >= 4 * len(pieces(a) | pieces(b)) for (g, a, *_), (h, b, *_) in product(rows, rows))
+
+
 def cuts_by_trying_all(series):
     n = len(series)
     price = log(n) * sum((b - a) ** 2 for a, b in zip(series, series[1:])) / (n - 1)
