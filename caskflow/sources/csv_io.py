@@ -30,6 +30,10 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Files with line breaks inside quotes and gzip files are read whole by one
+# task, so a task that writes many records divides them into several files.
+RECORDS_PER_FILE = 1_000_000
+
 
 def csv_scan_quoted(
     spark: SparkSession,
@@ -62,10 +66,16 @@ def _padded_month(df: DataFrame) -> DataFrame:
 def csv_sink_quoted(df: DataFrame, path: str, pad_month: bool = True) -> None:
     """Replace ``path`` with CSV files: header, every field quoted, quotes doubled.
 
-    The month is written with two digits and dates as ``yyyy-MM-dd``.
+    The month is written with two digits and dates as ``yyyy-MM-dd``.  No file
+    has more than ``RECORDS_PER_FILE`` records.
     """
+    _write_quoted(df, path, pad_month, RECORDS_PER_FILE)
+
+
+def _write_quoted(df: DataFrame, path: str, pad_month: bool, records_per_file: int) -> None:
     out = _padded_month(df) if pad_month else df
-    out.write.options(**WRITE_OPTIONS).option("quoteAll", "true").mode("overwrite").csv(path)
+    writer = out.write.options(**WRITE_OPTIONS).option("maxRecordsPerFile", records_per_file)
+    writer.option("quoteAll", "true").mode("overwrite").csv(path)
 
 
 def csv_sink_compacted(df: DataFrame, path: str, num_files: int = 1, pad_month: bool = True) -> None:
@@ -79,7 +89,7 @@ def csv_sink_compacted(df: DataFrame, path: str, num_files: int = 1, pad_month:
     file means one writing task).
     """
     slices = df.repartitionByRange(num_files, F.monotonically_increasing_id())
-    csv_sink_quoted(slices, path, pad_month=pad_month)
+    _write_quoted(slices, path, pad_month, records_per_file=0)  # no limit
 
 
 def csv_scan_glob(spark: SparkSession, pattern: str, schema: T.StructType = CLEAN_SCHEMA) -> DataFrame:
@@ -92,9 +102,11 @@ def csv_sink_gzip(df: DataFrame, path: str, pad_month: bool = True) -> None:
 
     Fields holding the separator, a quote or a line break are quoted, with
     quotes doubled; blank text is written as nothing; no row-number column is added.
+    No file has more than ``RECORDS_PER_FILE`` records.
     """
     out = _padded_month(df) if pad_month else df
-    out.write.options(**WRITE_OPTIONS).option("compression", "gzip").option("emptyValue", "").mode("overwrite").csv(path)
+    writer = out.write.options(**WRITE_OPTIONS).option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer.option("compression", "gzip").option("emptyValue", "").mode("overwrite").csv(path)
 
 
 def bulk_load_csv(

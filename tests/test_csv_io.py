@@ -158,6 +158,17 @@ def test_quoted_sink_round_trip(spark, scratch_dir):
     assert csv_io.csv_scan_glob(spark, f"{out}/*.csv").count() == 1
 
 
+def test_one_task_divides_many_records_into_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv_io, "RECORDS_PER_FILE", 2)
+    df = spark.range(5).select(F.format_string("line\n%d", "id").alias("x")).coalesce(1)
+    for sink, files in ((csv_io.csv_sink_quoted, 3), (csv_io.csv_sink_gzip, 3), (csv_io.csv_sink_compacted, 1)):
+        out = f"{scratch_dir}/{sink.__name__}"
+        sink(df, out)
+        assert len(glob.glob(f"{out}/*.csv*")) == files
+        back = csv_io.csv_scan_glob(spark, f"{out}/*.csv*", T.StructType([T.StructField("x", T.StringType())]))
+        assert sorted(r["x"] for r in back.collect()) == [f"line\n{i}" for i in range(5)]
+
+
 def test_compacted_sink_writes_exact_file_count(spark, sf001, scratch_dir):
     from caskflow import jobs
 
