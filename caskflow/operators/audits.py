@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions.casts import int_part, lower_trim_spaces, measure_value
-from caskflow.operators._common import join_small
 from caskflow.schema import FEED_FILE_KEY, MEASURE_TYPE, RAW_FIELDS
 
 
@@ -39,6 +38,24 @@ def feed_quality_audit(feed: DataFrame, measure_type: str = MEASURE_TYPE) -> Dat
     )
 
 
+# Bits that mark the hashes of repeated records: 16 MB, in rows of 4 KB.
+MARKS = 1 << 27
+
+
+def _marked(df: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``_h`` is in ``hashes``, and a few others.
+
+    Each hash sets one of ``MARKS`` bits.  However many hashes there are, the
+    bits are small enough for every task, so no row is moved.
+    """
+    slot = F.pmod("_h", F.lit(MARKS)) + 1
+    bits = hashes.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    position = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = df.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "_bucket")
+    return found.where(F.getbit(byte, (position % 8).cast("int")) == 1).drop("_bucket", "_bits")
+
+
 def duplicate_feed_records(feed: DataFrame) -> DataFrame:
     """Raw records whose nine fields repeat exactly, with copy and file counts.
 
@@ -46,15 +63,16 @@ def duplicate_feed_records(feed: DataFrame) -> DataFrame:
     Most records are unique, so the job first finds candidate repeats by a
     64-bit hash of the nine fields, shuffling only the hash with map-side
     combining (a record copied into a third of the feed still moves one
-    partial count per task).  Only candidate records are then
-    grouped exactly by their fields; a hash collision merely adds a
-    candidate, so the result is exact.
+    partial count per task).  Records without a candidate's mark are left
+    out where they are read, so only few are moved however many candidates
+    there are.  The rest are then grouped exactly by their fields; a hash
+    collision or a shared mark merely adds a record, so the result is exact.
     """
     hashed = feed.withColumn("_h", F.xxhash64(*RAW_FIELDS))
     candidates = (
         hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= 2).select("_h")
     )
-    records = join_small(hashed, candidates, "_h", "left_semi")
+    records = _marked(hashed, candidates)
     per_file = records.groupBy(*RAW_FIELDS, *FEED_FILE_KEY).agg(F.count(F.lit(1)).alias("c"))
     return (
         per_file.groupBy(*RAW_FIELDS)

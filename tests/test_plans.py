@@ -57,6 +57,17 @@ def test_top_k_does_not_sort_everything_in_one_task(spark, sf0001):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_repeated_records_are_found_without_moving_the_others(spark, sf0001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if there were very many repeated records
+    try:
+        plan = _final_plan(jobs.duplicate_feed_records(spark, sf0001))
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 # Jobs that read the feed more than once by design: the repeat finder hashes
 # first and then groups only candidates; exact quartiles combine per-group
 # statistics with per-value counts; prompts join summaries with raw samples;
