@@ -84,11 +84,10 @@ HORIZON = 3
 SPANS = 3
 
 
-def _forecasts(monthly: DataFrame) -> DataFrame:
-    """Per item code the array ``by_method``: one forecast for each entry of FORECASTS."""
-    recent = monthly.groupBy("item_code").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("p", "sales")), asc=False), lambda s: s["sales"].cast("double")).alias("recent")
-    )
+def _forecasts(histories: DataFrame) -> DataFrame:
+    """Add the array ``by_method``, one forecast for each entry of FORECASTS, from an item's ``months``, latest first."""
+    longest = max(months for _, months in FORECASTS)
+    recent = histories.withColumn("recent", F.transform(F.slice("months", 1, longest), lambda s: s["sales"].cast("double")))
 
     def forecast(kind: str, months: int) -> Column:
         part = F.slice("recent", 1, months)
@@ -98,13 +97,18 @@ def _forecasts(monthly: DataFrame) -> DataFrame:
             part = F.slice(part, middle, F.when(F.size(part) % 2 == 0, 2).otherwise(1))
         return F.aggregate(part, F.lit(0.0), lambda total, x: total + x) / F.size(part)
 
-    return recent.select("item_code", F.array(*[forecast(*method) for method in FORECASTS]).alias("by_method"))
+    return recent.withColumn("by_method", F.array(*[forecast(*method) for method in FORECASTS])).drop("recent")
 
 
-def _backtest(monthly: DataFrame, held: list[int]) -> DataFrame:
+def _backtest(histories: DataFrame, held: list[int]) -> DataFrame:
     """Forecasts of the ``held`` months from the months before them, for items that have rows in both."""
-    actual = monthly.where(F.col("p").isin(held))
-    return actual.join(_forecasts(monthly.where(F.col("p") < min(held))), "item_code")
+    both = histories.select(
+        "item_code",
+        F.filter("months", lambda s: s["p"].isin(held)).alias("actual"),
+        F.filter("months", lambda s: s["p"] < min(held)).alias("months"),
+    )
+    both = both.where(F.col("item_code").isNotNull() & (F.size("actual") > 0) & (F.size("months") > 0))
+    return _forecasts(both).select("item_code", F.inline("actual"), "by_method")
 
 
 def _errors(tested: DataFrame) -> list[float]:
@@ -130,18 +134,22 @@ def forecast_item_sales(df: DataFrame) -> DataFrame:
     months before them.  The method is chosen on up to three spans of three
     months before those to be forecast, so no month helps to choose its own
     forecast; unless another did better in each of them, it repeats the latest sales.  Months without rows are unknown, not zero.  An
-    item's history is one number a month, so it fits in one row.
+    item's history is one number a month, so it fits in one row, and no forecast
+    has to bring an item's months together again.
     """
-    monthly = materialize(dated(df).groupBy("item_code", "p").agg(_retail().alias("sales")))
-    months = [r.p for r in monthly.select("p").distinct().orderBy(F.desc("p")).limit((SPANS + 1) * HORIZON).collect()]
+    monthly = dated(df).groupBy("item_code", "p").agg(_retail().alias("sales"))
+    latest_first = F.sort_array(F.collect_list(F.struct("p", "sales")), asc=False)
+    histories = materialize(monthly.groupBy("item_code").agg(latest_first.alias("months")))
+    known_months = histories.select(F.explode("months.p").alias("p"))
+    months = [r.p for r in known_months.distinct().orderBy(F.desc("p")).limit((SPANS + 1) * HORIZON).collect()]
     spans = [months[i : i + HORIZON] for i in range(0, len(months), HORIZON)]
-    tested = materialize(_backtest(monthly, spans[0])) if len(spans) > 1 else None
+    tested = materialize(_backtest(histories, spans[0])) if len(spans) > 1 else None
     # The oldest months have none before them to forecast from.
-    known = monthly.agg(F.min("p")).first()[0]
-    errors = [_errors(tested if i == 0 else _backtest(monthly, span)) for i, span in enumerate(spans) if min(span) > known]
+    known = known_months.agg(F.min("p")).first()[0]
+    errors = [_errors(tested if i == 0 else _backtest(histories, span)) for i, span in enumerate(spans) if min(span) > known]
     method_for_held, method = _best_method(errors[1:]), _best_method(errors[:SPANS])
     ahead = [months[0] + i for i in range(1, HORIZON + 1)] if months else []
-    result = _forecasts(monthly).select(
+    result = _forecasts(histories).select(
         "item_code",
         F.explode(F.array(*[F.lit(p) for p in ahead]).cast("array<bigint>")).alias("p"),
         F.lit("forecast").alias("kind"),

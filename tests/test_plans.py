@@ -68,6 +68,11 @@ def test_repeated_records_are_found_without_moving_the_others(spark, sf0001):
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan and "BroadcastHashJoin" in plan
 
 
+def test_forecasts_bring_each_history_together_once(spark, sf0001):
+    # Histories are stored; neither past nor coming months are forecast with another shuffle.
+    assert "Exchange" not in _final_plan(jobs.forecast_item_sales(spark, sf0001))
+
+
 # Jobs that read the feed more than once by design: the repeat finder hashes
 # first and then groups only candidates; exact quartiles combine per-group
 # statistics with per-value counts; prompts join summaries with raw samples;
