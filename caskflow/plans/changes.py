@@ -66,24 +66,47 @@ def store_changes(spark: SparkSession, feed: DataFrame, path: str, until: dateti
     return stored_changes(spark, path)
 
 
-def _key(*more: str) -> list[str]:
-    return ["set_name", *SET_COLUMNS, *more]
-
+# What names a group.  Sorts compare the description first, as it tells most groups apart.
+KEY = ["item_description", "supplier", "month", "year", "item_type", "set_name"]
 
+# ``is_last``: no later delivery of the same run changed the group.
 TOTALS_SCHEMA = "delivered_at timestamp_ntz, set_name string, year int, month int, supplier string, item_type string, item_description string, " + (
-    f"r {TOTAL_TYPE}, t {TOTAL_TYPE}, w {TOTAL_TYPE}, n_retail bigint, n_rows bigint"
+    f"r {TOTAL_TYPE}, t {TOTAL_TYPE}, w {TOTAL_TYPE}, n_retail bigint, n_rows bigint, is_last boolean"
 )
 
 
 def _latest(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*_key()).agg(F.max_by(F.struct(*TOTALS), "delivered_at").alias("latest")).select(*_key(), "latest.*")
+    return totals.groupBy(*KEY).agg(F.max_by(F.struct(*TOTALS), "delivered_at").alias("latest")).select(*KEY, "latest.*")
+
+
+def _last_of_runs(totals: DataFrame) -> DataFrame:
+    """The totals that can be a group's latest; those stored without the mark all can."""
+    return totals.where(F.coalesce("is_last", F.lit(True)))
+
+
+def _changes_of_groups(changes: DataFrame) -> DataFrame:
+    """What each delivery adds to the totals of each group of the summaries.
+
+    Descriptions are nearly as many as the rows.  The other groups are summed from
+    one row for each supplier, type and month.
+    """
+    copies = F.col("copies").cast("decimal(10,0)")
+    sums = [F.sum(F.col(m) * copies).alias(name) for m, name in zip(MEASURES, TOTALS)]
+    sums += [F.sum(F.when(F.col("retail_sales").isNotNull(), F.col("copies"))).alias("n_retail"), F.sum("copies").alias("n_rows")]
+    descriptions = changes.groupBy("delivered_at", "item_description").agg(*sums).withColumn("set_name", F.lit("description"))
+    others = {name: columns for name, columns in SETS.items() if name != "description"}
+    columns = [c for c in SET_COLUMNS if c != "item_description"]
+    set_name = F.coalesce(*[F.when(set_flag(name), name) for name in others]).alias("set_name")
+    fine = changes.groupBy("delivered_at", *columns).agg(*sums).withColumn("item_description", F.lit(None).cast("string"))
+    grouped = fine.groupingSets([["delivered_at", *c] for c in others.values()], "delivered_at", *SET_COLUMNS).agg(*[F.sum(name).alias(name) for name in TOTALS], set_name)
+    totals = [F.coalesce(name, F.lit(0)).cast(TOTAL_TYPE if name in TOTALS[:3] else "bigint").alias(name) for name in TOTALS]
+    return grouped.unionByName(descriptions, allowMissingColumns=True).select("delivered_at", *KEY, *totals)
 
 
 def summaries_as_of(spark: SparkSession, path: str, at: datetime | None = None) -> DataFrame:
     """The stored summaries as they were after the delivery at ``at`` (default: the last one), laid out as the summary bundle."""
     totals = _read(spark, path, TOTALS_SCHEMA)
-    if at:
-        totals = totals.where(F.col("delivered_at") <= F.lit(at))
+    totals = totals.where(F.col("delivered_at") <= F.lit(at)) if at else _last_of_runs(totals)
     flags = {f"is_{name}": F.col("set_name") == name for name in SETS}
     mean = F.try_divide(F.col("r").cast("double"), F.col("n_retail"))
     groups = _latest(totals).where("n_rows > 0").withColumns({**flags, "avg_r": mean})
@@ -104,16 +127,13 @@ def update_summaries(spark: SparkSession, feed: DataFrame, changes_path: str, pa
     covered, done = published(spark, changes_path), published(spark, path)
     if covered and (not done or done[-1].until < covered[-1].until):
         new = changes.where(F.col("delivered_at") > F.lit(done[-1].until)) if done else changes
-        copies = F.col("copies").cast("decimal(10,0)")
-        sums = [F.coalesce(F.sum(F.col(m) * copies), F.lit(0)).cast(TOTAL_TYPE).alias(name) for m, name in zip(MEASURES, TOTALS)]
-        set_name = F.coalesce(*[F.when(set_flag(name), name) for name in SETS]).alias("set_name")
-        grouped = new.groupingSets([["delivered_at", *columns] for columns in SETS.values()], "delivered_at", *SET_COLUMNS).agg(
-            *sums, F.coalesce(F.sum(F.when(F.col("retail_sales").isNotNull(), F.col("copies"))), F.lit(0)).alias("n_retail"), F.sum("copies").alias("n_rows"), set_name
-        )
-        before = _latest(_read(spark, path, TOTALS_SCHEMA)).withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+        before = _latest(_last_of_runs(_read(spark, path, TOTALS_SCHEMA))).withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
         # Earlier totals come first, as their delivery is NULL here.
-        running = Window.partitionBy(*_key()).orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, 0)
-        totals = grouped.unionByName(before).select("delivered_at", *_key(), *[F.sum(name).over(running).alias(name) for name in TOTALS])
+        in_order = Window.partitionBy(*KEY).orderBy("delivered_at")
+        running = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        totals = _changes_of_groups(new).unionByName(before)
+        is_last = F.lead(F.lit(True)).over(in_order).isNull().alias("is_last")
+        totals = totals.select("delivered_at", *KEY, *[F.sum(name).over(running).alias(name) for name in TOTALS], is_last)
         totals = totals.where("delivered_at is not null").withColumns({name: F.col(name).cast(TOTAL_TYPE) for name in TOTALS[:3]})
         publish(spark, path, totals.write.parquet, until=covered[-1].until)
     return summaries_as_of(spark, path)

@@ -44,3 +44,12 @@ def test_no_feed_gives_no_changes(spark, sf0001, scratch_dir):
     feed = spark.read.parquet(f"{sf0001}/sales_feed.parquet").limit(0)
     assert changes.update_summaries(spark, feed, f"{scratch_dir}/changes", f"{scratch_dir}/summaries").collect() == []
     assert changes.stored_changes(spark, f"{scratch_dir}/changes").collect() == []
+
+
+def test_each_run_marks_the_last_totals_of_a_group(spark, sf0001, scratch_dir):
+    feed = spark.read.parquet(f"{sf0001}/sales_feed.parquet")
+    changes.update_summaries(spark, feed, f"{scratch_dir}/changes", f"{scratch_dir}/summaries")
+    stored = spark.read.parquet(published(spark, f"{scratch_dir}/summaries")[-1].folder)
+    groups = stored.groupBy(*changes.KEY).agg(F.count_if("is_last").alias("marked"), (F.max_by("is_last", "delivered_at")).alias("latest_is_marked"))
+    assert groups.count() < stored.count()
+    assert groups.where("marked <> 1 or not latest_is_marked").count() == 0
