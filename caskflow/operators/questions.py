@@ -10,9 +10,10 @@ frames and joins on ``p``, never with ``lag``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caskflow.functions.casts import month_index
 from caskflow.functions.stats import exact, exact_mean, nonneg_zero, pearson, safe_ratio, slope_and_r2, total
 from caskflow.operators._common import attach_totals, dated, global_positions, top_k, with_keys
 from caskflow.schema import GAP_TYPE, TOTAL_TYPE
@@ -24,12 +25,13 @@ def _tot(c: str, alias: str | None = None):
 
 
 def _monthly(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Sums of ``measures`` per ``keys`` and month over the dated rows."""
-    return (
-        with_keys(dated(df), keys)
-        .groupBy(*keys, "year", "month", "p")
-        .agg(*[_tot(m) for m in measures])
-    )
+    """Sums of ``measures`` per ``keys`` and month over the dated rows.
+
+    Rows are grouped by date alone, which names the month in a third of the space.
+    """
+    sums = with_keys(df, [*keys, "date"]).groupBy(*keys, "date").agg(*[_tot(m) for m in measures])
+    months = sums.withColumns({"year": F.year("date"), "month": F.month("date")})
+    return months.select(*keys, "year", "month", month_index().alias("p"), *measures)
 
 
 def sales_by_type_and_year(df: DataFrame) -> DataFrame:
@@ -264,17 +266,11 @@ def peak_month_for_most_items(df: DataFrame) -> DataFrame:
         .agg(F.count(F.when(F.col("_r").isNotNull(), 1)).alias("coverage"))
     )
     item_month = base.groupBy("item_code", "month").agg(F.sum("r").alias("r"))
-    scored = item_month.join(F.broadcast(coverage), "month").select(
-        "item_code", "month", F.col("r").cast("decimal(26,2)").alias("r"), F.col("coverage").cast("decimal(6,0)").alias("coverage")
-    )
-
-    def better_first(a, b):
-        """Order by r / coverage through exact cross products, then by month."""
-        left, right = a["r"] * b["coverage"], b["r"] * a["coverage"]
-        return F.when(left > right, -1).when(left < right, 1).otherwise(a["month"] - b["month"])
-
-    months = F.collect_list(F.struct("month", "r", "coverage"))
-    peaks = scored.groupBy("item_code").agg(F.array_sort(months, better_first)[0].alias("_best")).select("_best.*").filter("r > 0")
+    # A month is observed in at most 9,999 years, so scores that differ do so within these 12 decimal places.
+    score = F.col("r").cast("decimal(26,2)") / F.col("coverage").cast("decimal(9,0)")
+    scored = item_month.join(F.broadcast(coverage), "month").select("item_code", score.alias("score"), (-F.col("month")).alias("minus_month"))
+    peaks = scored.groupBy("item_code").agg(F.max(F.struct("score", "minus_month")).alias("_best")).filter("_best.score > 0")
+    peaks = peaks.select((-F.col("_best.minus_month")).alias("month"))
     return peaks.groupBy("month").agg(F.count(F.lit(1)).alias("n_items"))
 
 
@@ -544,6 +540,15 @@ def yearly_totals(df: DataFrame) -> DataFrame:
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def _range_number(value: Column, bounds: list[float], first: int = 0) -> Column:
+    """How many of the ascending ``bounds`` are below the value, found by halving them."""
+    if not bounds:
+        return F.lit(first)
+    half = len(bounds) // 2
+    above = _range_number(value, bounds[half + 1 :], first + half + 1)
+    return F.when(value > bounds[half], above).otherwise(_range_number(value, bounds[:half], first))
+
+
 def sales_distribution(
     df: DataFrame, exact: bool = True, buckets: int = 64
 ) -> DataFrame:
@@ -555,9 +560,9 @@ def sales_distribution(
     (:func:`sales_distribution_approx`).
 
     One scan reduces the rows to ``(group, value, count)``, from which all
-    else is derived.  Each group is cut into ``buckets`` ranges of about equal
-    numbers of distinct values by a quantile sketch, so that no task sorts a
-    whole group.  Counts per range give each range's starting position, and
+    else is derived.  The values are cut into ``buckets`` ranges that hold about
+    equal numbers of these counts, so that no task sorts a whole group.  Sums
+    per range give the group's figures and each range's starting position, and
     the running count inside it gives every value's exact positions.
     """
     if not exact:
@@ -565,24 +570,29 @@ def sales_distribution(
     keys = ["item_type", "supplier"]
     rows = with_keys(df, keys + ["retail_sales"]).select(*keys, F.col("retail_sales").alias("v"))
     counts = materialize(rows.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")))
-    cuts = [i / buckets for i in range(1, buckets)]
+    shares = [i / buckets for i in range(1, buckets)]
+    bounds = counts.agg(F.percentile_approx(F.col("v").cast("double"), shares, 10 * buckets)).first()[0]
+    in_range = counts.withColumn("b", _range_number(F.col("v").cast("double"), sorted(set(bounds or []))))
     amount = F.col("v").cast("decimal(20,2)") * F.col("c").cast("decimal(17,0)")
-    groups = counts.groupBy(*keys).agg(
-        F.sum("c").alias("n"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-        F.try_divide(F.sum(amount).cast("double"), F.sum("c")).alias("mean"),
-        F.percentile_approx(F.col("v").cast("double"), cuts, 10 * buckets).alias("_bounds"),
-    )
-    below = F.filter("_bounds", lambda x: x < F.col("v").cast("double"))
-    in_bucket = counts.join(groups, keys).withColumn("b", F.size(below)).drop("_bounds")
-    per_bucket = in_bucket.groupBy(*keys, "b").agg(F.sum("c").alias("bn"))
-    earlier = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, "b", F.coalesce(F.sum("bn").over(earlier), F.lit(0)).alias("base"))
+    per_range = in_range.groupBy(*keys, "b").agg(
+        F.sum("c").alias("bn"), F.min("v").alias("bmin"), F.max("v").alias("bmax"), F.sum(amount).alias("bsum")
+    )
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = per_range.select(
+        *keys,
+        "b",
+        F.sum("bn").over(group).alias("n"),
+        F.min("bmin").over(group).alias("min"),
+        F.max("bmax").over(group).alias("max"),
+        F.try_divide(F.sum("bsum").over(group).cast("double"), F.sum("bn").over(group)).alias("mean"),
+        F.coalesce(F.sum("bn").over(earlier), F.lit(0)).alias("base"),
+    )
     running = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        in_bucket.join(offsets, keys + ["b"])
-        .withColumn("hi_idx", F.col("base") + F.sum("c").over(running))
+        in_range.withColumn("_place", F.sum("c").over(running))
+        .join(ranges, keys + ["b"])
+        .withColumn("hi_idx", F.col("base") + F.col("_place"))
         .withColumn("lo_idx", F.col("hi_idx") - F.col("c"))
     )
     picks = []

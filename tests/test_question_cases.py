@@ -6,6 +6,7 @@ import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from caskflow.operators import audits, cleaning, insights, questions
 from caskflow.session import materialize
@@ -134,3 +135,24 @@ def test_repeated_records_compare_as_stored(spark):
     records += [("c.csv", 3, _changed(code=None)), ("d.csv", 3, _changed(code=None)), ("d.csv", 3, _changed(code=""))]
     got = {(r["raw_supplier"], r["raw_item_code"]): (r["n_copies"], r["n_files"]) for r in audits.duplicate_feed_records(_delivered(spark, records)).collect()}
     assert got == {("ann", "1"): (3, 2), ("ann", None): (2, 2)}
+
+
+def test_quartiles_of_large_groups_are_exact(spark):
+    # Made-up sales: each group has more distinct values than a quantile sketch keeps.
+    value = (F.pow(F.abs(F.hash("id")) % 100_003, F.lit(1.3)) / 100).cast("decimal(18,2)")
+    rows = spark.range(0, 400_000, 1, 16).select(
+        F.lit("wine").alias("item_type"), F.concat(F.lit("s"), F.col("id") % 4).alias("supplier"), value.alias("retail_sales")
+    )
+    got = {r.supplier: [r.q1, r.median, r.q3] for r in questions.sales_distribution(rows).collect()}
+    exact = F.percentile(F.col("retail_sales").cast("double"), [0.25, 0.5, 0.75]).alias("q")
+    want = {r.supplier: r.q for r in rows.groupBy("supplier").agg(exact).collect()}
+    assert got.keys() == want.keys()
+    for supplier, quartiles in want.items():
+        assert got[supplier] == pytest.approx(quartiles, abs=1e-6)
+
+
+def test_ranges_of_a_distribution_are_fixed_before_values_are_placed(spark):
+    # Bounds from a sketch inside the plan could differ between its uses, and would move the quartiles.
+    rows = spark.range(100).selectExpr("'wine' item_type", "'s' supplier", "cast(id as decimal(18,2)) retail_sales")
+    plan = questions.sales_distribution(rows)._jdf.queryExecution().toString()
+    assert "percentile_approx" not in plan and "approx_percentile" not in plan
